@@ -25,8 +25,9 @@ LOSSLESS_CSV = {
 
 
 def parquet_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replaces the table folder at ``path`` with a full Parquet copy of ``df``."""
-    w = df.write.mode("overwrite")
+    """Replaces the table folder at ``path`` with a full Parquet copy of ``df``
+    (all partitions, whatever the session's partition overwrite mode)."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
