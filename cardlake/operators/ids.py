@@ -95,3 +95,12 @@ def remap(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     m = mapping.select(F.col("old_id").alias(f"_old_{column}"), F.col("new_id").alias(f"_new_{column}"))
     j = df.join(m, F.col(column) == F.col(f"_old_{column}"), "left")
     return j.select(*[F.col(f"_new_{c}").alias(c) if c == column else F.col(c) for c in df.columns])
+
+
+def propagate_keys(child: DataFrame, parent: DataFrame, on: str, fk: str, key: str = "id") -> DataFrame:
+    """Gives each child row the id its parent got: ``parent`` holds the
+    parent's natural key ``on`` and its assigned ``key``; the child's
+    ``on`` column is replaced by ``fk`` holding that id (null when unmatched)."""
+    p = parent.select(F.col(on).alias(f"_{on}"), F.col(key).alias(fk))
+    j = child.join(p, child[on] == p[f"_{on}"], "left")
+    return j.drop(on, f"_{on}")
