@@ -175,30 +175,35 @@ def quality_scorecard(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """Rows, nulls, exact distinct values and range of every column, in one pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    """Rows, nulls, exact distinct values and range of every column.
+
+    Each column is reduced to its distinct values with their row counts (a
+    scan of that one column and a map-side-combined aggregate), and the
+    profile is read off that small table: row count is the sum of counts,
+    nulls the count of the null value, distinct values the non-null keys.
+    """
+    parts = []
     for c in df.columns:
-        aggs += [
-            F.count(c).alias(f"{c}__n"),
-            F.countDistinct(c).alias(f"{c}__d"),
-            as_text(F.min(c)).alias(f"{c}__lo"),
-            as_text(F.max(c)).alias(f"{c}__hi"),
-        ]
-    stats = df.agg(*aggs)
-    entries = F.array(
-        *[
-            F.struct(
+        values = df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(
+            values.agg(
+                F.lit(table).alias("table_name"),
                 F.lit(c).alias("column_name"),
-                (F.col("_rows") - F.col(f"{c}__n")).alias("null_count"),
-                F.col(f"{c}__d").alias("distinct_count"),
-                F.col(f"{c}__lo").alias("min_value"),
-                F.col(f"{c}__hi").alias("max_value"),
+                F.sum("n").alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.count("v").alias("distinct_count"),
+                as_text(F.min("v")).alias("min_value"),
+                as_text(F.max("v")).alias("max_value"),
             )
-            for c in df.columns
-        ]
-    )
-    return stats.select(F.lit(table).alias("table_name"), F.col("_rows").alias("row_count"), F.inline(entries)).select(
-        "table_name", "column_name", "row_count", "null_count", "distinct_count", "min_value", "max_value"
+        )
+    return union_all(parts).select(
+        "table_name",
+        "column_name",
+        F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
+        F.col("null_count").cast("long").alias("null_count"),
+        "distinct_count",
+        "min_value",
+        "max_value",
     )
 
 
