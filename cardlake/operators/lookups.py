@@ -185,12 +185,9 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
         spec = SPECS[name]
         child = tables[name]
         for ref in spec.references:
-            parent_ids = tables[ref.parent].select(F.col("id").alias("_pid")).distinct()
-            orphans = child.where(F.col(ref.column).isNotNull()).join(
-                parent_ids, F.col(ref.column) == F.col("_pid"), "left_anti"
-            )
+            missing = orphans(child, ref.column, tables[ref.parent])
             parts.append(
-                orphans.select(
+                missing.select(
                     F.lit(name).alias("child_table"),
                     F.lit(ref.column).alias("fk_column"),
                     F.col("id").alias("child_id"),
@@ -201,3 +198,9 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id") -> DataFrame:
+    """Rows of ``child`` whose non-null ``fk`` matches no ``parent.pk``."""
+    keys = parent.select(F.col(pk).alias("_pk")).distinct()
+    return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_pk"), "left_anti")
