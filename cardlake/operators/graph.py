@@ -41,18 +41,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalized(to_min.unionByName(self_to_min))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``edges(a, b)`` of an undirected graph -> ``(node, component_id)`` for
-    every node on an edge, component_id being the smallest node id."""
+    every node on an edge, component_id being the smallest node id.
+
+    Rounds repeat until the edge set stops changing, which the algorithm
+    guarantees; each round checks that with one job.
+    """
     current = _normalized(edges).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
-        same = nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        same = nxt.subtract(current).unionByName(current.subtract(nxt)).isEmpty()
         current = nxt
         if same:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     members = current.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component_id"))
     return members.unionByName(roots).distinct()

@@ -9,6 +9,7 @@ old maxima), snapshots Bronze and rebuilds and exports Silver.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,22 +75,44 @@ def run_pipeline(
     seed: int = 0,
     as_of: dt.datetime = AS_OF,
 ) -> DataFrame:
-    """Runs every stage in order and reports rows before and after per table."""
-    ensure_tables(spark, source_root)
-    before = _counts(spark, source_root)
-    append_generated_batch(spark, source_root, n, seed, as_of)
-    bronze_root = join_path(work_root, "bronze")
-    bronze_ingest({name: _source(spark, source_root, name) for name in SOURCES}, bronze_root, stamp=True)
-    b = {name: read_bronze(spark, bronze_root, name) for name in SOURCES}
-    silver = lookups.silver_flat(b["movimento"], b["cartao"], b["conta"], b["associado"])
+    """Runs every stage in order and reports rows before and after per table.
+
+    A failing stage stops the run with an error naming it; stages before it
+    keep their committed output and a rerun rebuilds Bronze and Silver.
+    """
     from cardlake.plans.silver import export_silver
 
-    exported = export_silver(spark, silver, join_path(work_root, "silver"))
+    bronze_root = join_path(work_root, "bronze")
+    with _stage("ensure source tables"):
+        ensure_tables(spark, source_root)
+        before = _counts(spark, source_root)
+    with _stage("append generated batch"):
+        append_generated_batch(spark, source_root, n, seed, as_of)
+    with _stage("bronze snapshot"):
+        bronze_ingest({name: _source(spark, source_root, name) for name in SOURCES}, bronze_root, stamp=True)
+    with _stage("silver export"):
+        b = {name: read_bronze(spark, bronze_root, name) for name in SOURCES}
+        silver = lookups.silver_flat(b["movimento"], b["cartao"], b["conta"], b["associado"])
+        exported = export_silver(spark, silver, join_path(work_root, "silver"))
     after = _counts(spark, source_root)
     rows = [(name, before[name], after[name]) for name in SOURCES] + [("silver", 0, exported.count())]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
+class StageFailed(RuntimeError):
+    """A stage of the full run failed; the message names it."""
+
+
+@contextmanager
+def _stage(name: str):
+    try:
+        yield
+    except StageFailed:
+        raise
+    except Exception as exc:
+        raise StageFailed(f"stage '{name}' failed: {exc}") from exc
+
+
 def full_etl_run(spark: SparkSession, root: str) -> DataFrame:
     """A full run whose source starts as a copy of the given tables."""
     base = run_dir(spark, "full_etl_run")
