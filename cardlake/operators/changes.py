@@ -132,3 +132,13 @@ def append_inserts_with_new_ids(snapshot: DataFrame, events: DataFrame) -> DataF
         snapshot, inserts, [F.col("seq")], [id_block(F.col("seq"))], existing_key="id", name="new_id"
     )
     return numbered.select("new_id", "seq", "source_id", *VALUE_COLUMNS)
+
+
+def orphan_changes(snapshot: DataFrame, events: DataFrame) -> DataFrame:
+    """Updates and deletes of ids that neither the snapshot nor an earlier
+    insert of the feed holds: the feed and the snapshot disagree on them."""
+    first_insert = events.where(F.col("op") == "I").groupBy("id").agg(F.min("seq").alias("_first_insert"))
+    changes_ = events.where(F.col("op").isin("U", "D")).join(snapshot.select("id"), "id", "left_anti")
+    j = changes_.join(first_insert, "id", "left")
+    orphan = F.col("_first_insert").isNull() | (F.col("_first_insert") > F.col("seq"))
+    return j.where(orphan).select("seq", "op", "id", "capturado_em")

@@ -591,3 +591,26 @@ def member_product_counts(
         F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
         F.coalesce(as_total(F.col("total")), F.lit(0).cast(TOTAL)).alias("total"),
     )
+
+
+def dormant_cards(transactions: DataFrame, cards: DataFrame, days: int = 90) -> DataFrame:
+    """Cards with no transaction in the ``days`` days up to the latest
+    transaction time in the data (never-used cards included).
+
+    Transactions are reduced to one last-use time per card before the join.
+    """
+    as_of = transactions.select(F.max("data_movimento")).scalar()
+    last = transactions.where(F.col("id_cartao").isNotNull()).groupBy("id_cartao").agg(
+        F.max("data_movimento").alias("last_used_at")
+    )
+    c = cards.select("id", "id_conta", "id_associado")
+    j = c.join(last, c["id"] == last["id_cartao"], "left").drop("id_cartao")
+    threshold = F.timestamp_add("DAY", F.lit(-days), as_of)
+    dormant = j.where(F.col("last_used_at").isNull() | (F.col("last_used_at") <= threshold))
+    return dormant.select(
+        "id",
+        "id_conta",
+        "id_associado",
+        "last_used_at",
+        F.datediff(F.to_date(as_of), F.to_date("last_used_at")).alias("days_since_last_use"),
+    )

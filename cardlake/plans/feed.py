@@ -76,6 +76,11 @@ def append_with_new_ids(spark: SparkSession, root: str) -> DataFrame:
     return appended
 
 
+def feed_orphan_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Updates and deletes for transactions unknown to the snapshot and to earlier inserts."""
+    return changes.orphan_changes(read_table(spark, root, "movimento"), _events(spark, root))
+
+
 _EVENTS = "(SELECT DISTINCT ON (seq) * FROM movimento_log)"
 
 MOVIMENTO_CDC_MERGE_SQL = f"""
@@ -152,3 +157,11 @@ SELECT (SELECT max(id) FROM movimento) + row_number() OVER (ORDER BY seq) AS new
        id AS source_id, vlr_transacao, des_transacao, data_movimento, id_cartao
 FROM {_EVENTS} WHERE op = 'I'
 """
+
+FEED_ORPHAN_CHANGES_SQL = f"""
+WITH e AS {_EVENTS},
+ins AS (SELECT id, min(seq) AS first_insert FROM e WHERE op = 'I' GROUP BY id)
+SELECT e.seq, e.op, e.id, e.capturado_em FROM e LEFT JOIN ins USING (id)
+WHERE e.op IN ('U', 'D') AND e.id NOT IN (SELECT id FROM movimento)
+  AND (ins.first_insert IS NULL OR ins.first_insert > e.seq)
+"""

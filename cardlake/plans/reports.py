@@ -175,6 +175,12 @@ def member_product_counts(spark: SparkSession, root: str) -> DataFrame:
     return r.member_product_counts(t["movimento"], t["cartao"], t["conta"], t["associado"])
 
 
+def dormant_cards(spark: SparkSession, root: str) -> DataFrame:
+    """Cards unused in the 90 days up to the latest transaction, for retention and fraud review."""
+    t = read_tables(spark, root, "movimento", "cartao")
+    return r.dormant_cards(t["movimento"], t["cartao"])
+
+
 # Normalized category and account type, as SQL over the raw text.
 CATEGORY_SQL = "lower(strip_accents(regexp_replace(des_transacao, '^\\s+|\\s+$', '', 'g')))"
 TIPO_SQL = "upper(strip_accents(regexp_replace(tipo, '^\\s+|\\s+$', '', 'g')))"
@@ -417,3 +423,14 @@ SELECT a.id,
                  WHERE c.id_associado = a.id), 0) AS DECIMAL(20,2)) AS total
 FROM associado a
 """
+
+DORMANT_CARDS_SQL = """
+WITH m AS (SELECT max(data_movimento) AS as_of FROM movimento),
+last AS (SELECT id_cartao, max(data_movimento) AS last_used_at FROM movimento
+         WHERE id_cartao IS NOT NULL GROUP BY 1)
+SELECT c.id, c.id_conta, c.id_associado, l.last_used_at,
+       CAST(date_diff('day', CAST(l.last_used_at AS DATE), CAST(m.as_of AS DATE)) AS INTEGER)
+         AS days_since_last_use
+FROM cartao c LEFT JOIN last l ON l.id_cartao = c.id, m
+WHERE l.last_used_at IS NULL OR l.last_used_at <= m.as_of - INTERVAL 90 DAY
+"""

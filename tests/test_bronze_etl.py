@@ -104,6 +104,7 @@ def test_full_run_appends_and_rebuilds(spark, sf0001, scratch):
 def test_ensure_tables_keeps_existing(spark, scratch):
     root = os.path.join(scratch, "src")
     assert etl.ensure_tables(spark, root) == list(etl.SOURCES)
+    # A made-up member row for the test.
     spark.createDataFrame([(1, "Ana", "Lima", 30, "a@example.com")], "id long, nome string, sobrenome string, idade int, email string").write.mode("append").parquet(os.path.join(root, "associado"))
     assert etl.ensure_tables(spark, root) == []
     assert spark.read.parquet(os.path.join(root, "associado")).count() == 1

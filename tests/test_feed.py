@@ -19,6 +19,7 @@ NAMES = [
     "duplicate_feed_events",
     "late_feed_events",
     "append_with_new_ids",
+    "feed_orphan_changes",
 ]
 
 

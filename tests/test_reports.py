@@ -36,6 +36,7 @@ EXACT = [
     "holder_owner_mismatch",
     "members_without_transactions",
     "member_product_counts",
+    "dormant_cards",
 ]
 
 
