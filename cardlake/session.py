@@ -31,6 +31,24 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes``.
+
+    Starts with enough shuffle partitions for ``partition_bytes`` each (at
+    least 200), lets adaptive execution coalesce them toward that size, and
+    splits scans at the same size, so each task's share fits in executor
+    memory and spills only on skew. 100 TB at 256 MB gives about 400,000
+    initial partitions.
+    """
+    partitions = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes * 4),
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
