@@ -31,16 +31,19 @@ def apply_recommended_conf(spark: SparkSession) -> None:
         spark.conf.set(k, v)
 
 
-def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+def scale_conf(
+    input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000
+) -> dict[str, str]:
     """Shuffle and scan sizing for an input of ``input_bytes``.
 
     Starts with enough shuffle partitions for ``partition_bytes`` each (at
-    least 200), lets adaptive execution coalesce them toward that size, and
-    splits scans at the same size, so each task's share fits in executor
-    memory and spills only on skew. 100 TB at 256 MB gives about 400,000
-    initial partitions.
+    least 200, at most ``max_partitions`` so the map-by-reduce block count
+    stays manageable), lets adaptive execution coalesce them toward that
+    size, and splits scans at the same size, so each task's share fits in
+    executor memory and spills only on skew. Shuffles carry pruned columns,
+    so they are smaller than the input they come from.
     """
-    partitions = max(200, -(-input_bytes // partition_bytes))
+    partitions = min(max_partitions, max(200, -(-input_bytes // partition_bytes)))
     return {
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
