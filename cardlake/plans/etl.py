@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,7 +134,3 @@ def generate_cards(spark: SparkSession, root: str) -> DataFrame:
 def generate_transactions(spark: SparkSession, root: str) -> DataFrame:
     """3 to 8 synthetic transactions per card of the given table."""
     return generate.generate_transactions(read_table(spark, root, "cartao"), AS_OF, seed=0)
-
-
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), parts)

@@ -6,8 +6,8 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
+from cardlake.model import CATEGORIES
 from cardlake.operators import generate
 from cardlake.plans import bronze, etl
 from cardlake.sources.tables import read_table
@@ -65,7 +65,7 @@ def test_generated_tables_are_repeatable_and_in_range(spark, sf0001):
     t = txns.collect()
     assert sorted(r.id for r in t) == list(range(1, len(t) + 1))
     assert all(10 <= float(r.vlr_transacao) <= 1500 for r in t)
-    assert {r.des_transacao for r in t} <= set(generate.CATEGORIES) if hasattr(generate, "CATEGORIES") else True
+    assert {r.des_transacao for r in t} <= set(CATEGORIES)
     lo = as_of - dt.timedelta(days=365)
     assert all(lo <= r.data_movimento <= as_of for r in t)
     # ids follow card id, then draw order
