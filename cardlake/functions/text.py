@@ -95,6 +95,30 @@ _PY_WS = "".join(
 )
 
 
+@functools.lru_cache(maxsize=1)
+def _nfc_unstable_class() -> str:
+    """A regex character class of the characters that NFC changes on their
+    own (singleton decompositions), as ranges built from the Unicode database."""
+    ranges: list[list[int]] = []
+    for cp in range(0x80, 0x110000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
+        ch = chr(cp)
+        if unicodedata.normalize("NFC", ch) != ch:
+            if ranges and ranges[-1][1] == cp - 1:
+                ranges[-1][1] = cp
+            else:
+                ranges.append([cp, cp])
+    parts = [f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in ranges]
+    return "[" + "".join(parts) + "]"
+
+
+def may_change_under_nfc(c: Column) -> Column:
+    """False when ``c`` is surely in NFC: no combining mark that could compose
+    with its predecessor, no Hangul jamo and no character NFC replaces."""
+    return c.rlike(r"\p{M}|[\x{1100}-\x{11FF}]|" + _nfc_unstable_class())
+
+
 def _nfc_series(s: pd.Series) -> pd.Series:
     out = s.copy()
     present = s.notna()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions.render import as_text
-from cardlake.functions.text import has_blank_edges, nfc, trim_ws
+from cardlake.functions.text import has_blank_edges, may_change_under_nfc, nfc, trim_ws
 from cardlake.model import AMOUNT_LIMIT, INT_MAX, INT_MIN, MAX_AGE, MIN_AGE, SPECS, TableSpec
 
 
@@ -49,6 +49,14 @@ def _problems(checks: list[tuple[str, Column]]) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda x: x.isNotNull())
 
 
+def not_nfc_rows(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` differs from its NFC form. Only values a JVM-side
+    check cannot clear (combining marks, jamo, characters NFC replaces) go
+    through the Python normalizer."""
+    candidates = df.where(F.col(col).isNotNull() & may_change_under_nfc(F.col(col)))
+    return candidates.withColumn("_nfc", nfc(F.col(col))).where(F.col(col) != F.col("_nfc")).drop("_nfc")
+
+
 def member_text_anomalies(members: DataFrame) -> DataFrame:
     """Stray blanks, non-NFC text, excess length and upper-case e-mails."""
     widths = SPECS["associado"].widths
@@ -57,7 +65,6 @@ def member_text_anomalies(members: DataFrame) -> DataFrame:
         v = F.col(col)
         checks = [
             ("blank_edges", has_blank_edges(v)),
-            ("not_nfc", v != nfc(v)),
             ("too_long", F.length(v) > widths[col]),
         ]
         if col == "email":
@@ -66,26 +73,48 @@ def member_text_anomalies(members: DataFrame) -> DataFrame:
             "id", F.lit(col).alias("column_name"), F.explode(_problems(checks)).alias("problem"), v.alias("value")
         )
         parts.append(rows)
+        parts.append(
+            not_nfc_rows(members.select("id", col), col).select(
+                "id", F.lit(col).alias("column_name"), F.lit("not_nfc").alias("problem"), v.alias("value")
+            )
+        )
     return union_all(parts)
 
 
-def expected_printed_name(first: Column, last: Column) -> Column:
-    """How the source prints a holder's name: trimmed parts, one space, upper case, NFC."""
-    return nfc(F.upper(F.concat_ws(" ", trim_ws(first), trim_ws(last))))
+def printed_form(first: Column, last: Column) -> Column:
+    """How the source prints a holder's name, before NFC: trimmed parts, one space, upper case."""
+    return F.upper(F.concat_ws(" ", trim_ws(first), trim_ws(last)))
 
 
 def printed_name_mismatches(cards: DataFrame, members: DataFrame) -> DataFrame:
-    """Cards whose printed name differs from the holder's name beyond case, blanks and form."""
+    """Cards whose printed name differs from the holder's name beyond case, blanks and form.
+
+    Both sides are compared in NFC. Pairs where neither text can change under
+    NFC are compared JVM-side; only the rest go through the Python normalizer.
+    """
     m = members.select(F.col("id").alias("id_associado"), "nome", "sobrenome").where(
         F.col("nome").isNotNull() & F.col("sobrenome").isNotNull()
     )
     c = cards.select("id", "id_associado", "nom_impresso").where(F.col("nom_impresso").isNotNull())
-    j = c.join(m, "id_associado").withColumn(
-        "expected_name", expected_printed_name(F.col("nome"), F.col("sobrenome"))
+    j = c.join(m, "id_associado").select(
+        "id",
+        "id_associado",
+        "nom_impresso",
+        printed_form(F.col("nome"), F.col("sobrenome")).alias("_expected"),
+        trim_ws(F.col("nom_impresso")).alias("_printed"),
+    )
+    unstable = may_change_under_nfc(F.col("_expected")) | may_change_under_nfc(F.col("_printed"))
+    plain = j.where(~unstable).where(F.col("_printed") != F.col("_expected")).select(
+        "id", "id_associado", "nom_impresso", F.col("_expected").alias("expected_name")
     )
-    return j.where(nfc(trim_ws(F.col("nom_impresso"))) != F.col("expected_name")).select(
-        "id", "id_associado", "nom_impresso", "expected_name"
+    composed = (
+        j.where(unstable)
+        .withColumn("expected_name", nfc(F.col("_expected")))
+        .withColumn("_printed_nfc", nfc(F.col("_printed")))
+        .where(F.col("_printed_nfc") != F.col("expected_name"))
+        .select("id", "id_associado", "nom_impresso", "expected_name")
     )
+    return plain.unionByName(composed)
 
 
 def limit_checks(spec: TableSpec) -> list[tuple[str, Column, Column, Column | None]]:

@@ -121,3 +121,19 @@ def test_silver_shuffles_transactions_once(spark, sf0001):
     scans = [block for block in plan.split("\n\n") if "Scan parquet" in block and "movimento" in block]
     assert scans and "ReadSchema: struct<vlr_transacao" in scans[0]
     assert plan.count("Exchange hashpartitioning(id_cartao") <= 2
+
+
+def test_nfc_precheck_never_clears_a_changing_string(spark):
+    import unicodedata
+
+    from cardlake.functions.text import may_change_under_nfc
+
+    # Every character up to U+33FF on its own, a decomposed accent, a name,
+    # decomposed Hangul and plain text.
+    samples = [chr(cp) for cp in range(0x80, 0x3400)] + ["e\u0301", "Jo\u00e3o", "\u1100\u1161", "plain", ""]
+    df = spark.createDataFrame([(s,) for s in samples], "s string")
+    flagged = {r.s: r.m for r in df.select("s", may_change_under_nfc(F.col("s")).alias("m")).collect()}
+    for s in samples:
+        if unicodedata.normalize("NFC", s) != s:
+            assert flagged[s], repr(s)
+    assert not flagged["plain"]
