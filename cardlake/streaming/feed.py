@@ -2,8 +2,8 @@
 
 The feed is read as a file stream with its declared schema. Redelivered
 events (equal ``seq``) are dropped with ``dropDuplicatesWithinWatermark`` on
-the capture time, so the dedup state holds only the allowed lateness of
-captures, not the whole history.
+their arrival time, so the dedup state holds only the redelivery window, not
+the whole history, and events with old capture or purchase times still count.
 
 Sinks are exactly-once under restarts:
 
@@ -55,11 +55,15 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def deduplicated(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """One row per seq: copies captured within ``lateness`` of each other collapse."""
-    et = stream.withColumn("_capture_time", F.col("capturado_em").cast("timestamp"))
-    return et.withWatermark("_capture_time", lateness).dropDuplicatesWithinWatermark(["seq"]).drop(
-        "_capture_time"
-    )
+    """One row per seq: a copy arriving within ``lateness`` of the first
+    collapses into it.
+
+    The dedup watermark runs on arrival time (the micro-batch time), not on
+    capture or purchase time, so the state expires as time passes while no
+    event is ever treated as late and dropped, however old its times are.
+    """
+    arrived = stream.withColumn("_arrival", F.current_timestamp())
+    return arrived.withWatermark("_arrival", lateness).dropDuplicatesWithinWatermark(["seq"]).drop("_arrival")
 
 
 def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -101,3 +101,26 @@ def test_restarts_give_the_batch_result(spark, odd):
     assert rows_of_spark(sf.card_spend_totals(spark, snap, os.path.join(base, "spend"))) == rows_of_sql(
         odd, streams.STREAM_CARD_SPEND_TOTALS_SQL
     )
+
+
+def test_older_events_arriving_later_change_nothing(spark, odd):
+    base = tempfile.mkdtemp(prefix="cardlake-stream-")
+    staged = _split_feed(spark, odd, base)
+    feed_dir = os.path.join(base, "feed")
+    os.makedirs(feed_dir)
+    snap = read_table(spark, odd, "movimento")
+    # Deliver the newest piece first, then the two older ones.
+    for n, i in enumerate((2, 0, 1)):
+        target = os.path.join(feed_dir, f"part-{n}.parquet")
+        os.link(staged[i], target)
+        os.utime(target, (1_700_000_000 + n * 100, 1_700_000_000 + n * 100))
+    sf.upsert_changes(spark, feed_dir, os.path.join(base, "up"), os.path.join(base, "ck_u"), max_files_per_trigger=1)
+    sf.stream_card_spend(
+        spark, snap, feed_dir, os.path.join(base, "spend"), os.path.join(base, "ck_s"), max_files_per_trigger=1
+    )
+    assert rows_of_spark(sf.current_transactions(spark, snap, os.path.join(base, "up"))) == rows_of_sql(
+        odd, streams.MOVIMENTO_UPSERT_STREAM_SQL
+    )
+    assert rows_of_spark(sf.card_spend_totals(spark, snap, os.path.join(base, "spend"))) == rows_of_sql(
+        odd, streams.STREAM_CARD_SPEND_TOTALS_SQL
+    )
