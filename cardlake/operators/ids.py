@@ -90,9 +90,23 @@ def renumber(df: DataFrame, key: str = "id") -> DataFrame:
     return out.select("old_id", "new_id")
 
 
+def renumber_rows(df: DataFrame, key: str = "id") -> DataFrame:
+    """Every row with ``key`` replaced by its position 1..N in ascending key
+    order, and the old value kept as ``_old_<key>``."""
+    old = f"_old_{key}"
+    moved = df.withColumnRenamed(key, old)
+    out = assign_identity(moved, [F.col(old)], [id_block(F.col(old))], name=key)
+    return out.select(key, *[c for c in df.columns if c != key], old)
+
+
 def remap(df: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
-    """Replaces ``column`` through ``(old_id, new_id)``; null or unknown becomes null."""
-    m = mapping.select(F.col("old_id").alias(f"_old_{column}"), F.col("new_id").alias(f"_new_{column}"))
+    """Replaces ``column`` through ``(old_id, new_id)``; null or unknown becomes null.
+
+    An old id that occurs more than once maps to its smallest new id, so a
+    repeated parent key never multiplies child rows.
+    """
+    one = mapping.groupBy("old_id").agg(F.min("new_id").alias("new_id"))
+    m = one.select(F.col("old_id").alias(f"_old_{column}"), F.col("new_id").alias(f"_new_{column}"))
     j = df.join(m, F.col(column) == F.col(f"_old_{column}"), "left")
     return j.select(*[F.col(f"_new_{c}").alias(c) if c == column else F.col(c) for c in df.columns])
 

@@ -24,10 +24,11 @@ def transaction_row_numbers(spark: SparkSession, root: str) -> DataFrame:
 def compact_tables(tables: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Renumbers every table's ids 1..N and rewrites each reference through
     its parent's mapping. Returns (renumbered tables, mappings)."""
-    mappings = {n: ids.renumber(tables[n]) for n in SOURCES}
+    numbered = {n: ids.renumber_rows(tables[n]) for n in SOURCES}
+    mappings = {n: t.select(F.col("_old_id").alias("old_id"), F.col("id").alias("new_id")) for n, t in numbered.items()}
     out = {}
     for n in SOURCES:
-        df = ids.remap(tables[n], "id", mappings[n])
+        df = numbered[n].drop("_old_id")
         for ref in SPECS[n].references:
             df = ids.remap(df, ref.column, mappings[ref.parent])
         out[n] = df
