@@ -203,34 +203,58 @@ def quality_scorecard(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """Rows, nulls, exact distinct values and range of every column.
+_VALUE_SLOTS = {"integral": "bigint", "decimal": None, "timestamp_ntz": "timestamp_ntz", "date": "date", "string": "string"}
+
+
+def _slot(dtype: str) -> str:
+    if dtype in ("bigint", "int", "smallint", "tinyint"):
+        return "integral"
+    if dtype.startswith("decimal"):
+        return "decimal"
+    return dtype
 
-    Each column is reduced to its distinct values with their row counts (a
-    scan of that one column and a map-side-combined aggregate), and the
-    profile is read off that small table: row count is the sum of counts,
-    nulls the count of the null value, distinct values the non-null keys.
+
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """Rows, nulls, exact distinct values and range of every column, in one scan.
+
+    Each row is stacked into one (column, value) entry per column, with the
+    value in a slot of its own type so ranges keep the column's own order.
+    Entries are counted per distinct value (combined map-side, so the shuffle
+    carries distinct values, not rows), and each column's profile is read off
+    those counts: rows are the sum, nulls the count of the null value,
+    distinct values the non-null keys.
     """
-    parts = []
-    for c in df.columns:
-        values = df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(
-            values.agg(
-                F.lit(table).alias("table_name"),
-                F.lit(c).alias("column_name"),
-                F.sum("n").alias("row_count"),
-                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-                F.count("v").alias("distinct_count"),
-                as_text(F.min("v")).alias("min_value"),
-                as_text(F.max("v")).alias("max_value"),
-            )
-        )
-    return union_all(parts).select(
-        "table_name",
+    types = dict(df.dtypes)
+    slots = sorted({_slot(t) for t in types.values()})
+    decimal_type = next((t for t in types.values() if t.startswith("decimal")), "decimal(38,18)")
+    slot_type = {**_VALUE_SLOTS, "decimal": decimal_type}
+
+    def entry(c: str) -> Column:
+        fields = [F.lit(c).alias("column_name")]
+        for s_ in slots:
+            v = F.col(c).cast(slot_type[s_]) if _slot(types[c]) == s_ else F.lit(None).cast(slot_type[s_])
+            fields.append(v.alias(f"v_{s_}"))
+        return F.struct(*fields)
+
+    stacked = df.select(F.inline(F.array(*[entry(c) for c in df.columns])))
+    value_cols = [f"v_{s_}" for s_ in slots]
+    counts = stacked.groupBy("column_name", *value_cols).agg(F.count(F.lit(1)).alias("n"))
+    present = reduce(lambda a, b: a | b, [F.col(v).isNotNull() for v in value_cols])
+    prof = counts.groupBy("column_name").agg(
+        F.sum("n").alias("row_count"),
+        F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count(F.when(present, 1)).alias("distinct_count"),
+        F.coalesce(*[as_text(F.min(v)) for v in value_cols]).alias("min_value"),
+        F.coalesce(*[as_text(F.max(v)) for v in value_cols]).alias("max_value"),
+    )
+    # every column appears, also when the table is empty
+    names = stacked.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"))
+    return names.join(prof, "column_name", "left").select(
+        F.lit(table).alias("table_name"),
         "column_name",
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
-        F.col("null_count").cast("long").alias("null_count"),
-        "distinct_count",
+        F.coalesce(F.col("null_count"), F.lit(0)).cast("long").alias("null_count"),
+        F.coalesce(F.col("distinct_count"), F.lit(0)).cast("long").alias("distinct_count"),
         "min_value",
         "max_value",
     )

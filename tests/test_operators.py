@@ -137,3 +137,12 @@ def test_nfc_precheck_never_clears_a_changing_string(spark):
         if unicodedata.normalize("NFC", s) != s:
             assert flagged[s], repr(s)
     assert not flagged["plain"]
+
+
+def test_profile_of_empty_table_lists_every_column(spark):
+    from cardlake.model import MOVIMENTO
+
+    empty = spark.createDataFrame([], MOVIMENTO.schema)
+    got = {r.column_name: (r.row_count, r.null_count, r.distinct_count, r.min_value) for r in
+           quality.column_profile(empty, "movimento").collect()}
+    assert got == {c: (0, 0, 0, None) for c in MOVIMENTO.columns}
