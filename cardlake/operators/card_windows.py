@@ -5,11 +5,13 @@ fleet card carrying a third of all rows would then be sorted and scanned by a
 single task. These operators partition by (card, hour) instead:
 
 * Running values (position, running spend, session numbers) are computed
-  within each card-hour, and each card-hour's offset is the running total of
-  the card's earlier card-hours, taken over a table with one row per
-  card-hour, not per transaction.
+  within each card bucket, and each bucket's offset is the running total of
+  the card's earlier buckets, taken over a table with one row per bucket.
+  A card is one bucket unless it holds more than ``target_rows`` rows; such
+  hot cards are cut into time buckets sized from their own volume, so every
+  bucket holds about ``target_rows`` rows at most.
 * Previous-row lookups take the last row of the card's previous non-empty
-  hour for the first row of each hour.
+  bucket for the first row of each bucket.
 * Range windows (seven-day spend, sixty-minute bursts) are split at hour
   boundaries: whole hours come from per-card-hour totals, and the one partial
   hour at the window's far edge is brought into the current hour as a
@@ -29,6 +31,10 @@ from cardlake.model import TOTAL
 
 CARD = "id_cartao"
 TS = "data_movimento"
+# Rows per bucket above which a card is split into time buckets.
+DEFAULT_TARGET_ROWS = 1_000_000
+# Largest number of hot cards whose bucket widths are broadcast to the scan.
+BROADCAST_HOT_CARDS = 200_000
 
 
 def card_rows(transactions: DataFrame) -> DataFrame:
@@ -38,28 +44,53 @@ def card_rows(transactions: DataFrame) -> DataFrame:
     return rows.withColumn("_m", m).withColumn("_h", floor_div(F.col("_m"), MICROS_PER_HOUR))
 
 
+def with_card_buckets(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Adds ``_b``, an order-preserving time bucket within each card: 0 for
+    cards with at most ``target_rows`` rows; for hotter cards, buckets of equal
+    time width chosen so the card's rows spread about ``target_rows`` per
+    bucket. ``rows`` comes from card_rows.
+
+    The hot-card table has at most (rows / target_rows) entries; it is
+    broadcast to the scan when a count shows it small, and joined by card
+    otherwise.
+    """
+    n = F.count(F.lit(1))
+    stats = rows.groupBy(CARD).agg(n.alias("_n"), F.min("_m").alias("_m0"), F.max("_m").alias("_m1"))
+    span = F.col("_m1") - F.col("_m0") + 1
+    width = F.greatest(F.lit(1), F.floor(span.cast("double") * target_rows / F.col("_n")).cast("long"))
+    hot = stats.where(F.col("_n") > target_rows).select(CARD, "_m0", width.alias("_w"))
+    hot_cards = hot.count()
+    lookup = F.broadcast(hot) if hot_cards <= BROADCAST_HOT_CARDS else hot
+    j = rows.join(lookup, CARD, "left")
+    bucket = F.when(F.col("_w").isNull(), F.lit(0).cast("long")).otherwise(
+        F.floor((F.col("_m") - F.col("_m0")).cast("double") / F.col("_w")).cast("long")
+    )
+    return j.withColumn("_b", bucket).drop("_m0", "_w")
+
+
 def running_sums(df: DataFrame, order: list[Column], values: dict[str, Column]) -> DataFrame:
     """Adds, per card in ``order``, the inclusive running sum of each value
-    (nulls count as 0) under the given names. ``df`` comes from card_rows."""
+    (nulls count as 0) under the given names. ``df`` carries ``_b`` from
+    with_card_buckets."""
     tmp = {k: f"_v_{k}" for k in values}
     d = df.withColumns({tmp[k]: c for k, c in values.items()})
-    local_w = Window.partitionBy(CARD, "_h").orderBy(*order).rowsBetween(
+    local_w = Window.partitionBy(CARD, "_b").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = d.withColumns({f"_l_{k}": F.sum(F.coalesce(F.col(tmp[k]), F.lit(0))).over(local_w) for k in values})
-    totals = d.groupBy(CARD, "_h").agg(*[F.sum(F.coalesce(F.col(tmp[k]), F.lit(0))).alias(f"_t_{k}") for k in values])
-    before = Window.partitionBy(CARD).orderBy("_h").rowsBetween(Window.unboundedPreceding, -1)
+    totals = d.groupBy(CARD, "_b").agg(*[F.sum(F.coalesce(F.col(tmp[k]), F.lit(0))).alias(f"_t_{k}") for k in values])
+    before = Window.partitionBy(CARD).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        CARD, "_h", *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values]
+        CARD, "_b", *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values]
     )
-    out = local.join(offsets, [CARD, "_h"])
+    out = local.join(offsets, [CARD, "_b"])
     out = out.withColumns({k: F.col(f"_o_{k}") + F.col(f"_l_{k}") for k in values})
     return out.drop(*tmp.values(), *[f"_l_{k}" for k in values], *[f"_o_{k}" for k in values])
 
 
-def card_running_total(transactions: DataFrame) -> DataFrame:
+def card_running_total(transactions: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Each transaction's position in its card's history and the running spend."""
-    rows = card_rows(transactions)
+    rows = with_card_buckets(card_rows(transactions), target_rows)
     order = [F.col(TS), F.col("id")]
     v = F.col("vlr_transacao")
     out = running_sums(
@@ -78,33 +109,36 @@ def card_running_total(transactions: DataFrame) -> DataFrame:
 
 
 def previous_rows(rows: DataFrame) -> DataFrame:
-    """Adds ``prev_id`` and ``prev_ts``: the card's previous row in (time, id) order."""
-    w = Window.partitionBy(CARD, "_h").orderBy(F.col(TS), F.col("id"))
+    """Adds ``prev_id`` and ``prev_ts``: the card's previous row in (time, id)
+    order. ``rows`` carries ``_b`` from with_card_buckets."""
+    w = Window.partitionBy(CARD, "_b").orderBy(F.col(TS), F.col("id"))
     local = rows.withColumn("_lid", F.lag("id").over(w)).withColumn("_lts", F.lag(TS).over(w))
-    last = rows.groupBy(CARD, "_h").agg(F.max(F.struct(TS, "id")).alias("_last"))
-    before = Window.partitionBy(CARD).orderBy("_h")
-    prev_hour = last.select(CARD, "_h", F.lag("_last").over(before).alias("_prev"))
-    out = local.join(prev_hour, [CARD, "_h"])
-    first_in_hour = F.col("_lid").isNull()
+    last = rows.groupBy(CARD, "_b").agg(F.max(F.struct(TS, "id")).alias("_last"))
+    before = Window.partitionBy(CARD).orderBy("_b")
+    prev_bucket = last.select(CARD, "_b", F.lag("_last").over(before).alias("_prev"))
+    out = local.join(prev_bucket, [CARD, "_b"])
+    first_in_bucket = F.col("_lid").isNull()
     return out.withColumns(
         {
-            "prev_id": F.when(first_in_hour, F.col("_prev.id")).otherwise(F.col("_lid")),
-            "prev_ts": F.when(first_in_hour, F.col(f"_prev.{TS}")).otherwise(F.col("_lts")),
+            "prev_id": F.when(first_in_bucket, F.col("_prev.id")).otherwise(F.col("_lid")),
+            "prev_ts": F.when(first_in_bucket, F.col(f"_prev.{TS}")).otherwise(F.col("_lts")),
         }
     ).drop("_lid", "_lts", "_prev")
 
 
-def time_between_transactions(transactions: DataFrame) -> DataFrame:
-    rows = previous_rows(card_rows(transactions))
+def time_between_transactions(transactions: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    rows = previous_rows(with_card_buckets(card_rows(transactions), target_rows))
     return rows.select(
         "id", CARD, "prev_id", seconds_between(F.col("prev_ts"), F.col(TS)).alias("gap_seconds")
     )
 
 
-def card_sessions(transactions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+def card_sessions(
+    transactions: DataFrame, gap_seconds: int = 1800, target_rows: int = DEFAULT_TARGET_ROWS
+) -> DataFrame:
     """Sessions: a new one starts at a card's first purchase or after more than
     ``gap_seconds`` without activity."""
-    rows = previous_rows(card_rows(transactions))
+    rows = previous_rows(with_card_buckets(card_rows(transactions), target_rows))
     starts = F.when(
         F.col("prev_ts").isNull() | (seconds_between(F.col("prev_ts"), F.col(TS)) > gap_seconds), 1
     ).otherwise(0)

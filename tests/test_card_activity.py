@@ -23,3 +23,14 @@ def test_matches_reference_sql(spark, sf001, odd, name):
     sql = getattr(card_activity, f"{name.upper()}_SQL")
     for root in (sf001, odd):
         assert_same(job(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("target_rows", [3, 50])
+@pytest.mark.parametrize("name", ["card_running_total", "time_between_transactions", "card_sessions"])
+def test_split_cards_give_the_same_result(spark, odd, name, target_rows):
+    from cardlake.operators import card_windows
+    from cardlake.sources.tables import read_table
+
+    t = read_table(spark, odd, "movimento")
+    df = getattr(card_windows, name)(t, target_rows=target_rows)
+    assert_same(df, odd, getattr(card_activity, f"{name.upper()}_SQL"))
