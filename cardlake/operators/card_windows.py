@@ -2,7 +2,8 @@
 
 A window partitioned by card puts every transaction of a card in one task; a
 fleet card carrying a third of all rows would then be sorted and scanned by a
-single task. These operators partition by (card, hour) instead:
+single task. These operators find the cards above a row target (a grouped
+count, combined map-side) and spread only those over many partitions:
 
 * Running values (position, running spend, session numbers) are computed
   within each card bucket, and each bucket's offset is the running total of
@@ -12,10 +13,12 @@ single task. These operators partition by (card, hour) instead:
   bucket holds about ``target_rows`` rows at most.
 * Previous-row lookups take the last row of the card's previous non-empty
   bucket for the first row of each bucket.
-* Range windows (seven-day spend, sixty-minute bursts) are split at hour
-  boundaries: whole hours come from per-card-hour totals, and the one partial
-  hour at the window's far edge is brought into the current hour as a
-  time-shifted copy of its rows, so each row is shuffled at most twice.
+* Range windows (seven-day spend, sixty-minute bursts) run as plain range
+  windows per card for cards up to ``target_rows`` rows. Hotter cards are
+  split at hour boundaries: whole hours come from per-card-hour totals, and
+  the one partial hour at the window's far edge is brought into the current
+  hour as a time-shifted copy of its rows, so each row is shuffled at most
+  twice.
 
 Hours are fixed-width buckets of the zone-free timestamp; any card-hour holds
 at most the transactions of one card in one hour.
@@ -68,6 +71,16 @@ def with_card_buckets(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -
     return j.withColumn("_b", bucket).drop("_m0", "_w")
 
 
+def split_hot_cards(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(rows of cards with at most ``target_rows`` rows, rows of hotter cards).
+    The hot-card list is broadcast after a count shows it small."""
+    stats = rows.groupBy(CARD).agg(F.count(F.lit(1)).alias("_n"))
+    hot = stats.where(F.col("_n") > target_rows).select(CARD, F.lit(True).alias("_hot"))
+    lookup = F.broadcast(hot) if hot.count() <= BROADCAST_HOT_CARDS else hot
+    j = rows.join(lookup, CARD, "left")
+    return j.where(F.col("_hot").isNull()).drop("_hot"), j.where(F.col("_hot")).drop("_hot")
+
+
 def running_sums(df: DataFrame, order: list[Column], values: dict[str, Column]) -> DataFrame:
     """Adds, per card in ``order``, the inclusive running sum of each value
     (nulls count as 0) under the given names. ``df`` carries ``_b`` from
@@ -163,10 +176,30 @@ def _with_shifted_copies(rows: DataFrame, shift_hours: int) -> DataFrame:
     return both.withColumn("_k", F.col("_m") * 2 + F.col("_kind"))
 
 
-def rolling_7day_spend_per_card(transactions: DataFrame, days: int = 7) -> DataFrame:
-    """Per transaction t: the card's rows with time in (t - days, t], t included."""
-    hours = days * 24
+def rolling_7day_spend_per_card(
+    transactions: DataFrame, days: int = 7, target_rows: int = DEFAULT_TARGET_ROWS
+) -> DataFrame:
+    """Per transaction t: the card's rows with time in (t - days, t], t included.
+
+    Cards with at most ``target_rows`` rows use a range window per card; hotter
+    cards use the hour decomposition, which spreads one card over many tasks.
+    """
     rows = card_rows(transactions).select("id", CARD, TS, "vlr_transacao", "_m", "_h")
+    normal, hot = split_hot_cards(rows, target_rows)
+    v = F.col("vlr_transacao")
+    w = Window.partitionBy(CARD).orderBy("_m").rangeBetween(-(days * 24 * MICROS_PER_HOUR - 1), 0)
+    plain = normal.select(
+        "id",
+        CARD,
+        TS,
+        F.count(F.lit(1)).over(w).alias("count_7d"),
+        F.sum(v).over(w).cast(TOTAL).alias("total_7d"),
+    )
+    return plain.unionByName(_rolling_by_hours(hot, days))
+
+
+def _rolling_by_hours(rows: DataFrame, days: int) -> DataFrame:
+    hours = days * 24
     both = _with_shifted_copies(rows, hours)
     v = F.col("vlr_transacao")
     is_own = F.col("_kind") == 0
@@ -218,15 +251,30 @@ def rolling_7day_spend_per_card(transactions: DataFrame, days: int = 7) -> DataF
     )
 
 
-def velocity_alerts(transactions: DataFrame, minutes: int = 60, threshold: int = 5) -> DataFrame:
-    """Cards with some t whose [t, t + minutes) span holds ``threshold`` or more rows.
+def velocity_alerts(
+    transactions: DataFrame, threshold: int = 5, target_rows: int = DEFAULT_TARGET_ROWS
+) -> DataFrame:
+    """Cards with some t whose [t, t + 60 minutes) span holds ``threshold`` or more rows.
 
-    ``minutes`` must divide into whole hours' worth of the bucket (60 by default):
-    rows of the next hour are moved back one hour into the current one.
+    Cards with at most ``target_rows`` rows use a range window per card; hotter
+    cards use hour buckets, with the next hour's rows moved back one hour.
     """
-    if minutes != 60:
-        raise ValueError("the span is one hour, the bucket width")
     rows = card_rows(transactions).select("id", CARD, TS, "_m", "_h")
+    normal, hot = split_hot_cards(rows, target_rows)
+    w = Window.partitionBy(CARD).orderBy("_m").rangeBetween(0, MICROS_PER_HOUR - 1)
+    plain = normal.select(CARD, TS, F.count(F.lit(1)).over(w).alias("burst"))
+    scored = plain.unionByName(_bursts_by_hours(hot))
+    hit = F.col("burst") >= threshold
+    g = scored.groupBy(CARD).agg(
+        F.max("burst").alias("max_burst"),
+        F.min(F.when(hit, F.col(TS))).alias("first_alert_at"),
+        F.count(F.when(hit, 1)).alias("alert_count"),
+    )
+    return g.where(F.col("max_burst") >= threshold)
+
+
+def _bursts_by_hours(rows: DataFrame) -> DataFrame:
+    """Per row t of the given cards: rows in [t, t + 1 hour), via hour buckets."""
     # Copies of the next hour's rows, moved one hour back into this hour.
     own = rows.withColumn("_kind", F.lit(0))
     moved = rows.withColumn("_kind", F.lit(1)).withColumns(
@@ -244,14 +292,7 @@ def velocity_alerts(transactions: DataFrame, minutes: int = 60, threshold: int =
         }
     ).where(is_own)
     burst = (F.col("_ge") + F.coalesce(F.col("_lt"), F.lit(0))).cast("long")
-    scored = x.select(CARD, TS, burst.alias("burst"))
-    hit = F.col("burst") >= threshold
-    g = scored.groupBy(CARD).agg(
-        F.max("burst").alias("max_burst"),
-        F.min(F.when(hit, F.col(TS))).alias("first_alert_at"),
-        F.count(F.when(hit, 1)).alias("alert_count"),
-    )
-    return g.where(F.col("max_burst") >= threshold)
+    return x.select(CARD, TS, burst.alias("burst"))
 
 
 def amount_outliers_per_card(transactions: DataFrame, min_rows: int = 10, sigmas: float = 3.0) -> DataFrame:

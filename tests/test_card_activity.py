@@ -26,7 +26,10 @@ def test_matches_reference_sql(spark, sf001, odd, name):
 
 
 @pytest.mark.parametrize("target_rows", [3, 50])
-@pytest.mark.parametrize("name", ["card_running_total", "time_between_transactions", "card_sessions"])
+@pytest.mark.parametrize(
+    "name",
+    ["card_running_total", "time_between_transactions", "card_sessions", "rolling_7day_spend_per_card", "velocity_alerts"],
+)
 def test_split_cards_give_the_same_result(spark, odd, name, target_rows):
     from cardlake.operators import card_windows
     from cardlake.sources.tables import read_table
