@@ -45,10 +45,21 @@ def movimento_history(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """Every version of each transaction with its validity interval.
 
     The snapshot row is version 1 (valid_from null); each 'I' or 'U' starts a
-    version at its capture time; every event ends the open version. Windows
-    are per id, whose events are few.
+    version at its capture time; every event ends the open version. Rows the
+    feed never touches are their own single, current version and pass
+    through without a shuffle by id when the touched ids are few enough for
+    Spark to broadcast; only touched ids are ordered, per id, by seq.
     """
-    base = snapshot.select(
+    touched = events.select("id").distinct()
+    untouched = snapshot.join(touched, "id", "left_anti").select(
+        "id",
+        F.lit(1).alias("version"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+        *VALUE_COLUMNS,
+    )
+    base = snapshot.join(touched, "id", "left_semi").select(
         "id",
         F.lit(None).cast("long").alias("seq"),
         F.lit("S").alias("op"),
@@ -58,16 +69,15 @@ def movimento_history(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     ev = events.select("id", "seq", "op", *VALUE_COLUMNS, "capturado_em")
     w = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_first())
     steps = base.unionByName(ev).withColumn("valid_to", F.lead("capturado_em").over(w))
-    versions = steps.where(F.col("op") != "D")
-    wv = Window.partitionBy("id").orderBy(F.col("seq").asc_nulls_first())
-    return versions.select(
+    versions = steps.where(F.col("op") != "D").select(
         "id",
-        F.row_number().over(wv).cast("int").alias("version"),
+        F.row_number().over(w).cast("int").alias("version"),
         F.col("capturado_em").alias("valid_from"),
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
         *VALUE_COLUMNS,
     )
+    return untouched.unionByName(versions)
 
 
 def feed_change_summary(events: DataFrame) -> DataFrame:
