@@ -26,7 +26,15 @@ LOSSLESS_CSV = {
 
 def parquet_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replaces the table folder at ``path`` with a full Parquet copy of ``df``
-    (all partitions, whatever the session's partition overwrite mode)."""
+    (all partitions, whatever the session's partition overwrite mode).
+
+    A partitioned write is first rebalanced on its partition columns, so
+    adaptive execution splits large partitions and merges small ones to the
+    advisory size: each task writes few files of a reasonable size instead
+    of one small file per partition value it happens to hold.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(*partition_by)
