@@ -101,17 +101,12 @@ def running_sums(df: DataFrame, order: list[Column], values: dict[str, Column])
     return out.drop(*tmp.values(), *[f"_l_{k}" for k in values], *[f"_o_{k}" for k in values])
 
 
-def card_running_total(transactions: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Each transaction's position in its card's history and the running spend."""
-    rows = with_card_buckets(card_rows(transactions), target_rows)
-    order = [F.col(TS), F.col("id")]
-    v = F.col("vlr_transacao")
-    out = running_sums(
-        rows,
-        order,
-        {"txn_number": F.lit(1), "_sum": v, "_nn": F.when(v.isNotNull(), 1).otherwise(0)},
-    )
-    return out.select(
+def _card_order() -> list[Column]:
+    return [F.col(TS), F.col("id")]
+
+
+def _running_total_columns(df: DataFrame) -> DataFrame:
+    return df.select(
         "id",
         CARD,
         TS,
@@ -121,10 +116,29 @@ def card_running_total(transactions: DataFrame, target_rows: int = DEFAULT_TARGE
     )
 
 
+def card_running_total(transactions: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Each transaction's position in its card's history and the running spend.
+
+    Ordinary cards use one running window per card; cards above
+    ``target_rows`` rows are numbered bucket by bucket and stitched."""
+    v = F.col("vlr_transacao")
+    values = {"txn_number": F.lit(1), "_sum": v, "_nn": F.when(v.isNotNull(), 1).otherwise(0)}
+    normal, hot = split_hot_cards(card_rows(transactions), target_rows)
+    w = Window.partitionBy(CARD).orderBy(*_card_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = normal.withColumns({k: F.sum(c).over(w) for k, c in values.items()})
+    split = running_sums(with_card_buckets(hot, target_rows), _card_order(), values)
+    return _running_total_columns(plain).unionByName(_running_total_columns(split))
+
+
+def _previous_in_card(rows: DataFrame) -> DataFrame:
+    w = Window.partitionBy(CARD).orderBy(*_card_order())
+    return rows.withColumns({"prev_id": F.lag("id").over(w), "prev_ts": F.lag(TS).over(w)})
+
+
 def previous_rows(rows: DataFrame) -> DataFrame:
     """Adds ``prev_id`` and ``prev_ts``: the card's previous row in (time, id)
     order. ``rows`` carries ``_b`` from with_card_buckets."""
-    w = Window.partitionBy(CARD, "_b").orderBy(F.col(TS), F.col("id"))
+    w = Window.partitionBy(CARD, "_b").orderBy(*_card_order())
     local = rows.withColumn("_lid", F.lag("id").over(w)).withColumn("_lts", F.lag(TS).over(w))
     last = rows.groupBy(CARD, "_b").agg(F.max(F.struct(TS, "id")).alias("_last"))
     before = Window.partitionBy(CARD).orderBy("_b")
@@ -139,11 +153,15 @@ def previous_rows(rows: DataFrame) -> DataFrame:
     ).drop("_lid", "_lts", "_prev")
 
 
+def _gap_columns(df: DataFrame) -> DataFrame:
+    return df.select("id", CARD, "prev_id", seconds_between(F.col("prev_ts"), F.col(TS)).alias("gap_seconds"))
+
+
 def time_between_transactions(transactions: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    rows = previous_rows(with_card_buckets(card_rows(transactions), target_rows))
-    return rows.select(
-        "id", CARD, "prev_id", seconds_between(F.col("prev_ts"), F.col(TS)).alias("gap_seconds")
-    )
+    normal, hot = split_hot_cards(card_rows(transactions), target_rows)
+    plain = _previous_in_card(normal)
+    split = previous_rows(with_card_buckets(hot, target_rows))
+    return _gap_columns(plain).unionByName(_gap_columns(split))
 
 
 def card_sessions(
@@ -151,11 +169,15 @@ def card_sessions(
 ) -> DataFrame:
     """Sessions: a new one starts at a card's first purchase or after more than
     ``gap_seconds`` without activity."""
-    rows = previous_rows(with_card_buckets(card_rows(transactions), target_rows))
     starts = F.when(
         F.col("prev_ts").isNull() | (seconds_between(F.col("prev_ts"), F.col(TS)) > gap_seconds), 1
     ).otherwise(0)
-    numbered = running_sums(rows, [F.col(TS), F.col("id")], {"session_no": starts})
+    normal, hot = split_hot_cards(card_rows(transactions), target_rows)
+    w = Window.partitionBy(CARD).orderBy(*_card_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = _previous_in_card(normal).withColumn("_start", starts).withColumn("session_no", F.sum("_start").over(w))
+    split = running_sums(previous_rows(with_card_buckets(hot, target_rows)), _card_order(), {"session_no": starts})
+    cols = [CARD, TS, "vlr_transacao", "session_no"]
+    numbered = plain.select(*cols).unionByName(split.select(*cols))
     v = F.col("vlr_transacao")
     return numbered.groupBy(CARD, F.col("session_no").cast("int").alias("session_no")).agg(
         F.min(TS).alias("session_start"),
