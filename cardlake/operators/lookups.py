@@ -87,8 +87,15 @@ def silver_flat_from_flat(flat: DataFrame) -> DataFrame:
 def silver_flat_distinct(
     transactions: DataFrame, cards: DataFrame, accounts: DataFrame, members: DataFrame
 ) -> DataFrame:
-    """The Silver table with rows equal in all ten strings kept once."""
-    return silver_flat(transactions, cards, accounts, members).dropDuplicates()
+    """The Silver table with rows equal in all ten strings kept once.
+
+    The text rendering of each column is one-to-one (integers, decimals of a
+    fixed scale, timestamps and text), so rows are deduplicated on the ten
+    typed values, which hash faster than their text, and rendered after.
+    """
+    flat = flat_transactions(transactions, cards, accounts, members)
+    typed = flat.select(*[F.col(src) for _, _, src in SILVER_COLUMNS]).dropDuplicates()
+    return silver_flat_from_flat(typed)
 
 
 # Reasons a transaction does not reach Silver, in the order they are checked.
