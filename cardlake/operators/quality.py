@@ -169,9 +169,17 @@ def all_type_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 def _flag_rows(df: DataFrame, spec: TableSpec, tables: dict[str, DataFrame]) -> DataFrame:
     """Each row of ``df`` with key, reference and limit flags."""
-    key_counts = df.groupBy(F.col("id").alias("_kid")).agg(F.count(F.lit(1)).alias("_copies"))
-    out = df.join(key_counts, F.col("id").eqNullSafe(F.col("_kid")), "left").drop("_kid")
-    out = out.withColumn("_key_bad", F.col("id").isNull() | (F.col("_copies") > 1))
+    # Only repeated ids are joined back: usually a handful, so the table is
+    # not reshuffled by id just to learn that its keys are unique.
+    repeated = (
+        df.where(F.col("id").isNotNull())
+        .groupBy(F.col("id").alias("_kid"))
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select("_kid", F.lit(True).alias("_repeated"))
+    )
+    out = df.join(repeated, F.col("id") == F.col("_kid"), "left").drop("_kid")
+    out = out.withColumn("_key_bad", F.col("id").isNull() | F.col("_repeated").isNotNull()).drop("_repeated")
     fk_flags = []
     for i, ref in enumerate(spec.references):
         marker = f"_found{i}"
