@@ -31,3 +31,18 @@ def test_silver_schema_is_ten_strings(spark, sf0001):
     df = silver.silver_flat(spark, sf0001)
     assert df.columns == SILVER_NAMES
     assert {f.dataType.simpleString() for f in df.schema.fields} == {"string"}
+
+
+def test_silver_and_quarantine_cover_every_transaction_once(spark, odd, scratch):
+    import os
+
+    from cardlake.sources.tables import read_tables
+
+    t = read_tables(spark, odd, "movimento", "cartao", "conta", "associado")
+    kept, dropped = silver.write_silver_with_quarantine(
+        spark, t["movimento"], t["cartao"], t["conta"], t["associado"],
+        os.path.join(scratch, "silver"), os.path.join(scratch, "quarantine"),
+    )
+    assert kept.count() + dropped.count() == t["movimento"].count()
+    assert kept.count() == silver.silver_flat(spark, odd).count()
+    assert dropped.select("id").distinct().count() == dropped.count()

@@ -124,3 +124,15 @@ def test_older_events_arriving_later_change_nothing(spark, odd):
     assert rows_of_spark(sf.card_spend_totals(spark, snap, os.path.join(base, "spend"))) == rows_of_sql(
         odd, streams.STREAM_CARD_SPEND_TOTALS_SQL
     )
+
+
+def test_bronze_change_table_stamps_each_micro_batch_once(spark, odd):
+    base = tempfile.mkdtemp(prefix="cardlake-stream-")
+    staged = _split_feed(spark, odd, base)
+    feed_dir = os.path.join(base, "feed")
+    _publish(staged, feed_dir, 3)
+    bronze = os.path.join(base, "bronze")
+    sf.ingest_feed_to_bronze(spark, feed_dir, bronze, os.path.join(base, "ck"), max_files_per_trigger=1)
+    stamps = spark.read.parquet(bronze).groupBy("dt_ingestao").count().collect()
+    assert 1 <= len(stamps) <= 3
+    assert spark.read.parquet(bronze).where(F.col("dt_ingestao").isNull()).count() == 0
