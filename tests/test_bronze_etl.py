@@ -108,3 +108,21 @@ def test_ensure_tables_keeps_existing(spark, scratch):
     spark.createDataFrame([(1, "Ana", "Lima", 30, "a@example.com")], "id long, nome string, sobrenome string, idade int, email string").write.mode("append").parquet(os.path.join(root, "associado"))
     assert etl.ensure_tables(spark, root) == []
     assert spark.read.parquet(os.path.join(root, "associado")).count() == 1
+
+
+def test_generated_tables_pass_key_reference_and_type_checks(spark):
+    from cardlake.model import SPECS
+    from cardlake.operators import lookups, quality
+
+    as_of = dt.datetime(2026, 7, 1)
+    members = generate.generate_members(spark, 300, seed=2)
+    accounts = generate.generate_accounts(members, as_of, seed=2)
+    cards = generate.generate_cards(accounts, members, seed=2)
+    txns = generate.generate_transactions(cards, as_of, seed=2)
+    tables = {"associado": members, "conta": accounts, "cartao": cards, "movimento": txns}
+    assert quality.all_primary_key_violations(tables).count() == 0
+    assert lookups.foreign_key_violations(tables).count() == 0
+    assert quality.all_type_violations(tables).count() == 0
+    assert quality.member_age_violations(members).count() == 0
+    assert [f.name for f in members.schema.fields] == SPECS["associado"].columns
+    assert lookups.silver_flat(txns, cards, accounts, members).count() == txns.count()
