@@ -25,12 +25,18 @@ AS_OF = dt.datetime(2026, 7, 1)
 SOURCES = tuple(s.name for s in SOURCE_TABLES)
 
 
+def _source_path(spark: SparkSession, source_root: str, name: str) -> str:
+    """A source table is the folder ``<root>/<name>.parquet`` if present, else ``<root>/<name>``."""
+    suffixed = join_path(source_root, f"{name}.parquet")
+    return suffixed if files.path_exists(spark, suffixed) else join_path(source_root, name)
+
+
 def ensure_tables(spark: SparkSession, source_root: str, specs: tuple[TableSpec, ...] = SOURCE_TABLES) -> list[str]:
-    """Creates each missing table as an empty typed table; existing ones are
-    left untouched. Returns the names created."""
+    """Creates each missing table as an empty typed table (a Parquet folder);
+    existing ones are left untouched. Returns the names created."""
     created = []
     for spec in specs:
-        path = join_path(source_root, spec.name)
+        path = _source_path(spark, source_root, spec.name)
         if not files.path_exists(spark, path):
             spark.createDataFrame([], spec.schema).write.mode("errorifexists").parquet(path)
             created.append(spec.name)
@@ -38,7 +44,8 @@ def ensure_tables(spark: SparkSession, source_root: str, specs: tuple[TableSpec,
 
 
 def _source(spark: SparkSession, source_root: str, name: str) -> DataFrame:
-    return spark.read.schema({s.name: s for s in SOURCE_TABLES}[name].schema).parquet(join_path(source_root, name))
+    spec = {s.name: s for s in SOURCE_TABLES}[name]
+    return spark.read.schema(spec.schema).parquet(_source_path(spark, source_root, name))
 
 
 def _next_id(df: DataFrame) -> int:
@@ -59,7 +66,7 @@ def append_generated_batch(
     cards = generate.generate_cards(accounts, members, seed, first_id=firsts["cartao"])
     txns = generate.generate_transactions(cards, as_of, seed, first_id=firsts["movimento"])
     for name, df in (("associado", members), ("conta", accounts), ("cartao", cards), ("movimento", txns)):
-        df.write.mode("append").parquet(join_path(source_root, name))
+        df.write.mode("append").parquet(_source_path(spark, source_root, name))
 
 
 def _counts(spark: SparkSession, source_root: str) -> dict[str, int]:
