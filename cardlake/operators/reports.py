@@ -614,3 +614,24 @@ def dormant_cards(transactions: DataFrame, cards: DataFrame, days: int = 90) ->
         "last_used_at",
         F.datediff(F.to_date(as_of), F.to_date("last_used_at")).alias("days_since_last_use"),
     )
+
+
+def unmatched_reversals(transactions: DataFrame) -> DataFrame:
+    """Reversals (negative amounts) with no earlier purchase of the same
+    absolute amount on the same card: a refund without a visible sale.
+
+    A reversal is matched exactly when the earliest purchase of its card and
+    amount comes before it, so one aggregate per (card, amount) answers it;
+    no purchase is ever paired with a reversal row by row.
+    """
+    purchases = (
+        transactions.where(
+            (F.col("vlr_transacao") > 0) & F.col("id_cartao").isNotNull() & F.col("data_movimento").isNotNull()
+        )
+        .groupBy("id_cartao", F.col("vlr_transacao").alias("_amount"))
+        .agg(F.min("data_movimento").alias("_first_purchase"))
+    )
+    reversals = transactions.where(F.col("vlr_transacao") < 0).withColumn("_amount", -F.col("vlr_transacao"))
+    j = reversals.join(purchases, ["id_cartao", "_amount"], "left")
+    matched = F.col("_first_purchase").isNotNull() & (F.col("_first_purchase") < F.col("data_movimento"))
+    return j.where(~F.coalesce(matched, F.lit(False))).select("id", "id_cartao", "vlr_transacao", "data_movimento")

@@ -181,6 +181,11 @@ def dormant_cards(spark: SparkSession, root: str) -> DataFrame:
     return r.dormant_cards(t["movimento"], t["cartao"])
 
 
+def unmatched_reversals(spark: SparkSession, root: str) -> DataFrame:
+    """Reversals with no earlier purchase of the same amount on the same card."""
+    return r.unmatched_reversals(_t(spark, root))
+
+
 # Normalized category and account type, as SQL over the raw text.
 CATEGORY_SQL = "lower(strip_accents(regexp_replace(des_transacao, '^\\s+|\\s+$', '', 'g')))"
 TIPO_SQL = "upper(strip_accents(regexp_replace(tipo, '^\\s+|\\s+$', '', 'g')))"
@@ -434,3 +439,14 @@ SELECT c.id, c.id_conta, c.id_associado, l.last_used_at,
 FROM cartao c LEFT JOIN last l ON l.id_cartao = c.id, m
 WHERE l.last_used_at IS NULL OR l.last_used_at <= m.as_of - INTERVAL 90 DAY
 """
+
+UNMATCHED_REVERSALS_SQL = """
+WITH p AS (
+  SELECT id_cartao, vlr_transacao AS amount, min(data_movimento) AS first_purchase FROM movimento
+  WHERE vlr_transacao > 0 AND id_cartao IS NOT NULL AND data_movimento IS NOT NULL GROUP BY 1, 2
+)
+SELECT r.id, r.id_cartao, r.vlr_transacao, r.data_movimento
+FROM movimento r LEFT JOIN p ON p.id_cartao = r.id_cartao AND p.amount = -r.vlr_transacao
+WHERE r.vlr_transacao < 0
+  AND NOT coalesce(p.first_purchase < r.data_movimento, FALSE)
+"""

@@ -37,6 +37,7 @@ EXACT = [
     "members_without_transactions",
     "member_product_counts",
     "dormant_cards",
+    "unmatched_reversals",
 ]
 
 
