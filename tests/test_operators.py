@@ -146,3 +146,23 @@ def test_profile_of_empty_table_lists_every_column(spark):
     got = {r.column_name: (r.row_count, r.null_count, r.distinct_count, r.min_value) for r in
            quality.column_profile(empty, "movimento").collect()}
     assert got == {c: (0, 0, 0, None) for c in MOVIMENTO.columns}
+
+
+def test_reversal_matching(spark):
+    from cardlake.model import MOVIMENTO
+    from cardlake.operators.reports import unmatched_reversals
+
+    t = dt.datetime
+    d = Decimal
+    # Made-up purchases and reversals for the test.
+    rows = [
+        (1, d("10.00"), "Online", t(2026, 1, 1), 7),
+        (2, d("-10.00"), "Estorno", t(2026, 1, 2), 7),   # matched by 1
+        (3, d("-25.00"), "Estorno", t(2026, 1, 2), 7),   # no purchase of 25.00
+        (4, d("25.00"), "Online", t(2026, 1, 3), 7),     # after the reversal 3
+        (5, d("-10.00"), "Estorno", t(2026, 1, 2), 8),   # other card
+        (6, d("-10.00"), "Estorno", t(2026, 1, 2), None),
+        (7, d("-10.00"), "Estorno", None, 7),
+    ]
+    df = spark.createDataFrame(rows, MOVIMENTO.schema)
+    assert sorted(r.id for r in unmatched_reversals(df).collect()) == [3, 5, 6, 7]
