@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.model import MOVIMENTO_LOG
 from cardlake.plans import feed
-from cardlake.operators.transforms import INGESTION_COLUMN
 from cardlake.session import join_path, run_dir
 from cardlake.sources import files
 from cardlake.sources.tables import read_table, table_path
@@ -28,7 +27,7 @@ def feed_stream_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "feed_stream_to_bronze")
     bronze = join_path(base, "movimento_log")
     sf.ingest_feed_to_bronze(spark, _feed(root), bronze, join_path(base, "_checkpoint"))
-    return spark.read.parquet(bronze).drop(INGESTION_COLUMN).select(*MOVIMENTO_LOG.columns)
+    return sf.read_bronze_changes(spark, bronze).select(*MOVIMENTO_LOG.columns)
 
 
 def movimento_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -45,7 +44,7 @@ def movimento_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_daily_category_totals(spark: SparkSession, root: str) -> DataFrame:
     """Streams inserted purchases into daily totals per category."""
     base = run_dir(spark, "stream_daily_category_totals")
-    store = join_path(base, "partials")
+    store = join_path(base, "store")
     sf.stream_daily_category_partials(spark, _feed(root), store, join_path(base, "_checkpoint"))
     return sf.daily_category_totals(spark, store)
 
@@ -53,7 +52,7 @@ def stream_daily_category_totals(spark: SparkSession, root: str) -> DataFrame:
 def stream_card_velocity_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Streams inserted purchases into ten-minute windows and writes alerts."""
     base = run_dir(spark, "stream_card_velocity_alerts")
-    store = join_path(base, "partials")
+    store = join_path(base, "store")
     sf.stream_velocity_partials(spark, _feed(root), store, join_path(base, "_checkpoint"))
     alerts = join_path(base, "alerts")
     files.parquet_snapshot(sf.velocity_window_alerts(spark, store), alerts)

@@ -1,18 +1,17 @@
 """Structured Streaming over the transaction change feed.
 
-The feed is read as a file stream with its declared schema. Redelivered
-events (equal ``seq``) are dropped with ``dropDuplicatesWithinWatermark`` on
-their arrival time, so the dedup state holds only the redelivery window, not
-the whole history, and events with old capture or purchase times still count.
-
-Sinks are exactly-once under restarts:
-
-* the Bronze change table uses the file sink, whose commit log records each
-  micro-batch once;
-* the other jobs use ``foreachBatch`` and write each micro-batch's result into
-  a partition named by its batch id, replacing that partition. A replayed
-  batch (after a failure or restart from the checkpoint) rewrites the same
-  partition with the same rows, so nothing is lost or counted twice.
+The feed is read as a file stream with its declared schema and processed in
+micro-batches with ``foreachBatch``. Every job writes each micro-batch's
+result into partitions named by the batch id, replacing them, so a batch
+replayed after a failure or restart rewrites the same rows: nothing is lost
+or counted twice.
+
+Redelivered events (equal ``seq``) are dropped exactly, however late they
+come: each job keeps a registry of the seqs it has taken, partitioned by seq
+block and batch id. A micro-batch keeps only the seqs absent from the
+registry's earlier batches and records its own. Seqs follow commit order, so
+a batch touches few, recent seq blocks, and the lookup joins on the block
+column so Spark can prune the other blocks. No streaming state store is used.
 
 Readers merge the partitions: the current transaction table takes the
 highest ``seq`` per id over the snapshot and all batches (so an older event
@@ -29,14 +28,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardlake.functions.text import category_key
+from cardlake.functions.timecols import floor_div
 from cardlake.model import MOVIMENTO_LOG, TOTAL
 from cardlake.operators import changes
 from cardlake.operators.transforms import INGESTION_COLUMN
-from cardlake.session import join_path
+from cardlake.session import join_path, shared_dir
 from cardlake.sources import files
 
-DEFAULT_LATENESS = "7 days"
 BATCH = "batch_id"
+SEQ_BLOCK = "seq_block"
+SEQS_PER_BLOCK = 1 << 20
 
 
 def _stream_path(path: str) -> str:
@@ -54,33 +55,34 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return r.parquet(_stream_path(path))
 
 
-def deduplicated(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """One row per seq: a copy arriving within ``lateness`` of the first
-    collapses into it.
-
-    The dedup watermark runs on arrival time (the micro-batch time), not on
-    capture or purchase time, so the state expires as time passes while no
-    event is ever treated as late and dropped, however old its times are.
-    """
-    arrived = stream.withColumn("_arrival", F.current_timestamp())
-    return arrived.withWatermark("_arrival", lateness).dropDuplicatesWithinWatermark(["seq"]).drop("_arrival")
-
-
-def _run(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    w = writer.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    q = w.start()
-    if available_now:
-        q.awaitTermination()
+def _run(
+    spark: SparkSession,
+    feed_path: str,
+    checkpoint: str,
+    handle,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Streams the feed into ``handle(batch, batch_id)`` until the available
+    files are processed; progress is saved in ``checkpoint``. Micro-batch
+    results are checkpointed in the session's shared folder."""
+    shared_dir(spark)
+    events = read_feed_stream(spark, feed_path, max_files_per_trigger)
+    q = (
+        events.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
     return q
 
 
-def _write_batch_partition(df: DataFrame, batch_id: int, path: str) -> None:
+def _write_batch_partition(df: DataFrame, batch_id: int, path: str, *more: str) -> None:
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
+        .partitionBy(*more, BATCH)
         .parquet(path)
     )
 
@@ -92,21 +94,66 @@ def _read_batches(spark: SparkSession, path: str, schema: str, before: int | Non
     return df if before is None else df.where(F.col(BATCH) < before)
 
 
+def _with_block(df: DataFrame) -> DataFrame:
+    return df.withColumn(SEQ_BLOCK, floor_div(F.col("seq"), SEQS_PER_BLOCK))
+
+
+def _unseen(spark: SparkSession, events: DataFrame, batch_id: int, registry: str, schema: str) -> DataFrame:
+    """``events`` (with seq blocks) whose seq no batch before ``batch_id``
+    recorded in ``registry``."""
+    if not files.path_exists(spark, registry):
+        return events
+    seen = spark.read.schema(schema).parquet(registry).where(F.col(BATCH) < batch_id)
+    return events.join(seen.select("seq", SEQ_BLOCK), ["seq", SEQ_BLOCK], "left_anti")
+
+
+def first_deliveries(spark: SparkSession, batch: DataFrame, batch_id: int, registry: str) -> DataFrame:
+    """The batch's events whose seq no earlier batch has taken, one row per
+    seq; records their seqs in ``registry`` under this batch id.
+
+    The result is checkpointed (to the session's shared checkpoint folder)
+    before the registry is written, so later uses of it do not re-read a
+    registry that already holds this batch.
+    """
+    once = _with_block(batch.dropDuplicates(["seq"]))
+    fresh = _unseen(spark, once, batch_id, registry, f"seq long, {SEQ_BLOCK} long, {BATCH} long").checkpoint()
+    _write_batch_partition(fresh.select("seq", SEQ_BLOCK), batch_id, registry, SEQ_BLOCK)
+    return fresh.drop(SEQ_BLOCK)
+
+
 # -- Bronze change table -----------------------------------------------------
 
+_BRONZE_SCHEMA = (
+    "seq long, op string, id long, vlr_transacao decimal(10,2), des_transacao string, "
+    f"data_movimento timestamp_ntz, id_cartao long, capturado_em timestamp_ntz, {INGESTION_COLUMN} timestamp, "
+    f"{SEQ_BLOCK} long, {BATCH} long"
+)
+
 
 def ingest_feed_to_bronze(
     spark: SparkSession,
     feed_path: str,
     bronze_path: str,
     checkpoint: str,
-    lateness: str = DEFAULT_LATENESS,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Appends each event once, with the micro-batch time as ``dt_ingestao``."""
-    events = deduplicated(read_feed_stream(spark, feed_path, max_files_per_trigger), lateness)
-    out = events.withColumn(INGESTION_COLUMN, F.current_timestamp())
-    return _run(out.writeStream.format("parquet").option("path", bronze_path), checkpoint)
+    """Appends each event once, with the micro-batch time as ``dt_ingestao``.
+    The Bronze table itself, partitioned by seq block and batch id, is the
+    registry of ingested seqs."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        once = _with_block(batch.dropDuplicates(["seq"]))
+        fresh = _unseen(spark, once, batch_id, bronze_path, _BRONZE_SCHEMA)
+        out = fresh.withColumn(INGESTION_COLUMN, F.current_timestamp()).checkpoint()
+        _write_batch_partition(out, batch_id, bronze_path, SEQ_BLOCK)
+
+    return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
+
+
+def read_bronze_changes(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The Bronze change table: the feed's eight columns and ``dt_ingestao``."""
+    df = spark.read.schema(_BRONZE_SCHEMA).parquet(bronze_path)
+    return df.select(*MOVIMENTO_LOG.columns, INGESTION_COLUMN)
 
 
 # -- Current transaction table (upserts and deletes) -------------------------
@@ -117,16 +164,17 @@ _CHANGE_SCHEMA = (
 )
 
 
-def upsert_changes(spark: SparkSession, feed_path: str, store: str, checkpoint: str, **kw) -> StreamingQuery:
+def upsert_changes(
+    spark: SparkSession, feed_path: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
     """Keeps, per micro-batch, the latest event of each id it touches."""
     changes_path = join_path(store, "changes")
-    lateness = kw.pop("lateness", DEFAULT_LATENESS)
-    events = deduplicated(read_feed_stream(spark, feed_path, kw.pop("max_files_per_trigger", None)), lateness)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(changes.latest_events(batch), batch_id, changes_path)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(spark, batch, batch_id, join_path(store, "seqs"))
+        _write_batch_partition(changes.latest_events(fresh), batch_id, changes_path)
 
-    return _run(events.writeStream.foreachBatch(write), checkpoint)
+    return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
 
 
 def current_transactions(spark: SparkSession, snapshot: DataFrame, store: str) -> DataFrame:
@@ -153,19 +201,19 @@ def daily_category_partials(batch: DataFrame) -> DataFrame:
 
 
 def stream_daily_category_partials(
-    spark: SparkSession, feed_path: str, store: str, checkpoint: str, **kw
+    spark: SparkSession, feed_path: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    lateness = kw.pop("lateness", DEFAULT_LATENESS)
-    events = deduplicated(read_feed_stream(spark, feed_path, kw.pop("max_files_per_trigger", None)), lateness)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(spark, batch, batch_id, join_path(store, "seqs"))
+        _write_batch_partition(daily_category_partials(fresh), batch_id, join_path(store, "partials"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(daily_category_partials(batch), batch_id, store)
-
-    return _run(events.writeStream.foreachBatch(write), checkpoint)
+    return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
 
 
 def daily_category_totals(spark: SparkSession, store: str) -> DataFrame:
-    p = _read_batches(spark, store, "day date, category string, transactions long, total decimal(20,2)")
+    p = _read_batches(
+        spark, join_path(store, "partials"), "day date, category string, transactions long, total decimal(20,2)"
+    )
     return p.groupBy("day", "category").agg(
         F.sum("transactions").alias("transactions"), F.sum("total").cast(TOTAL).alias("total")
     )
@@ -183,20 +231,20 @@ def window_partials(batch: DataFrame, minutes: int = 10) -> DataFrame:
 
 
 def stream_velocity_partials(
-    spark: SparkSession, feed_path: str, store: str, checkpoint: str, **kw
+    spark: SparkSession, feed_path: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    lateness = kw.pop("lateness", DEFAULT_LATENESS)
-    events = deduplicated(read_feed_stream(spark, feed_path, kw.pop("max_files_per_trigger", None)), lateness)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(window_partials(batch), batch_id, store)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(spark, batch, batch_id, join_path(store, "seqs"))
+        _write_batch_partition(window_partials(fresh), batch_id, join_path(store, "partials"))
 
-    return _run(events.writeStream.foreachBatch(write), checkpoint)
+    return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
 
 
 def velocity_window_alerts(spark: SparkSession, store: str, threshold: int = 3) -> DataFrame:
     p = _read_batches(
-        spark, store, "id_cartao long, window_start timestamp_ntz, window_end timestamp_ntz, transactions long"
+        spark,
+        join_path(store, "partials"),
+        "id_cartao long, window_start timestamp_ntz, window_end timestamp_ntz, transactions long",
     )
     g = p.groupBy("id_cartao", "window_start", "window_end").agg(F.sum("transactions").alias("transactions"))
     return g.where(F.col("transactions") >= threshold)
@@ -250,20 +298,27 @@ def spend_deltas(snapshot: DataFrame, prior_changes: DataFrame, batch: DataFrame
 
 
 def stream_card_spend(
-    spark: SparkSession, snapshot: DataFrame, feed_path: str, store: str, checkpoint: str, **kw
+    spark: SparkSession,
+    snapshot: DataFrame,
+    feed_path: str,
+    store: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    lateness = kw.pop("lateness", DEFAULT_LATENESS)
-    events = deduplicated(read_feed_stream(spark, feed_path, kw.pop("max_files_per_trigger", None)), lateness)
     changes_path = join_path(store, "changes")
     deltas_path = join_path(store, "deltas")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(spark, batch, batch_id, join_path(store, "seqs"))
         prior = _read_batches(spark, changes_path, _CHANGE_SCHEMA, before=batch_id).drop(BATCH)
-        latest, per_card = spend_deltas(snapshot, prior, batch)
+        latest, per_card = spend_deltas(snapshot, prior, fresh)
+        # Materialized once: the deltas read the change store this batch then extends.
+        latest = latest.checkpoint()
+        per_card = per_card.checkpoint()
         _write_batch_partition(per_card, batch_id, deltas_path)
         _write_batch_partition(latest, batch_id, changes_path)
 
-    return _run(events.writeStream.foreachBatch(write), checkpoint)
+    return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
 
 
 def card_spend_totals(spark: SparkSession, snapshot: DataFrame, store: str) -> DataFrame:

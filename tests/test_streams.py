@@ -87,7 +87,7 @@ def test_restarts_give_the_batch_result(spark, odd):
     _publish(staged, feed_dir, 3)
     for run in runs.values():
         run()
-    bronze = spark.read.parquet(os.path.join(base, "bronze")).drop("dt_ingestao")
+    bronze = sf.read_bronze_changes(spark, os.path.join(base, "bronze")).drop("dt_ingestao")
     assert rows_of_spark(bronze) == rows_of_sql(odd, streams.FEED_STREAM_TO_BRONZE_SQL)
     assert rows_of_spark(sf.current_transactions(spark, snap, os.path.join(base, "up"))) == rows_of_sql(
         odd, streams.MOVIMENTO_UPSERT_STREAM_SQL
@@ -136,3 +136,22 @@ def test_bronze_change_table_stamps_each_micro_batch_once(spark, odd):
     stamps = spark.read.parquet(bronze).groupBy("dt_ingestao").count().collect()
     assert 1 <= len(stamps) <= 3
     assert spark.read.parquet(bronze).where(F.col("dt_ingestao").isNull()).count() == 0
+
+
+def test_a_batch_of_only_redeliveries_changes_nothing(spark, odd):
+    base = tempfile.mkdtemp(prefix="cardlake-stream-")
+    staged = _split_feed(spark, odd, base)
+    feed_dir = os.path.join(base, "feed")
+    _publish(staged, feed_dir, 3)
+    bronze, daily = os.path.join(base, "bronze"), os.path.join(base, "daily")
+    sf.ingest_feed_to_bronze(spark, feed_dir, bronze, os.path.join(base, "ck_b"))
+    sf.stream_daily_category_partials(spark, feed_dir, daily, os.path.join(base, "ck_d"))
+    before_bronze = rows_of_spark(sf.read_bronze_changes(spark, bronze).drop("dt_ingestao"))
+    before_daily = rows_of_spark(sf.daily_category_totals(spark, daily))
+    # A made-up late redelivery: the first piece's events arrive again.
+    late = os.path.join(feed_dir, "part-late.parquet")
+    os.link(staged[0], late)
+    sf.ingest_feed_to_bronze(spark, feed_dir, bronze, os.path.join(base, "ck_b"))
+    sf.stream_daily_category_partials(spark, feed_dir, daily, os.path.join(base, "ck_d"))
+    assert rows_of_spark(sf.read_bronze_changes(spark, bronze).drop("dt_ingestao")) == before_bronze
+    assert rows_of_spark(sf.daily_category_totals(spark, daily)) == before_daily
