@@ -100,10 +100,18 @@ def _with_block(df: DataFrame) -> DataFrame:
 
 def _unseen(spark: SparkSession, events: DataFrame, batch_id: int, registry: str, schema: str) -> DataFrame:
     """``events`` (with seq blocks) whose seq no batch before ``batch_id``
-    recorded in ``registry``."""
+    recorded in ``registry``. Only the registry partitions between the batch's
+    smallest and largest seq block are read."""
     if not files.path_exists(spark, registry):
         return events
-    seen = spark.read.schema(schema).parquet(registry).where(F.col(BATCH) < batch_id)
+    lo, hi = events.agg(F.min(SEQ_BLOCK), F.max(SEQ_BLOCK)).first()
+    if lo is None:
+        return events
+    seen = (
+        spark.read.schema(schema)
+        .parquet(registry)
+        .where((F.col(BATCH) < batch_id) & F.col(SEQ_BLOCK).between(lo, hi))
+    )
     return events.join(seen.select("seq", SEQ_BLOCK), ["seq", SEQ_BLOCK], "left_anti")
 
 
