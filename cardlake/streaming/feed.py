@@ -273,12 +273,22 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def spend_deltas(snapshot: DataFrame, prior_changes: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+# Largest number of touched ids a micro-batch broadcasts to its lookups.
+BROADCAST_IDS = 2_000_000
+
+
+def spend_deltas(
+    snapshot: DataFrame, prior_changes: DataFrame, batch: DataFrame, broadcast_ids: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """For one micro-batch: the latest event per id, and the per-card deltas
     that retract each touched id's previous row and add its new one. An event
-    older than what was already applied to its id changes nothing."""
+    older than what was already applied to its id changes nothing.
+
+    With ``broadcast_ids`` (set by the caller after counting them) the
+    touched ids are broadcast, so the snapshot and the change store are only
+    scanned, never shuffled, to find the previous rows."""
     latest = changes.latest_events(batch)
-    ids = latest.select("id")
+    ids = F.broadcast(latest.select("id")) if broadcast_ids else latest.select("id")
     prev_change = changes.latest_events(prior_changes.join(ids, "id", "left_semi"))
     prev_snap = snapshot.join(ids, "id", "left_semi").select(
         "id", F.lit(None).cast("long").alias("seq"), F.lit("S").alias("op"), *changes.VALUE_COLUMNS
@@ -319,7 +329,8 @@ def stream_card_spend(
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(spark, batch, batch_id, join_path(store, "seqs"))
         prior = _read_batches(spark, changes_path, _CHANGE_SCHEMA, before=batch_id).drop(BATCH)
-        latest, per_card = spend_deltas(snapshot, prior, fresh)
+        small = fresh.select("id").distinct().count() <= BROADCAST_IDS
+        latest, per_card = spend_deltas(snapshot, prior, fresh, broadcast_ids=small)
         # Materialized once: the deltas read the change store this batch then extends.
         latest = latest.checkpoint()
         per_card = per_card.checkpoint()
