@@ -18,6 +18,7 @@ from cardlake.session import apply_recommended_conf
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="cardlake-test-")
+    warehouse = tempfile.mkdtemp(prefix="cardlake-warehouse-")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("cardlake-tests")
@@ -25,6 +26,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("spark.sql.warehouse.dir", warehouse)
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )

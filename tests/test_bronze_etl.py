@@ -126,3 +126,16 @@ def test_generated_tables_pass_key_reference_and_type_checks(spark):
     assert quality.member_age_violations(members).count() == 0
     assert [f.name for f in members.schema.fields] == SPECS["associado"].columns
     assert lookups.silver_flat(txns, cards, accounts, members).count() == txns.count()
+
+
+def test_catalog_tables_are_created_once_with_declared_types(spark):
+    from cardlake.model import SPECS
+    from cardlake.sources.catalog import ensure_catalog_tables
+
+    assert ensure_catalog_tables(spark, "cardlake_src") == list(etl.SOURCES)
+    for name in etl.SOURCES:
+        assert spark.table(f"cardlake_src.{name}").schema.simpleString() == SPECS[name].schema.simpleString()
+    # A made-up member row for the test.
+    spark.sql("INSERT INTO cardlake_src.associado VALUES (1, 'Ana', 'Lima', 30, 'a@example.com')")
+    assert ensure_catalog_tables(spark, "cardlake_src") == []
+    assert spark.table("cardlake_src.associado").count() == 1
