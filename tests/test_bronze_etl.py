@@ -139,3 +139,13 @@ def test_catalog_tables_are_created_once_with_declared_types(spark):
     spark.sql("INSERT INTO cardlake_src.associado VALUES (1, 'Ana', 'Lima', 30, 'a@example.com')")
     assert ensure_catalog_tables(spark, "cardlake_src") == []
     assert spark.table("cardlake_src.associado").count() == 1
+
+
+def test_full_run_names_the_failing_stage(spark, scratch):
+    source = os.path.join(scratch, "broken")
+    etl.ensure_tables(spark, source)
+    # A made-up table whose id column has the wrong type stops the run early.
+    spark.createDataFrame([("x",)], "id string").write.mode("overwrite").parquet(os.path.join(source, "cartao"))
+    with pytest.raises(etl.StageFailed) as err:
+        etl.run_pipeline(spark, source, os.path.join(scratch, "work"), n=5)
+    assert "stage '" in str(err.value)
