@@ -32,7 +32,7 @@ from cardlake.functions.timecols import floor_div
 from cardlake.model import MOVIMENTO_LOG, TOTAL
 from cardlake.operators import changes
 from cardlake.operators.transforms import INGESTION_COLUMN
-from cardlake.session import join_path, shared_dir
+from cardlake.session import join_path
 from cardlake.sources import files
 
 BATCH = "batch_id"
@@ -63,9 +63,7 @@ def _run(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Streams the feed into ``handle(batch, batch_id)`` until the available
-    files are processed; progress is saved in ``checkpoint``. Micro-batch
-    results are checkpointed in the session's shared folder."""
-    shared_dir(spark)
+    files are processed; progress is saved in ``checkpoint``."""
     events = read_feed_stream(spark, feed_path, max_files_per_trigger)
     q = (
         events.writeStream.foreachBatch(handle)
@@ -119,12 +117,11 @@ def first_deliveries(spark: SparkSession, batch: DataFrame, batch_id: int, regis
     """The batch's events whose seq no earlier batch has taken, one row per
     seq; records their seqs in ``registry`` under this batch id.
 
-    The result is checkpointed (to the session's shared checkpoint folder)
-    before the registry is written, so later uses of it do not re-read a
-    registry that already holds this batch.
+    The lookup reads only entries of earlier batches, so evaluating the
+    result again after this batch's entries are written gives the same rows.
     """
     once = _with_block(batch.dropDuplicates(["seq"]))
-    fresh = _unseen(spark, once, batch_id, registry, f"seq long, {SEQ_BLOCK} long, {BATCH} long").checkpoint()
+    fresh = _unseen(spark, once, batch_id, registry, f"seq long, {SEQ_BLOCK} long, {BATCH} long")
     _write_batch_partition(fresh.select("seq", SEQ_BLOCK), batch_id, registry, SEQ_BLOCK)
     return fresh.drop(SEQ_BLOCK)
 
@@ -152,7 +149,7 @@ def ingest_feed_to_bronze(
     def handle(batch: DataFrame, batch_id: int) -> None:
         once = _with_block(batch.dropDuplicates(["seq"]))
         fresh = _unseen(spark, once, batch_id, bronze_path, _BRONZE_SCHEMA)
-        out = fresh.withColumn(INGESTION_COLUMN, F.current_timestamp()).checkpoint()
+        out = fresh.withColumn(INGESTION_COLUMN, F.current_timestamp())
         _write_batch_partition(out, batch_id, bronze_path, SEQ_BLOCK)
 
     return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
@@ -331,9 +328,8 @@ def stream_card_spend(
         prior = _read_batches(spark, changes_path, _CHANGE_SCHEMA, before=batch_id).drop(BATCH)
         small = fresh.select("id").distinct().count() <= BROADCAST_IDS
         latest, per_card = spend_deltas(snapshot, prior, fresh, broadcast_ids=small)
-        # Materialized once: the deltas read the change store this batch then extends.
-        latest = latest.checkpoint()
-        per_card = per_card.checkpoint()
+        # The deltas read only earlier batches' changes, so writing this
+        # batch's changes afterwards leaves them unchanged on re-evaluation.
         _write_batch_partition(per_card, batch_id, deltas_path)
         _write_batch_partition(latest, batch_id, changes_path)
 
