@@ -86,18 +86,13 @@ def write_silver_with_quarantine(
 ) -> tuple[DataFrame, DataFrame]:
     """Writes the Silver table and the quarantine of every dropped transaction.
 
-    The classified transactions are checkpointed once (lineage cut in the
-    shared folder), so both outputs come from one evaluation of the lookups.
+    Silver is the usual inner-join build; the quarantine is the left-join
+    classification's dropped rows. Both are deterministic over the same
+    inputs, so every transaction lands in exactly one of them, and each
+    shuffles the transactions once without materializing them in between.
     """
+    silver = lookups.silver_flat(transactions, cards, accounts, members)
     classified = lookups.classify_transactions(transactions, cards, accounts, members)
-    classified = classified.checkpoint(eager=True)
-    profile = lookups.card_profile(cards, accounts, members).select(
-        "id_cartao", "num_cartao", "nom_impresso", "tipo", "data_criacao", "nome", "sobrenome", "idade"
-    )
-    kept = classified.where(F.col("reason").isNull()).select(
-        "id_cartao", "vlr_transacao", "des_transacao", "data_movimento"
-    )
-    silver = lookups.silver_flat_from_flat(kept.join(profile, "id_cartao"))
     quarantine = classified.where(F.col("reason").isNotNull()).select("id", "id_cartao", "reason")
     files.parquet_snapshot(silver, silver_path)
     files.parquet_snapshot(quarantine, quarantine_path)
