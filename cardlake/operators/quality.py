@@ -211,54 +211,68 @@ def quality_scorecard(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
-_VALUE_SLOTS = {"integral": "bigint", "decimal": None, "timestamp_ntz": "timestamp_ntz", "date": "date", "string": "string"}
-
-
 def _slot(dtype: str) -> str:
+    """The value slot of a column type: integers share one, every decimal type
+    and every other type has its own, so values render in their own form."""
     if dtype in ("bigint", "int", "smallint", "tinyint"):
         return "integral"
-    if dtype.startswith("decimal"):
-        return "decimal"
-    return dtype
+    return "".join(ch if ch.isalnum() else "_" for ch in dtype)
 
 
-def column_profile(df: DataFrame, table: str) -> DataFrame:
-    """Rows, nulls, exact distinct values and range of every column, in one scan.
+def all_column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, nulls, exact distinct values and range of every column of every
+    table, in one scan per table and one shared pair of aggregations.
 
-    Each row is stacked into one (column, value) entry per column, with the
-    value in a slot of its own type so ranges keep the column's own order.
+    Each row is stacked into one (table, column, value) entry per column, with
+    the value in a slot of its own type so ranges keep the column's own order.
     Entries are counted per distinct value (combined map-side, so the shuffle
     carries distinct values, not rows), and each column's profile is read off
     those counts: rows are the sum, nulls the count of the null value,
     distinct values the non-null keys.
     """
-    types = dict(df.dtypes)
-    slots = sorted({_slot(t) for t in types.values()})
-    decimal_type = next((t for t in types.values() if t.startswith("decimal")), "decimal(38,18)")
-    slot_type = {**_VALUE_SLOTS, "decimal": decimal_type}
-
-    def entry(c: str) -> Column:
-        fields = [F.lit(c).alias("column_name")]
-        for s_ in slots:
-            v = F.col(c).cast(slot_type[s_]) if _slot(types[c]) == s_ else F.lit(None).cast(slot_type[s_])
-            fields.append(v.alias(f"v_{s_}"))
-        return F.struct(*fields)
-
-    stacked = df.select(F.inline(F.array(*[entry(c) for c in df.columns])))
-    value_cols = [f"v_{s_}" for s_ in slots]
-    counts = stacked.groupBy("column_name", *value_cols).agg(F.count(F.lit(1)).alias("n"))
+    slot_type: dict[str, str] = {}
+    for df in tables.values():
+        for _, t in df.dtypes:
+            slot_type.setdefault(_slot(t), "bigint" if _slot(t) == "integral" else t)
+    slots = sorted(slot_type)
+    value_cols = [f"v_{k}" for k in slots]
+
+    def stacked(df: DataFrame, table: str) -> DataFrame:
+        types = dict(df.dtypes)
+        entries = []
+        for c in df.columns:
+            fields = [F.lit(table).alias("table_name"), F.lit(c).alias("column_name")]
+            for k in slots:
+                v = F.col(c) if _slot(types[c]) == k else F.lit(None)
+                fields.append(v.cast(slot_type[k]).alias(f"v_{k}"))
+            entries.append(F.struct(*fields))
+        return df.select(F.inline(F.array(*entries)))
+
+    everything = union_all([stacked(df, name) for name, df in tables.items()])
+    counts = everything.groupBy("table_name", "column_name", *value_cols).agg(F.count(F.lit(1)).alias("n"))
     present = reduce(lambda a, b: a | b, [F.col(v).isNotNull() for v in value_cols])
-    prof = counts.groupBy("column_name").agg(
+    prof = counts.groupBy("table_name", "column_name").agg(
         F.sum("n").alias("row_count"),
         F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).alias("null_count"),
         F.count(F.when(present, 1)).alias("distinct_count"),
         F.coalesce(*[as_text(F.min(v)) for v in value_cols]).alias("min_value"),
         F.coalesce(*[as_text(F.max(v)) for v in value_cols]).alias("max_value"),
     )
-    # every column appears, also when the table is empty
-    names = stacked.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"))
-    return names.join(prof, "column_name", "left").select(
-        F.lit(table).alias("table_name"),
+    # every column appears, also for an empty table
+    spark = next(iter(tables.values())).sparkSession
+    names = spark.range(1).select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"))
+                    for t, df in tables.items()
+                    for c in df.columns
+                ]
+            )
+        )
+    )
+    return names.join(prof, ["table_name", "column_name"], "left").select(
+        "table_name",
         "column_name",
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
         F.coalesce(F.col("null_count"), F.lit(0)).cast("long").alias("null_count"),
@@ -268,8 +282,9 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
     )
 
 
-def all_column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
-    return union_all([column_profile(df, name) for name, df in tables.items()])
+def column_profile(df: DataFrame, table: str) -> DataFrame:
+    """The profile of one table's columns (see all_column_profiles)."""
+    return all_column_profiles({table: df})
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
