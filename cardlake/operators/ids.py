@@ -83,13 +83,6 @@ def append_batch(
     return assign_identity(batch, order_by, bucket, start=start, name=name)
 
 
-def renumber(df: DataFrame, key: str = "id") -> DataFrame:
-    """``(old_id, new_id)`` with new ids 1..N in ascending old id order."""
-    ids = df.select(F.col(key).alias("old_id"))
-    out = assign_identity(ids, [F.col("old_id")], [id_block(F.col("old_id"))], name="new_id")
-    return out.select("old_id", "new_id")
-
-
 def renumber_rows(df: DataFrame, key: str = "id") -> DataFrame:
     """Every row with ``key`` replaced by its position 1..N in ascending key
     order, and the old value kept as ``_old_<key>``."""

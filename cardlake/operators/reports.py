@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlake.functions.draws import draw_unit
 from cardlake.functions.text import account_type_key, category_key, trim_ws
 from cardlake.model import TOTAL
 from cardlake.operators.lookups import card_holders
@@ -455,17 +456,12 @@ def heavy_hitter_cards(transactions: DataFrame, min_share: float = 0.01) -> Data
     )
 
 
-def uniform_draw(seed: int, key: Column) -> Column:
-    """A repeatable uniform number in [0, 1) from a seed and a key."""
-    return F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 53)).cast("double") / float(1 << 53)
-
-
 def stratified_sample_by_category(
     transactions: DataFrame, fraction: float = 0.01, seed: int = 7
 ) -> DataFrame:
     """Bernoulli sample at ``fraction`` within every category; whether a row
     is kept depends only on the seed and its id, never on partitioning."""
-    kept = transactions.where(uniform_draw(seed, F.col("id")) < fraction)
+    kept = transactions.where(draw_unit(seed, "sample", F.col("id")) < fraction)
     return kept.withColumn("category", category_key(F.col("des_transacao")))
 
 

@@ -9,7 +9,7 @@ the scan.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,7 +79,3 @@ def printed_name(first: Column, last: Column) -> Column:
 def round_money(c: Column) -> Column:
     """Rounds an amount to cents (half to even) and stores it as decimal(10,2)."""
     return F.bround(c, 2).cast(AMOUNT)
-
-
-def with_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    return df.withColumns(dict(columns))

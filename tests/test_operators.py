@@ -166,3 +166,13 @@ def test_reversal_matching(spark):
     ]
     df = spark.createDataFrame(rows, MOVIMENTO.schema)
     assert sorted(r.id for r in unmatched_reversals(df).collect()) == [3, 5, 6, 7]
+
+
+def test_scale_conf_sizes_partitions():
+    from cardlake.session import scale_conf
+
+    small = scale_conf(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    big = scale_conf(100 * (1 << 40))
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert scale_conf(500 * (1 << 30))["spark.sql.shuffle.partitions"] == "2000"
