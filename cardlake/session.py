@@ -64,7 +64,16 @@ def shared_dir(spark: SparkSession) -> str:
     set as its checkpoint folder; a cluster session without one is an error,
     because a machine-local folder is not visible to other executors.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        # A Spark Connect session: the server owns the checkpoint folder.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        return configured
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
     if current:

@@ -8,6 +8,8 @@ a half-finished write, and a rerun after a failure replaces everything.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -76,17 +78,45 @@ def read_csv_export(
     return r.csv(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
+def _local(path: str) -> str | None:
+    """The local file-system path of ``path``, or None for other file systems."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return None if "://" in path else path
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and its Path, or None without a JVM
+    gateway (a Spark Connect session)."""
+    try:
+        sc = spark.sparkContext
+        jvm = sc._jvm
+    except Exception:
+        return None
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return hpath.getFileSystem(sc._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found = _hadoop_fs(spark, path)
+    if found is not None:
+        fs, hpath = found
+        return bool(fs.exists(hpath))
+    local = _local(path)
+    if local is None:
+        raise RuntimeError(f"cannot check {path} without a JVM gateway")
+    return os.path.exists(local)
 
 
 def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
     """Names of the visible data files in a folder (hidden and marker files skipped)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    found = _hadoop_fs(spark, path)
+    if found is not None:
+        fs, hpath = found
+        names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    else:
+        local = _local(path)
+        if local is None:
+            raise RuntimeError(f"cannot list {path} without a JVM gateway")
+        names = os.listdir(local)
     return sorted(n for n in names if not n.startswith((".", "_")) and n.endswith(suffix))
