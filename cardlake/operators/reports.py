@@ -631,3 +631,25 @@ def unmatched_reversals(transactions: DataFrame) -> DataFrame:
     j = reversals.join(purchases, ["id_cartao", "_amount"], "left")
     matched = F.col("_first_purchase").isNotNull() & (F.col("_first_purchase") < F.col("data_movimento"))
     return j.where(~F.coalesce(matched, F.lit(False))).select("id", "id_cartao", "vlr_transacao", "data_movimento")
+
+
+def card_activation_delay(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per used card on a known account: its first purchase time, the account's
+    opening time and the whole days between their dates (negative when the
+    first purchase predates the opening). Transactions are reduced to one
+    first-use time per card before the join."""
+    first = transactions.where(F.col("id_cartao").isNotNull()).groupBy("id_cartao").agg(
+        F.min("data_movimento").alias("first_used_at")
+    )
+    c = cards.select(F.col("id"), F.col("id_conta"))
+    a = accounts.select(F.col("id").alias("id_conta"), "data_criacao")
+    j = c.join(a, "id_conta").join(first, F.col("id") == F.col("id_cartao")).where(
+        F.col("first_used_at").isNotNull() & F.col("data_criacao").isNotNull()
+    )
+    return j.select(
+        "id",
+        "id_conta",
+        "data_criacao",
+        "first_used_at",
+        F.datediff(F.to_date("first_used_at"), F.to_date("data_criacao")).alias("days_to_first_use"),
+    )

@@ -186,6 +186,12 @@ def unmatched_reversals(spark: SparkSession, root: str) -> DataFrame:
     return r.unmatched_reversals(_t(spark, root))
 
 
+def card_activation_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Days from each account's opening to its card's first purchase."""
+    t = read_tables(spark, root, "movimento", "cartao", "conta")
+    return r.card_activation_delay(t["movimento"], t["cartao"], t["conta"])
+
+
 # Normalized category and account type, as SQL over the raw text.
 CATEGORY_SQL = "lower(strip_accents(regexp_replace(des_transacao, '^\\s+|\\s+$', '', 'g')))"
 TIPO_SQL = "upper(strip_accents(regexp_replace(tipo, '^\\s+|\\s+$', '', 'g')))"
@@ -450,3 +456,13 @@ FROM movimento r LEFT JOIN p ON p.id_cartao = r.id_cartao AND p.amount = -r.vlr_
 WHERE r.vlr_transacao < 0
   AND NOT coalesce(p.first_purchase < r.data_movimento, FALSE)
 """
+
+CARD_ACTIVATION_DELAY_SQL = """
+WITH f AS (SELECT id_cartao, min(data_movimento) AS first_used_at FROM movimento
+           WHERE id_cartao IS NOT NULL GROUP BY 1)
+SELECT c.id, c.id_conta, t.data_criacao, f.first_used_at,
+       CAST(date_diff('day', CAST(t.data_criacao AS DATE), CAST(f.first_used_at AS DATE)) AS INTEGER)
+         AS days_to_first_use
+FROM cartao c JOIN conta t ON c.id_conta = t.id JOIN f ON f.id_cartao = c.id
+WHERE f.first_used_at IS NOT NULL AND t.data_criacao IS NOT NULL
+"""

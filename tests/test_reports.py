@@ -38,6 +38,7 @@ EXACT = [
     "member_product_counts",
     "dormant_cards",
     "unmatched_reversals",
+    "card_activation_delay",
 ]
 
 
