@@ -2,8 +2,9 @@
 
 Each job streams ``<root>/movimento_log`` with an available-now trigger into
 a fresh folder under the shared folder, with its checkpoint beside it, and
-returns the final table. Running the same job again with the same folders
-resumes from the checkpoint.
+returns the final table. The functions in ``cardlake.streaming.feed`` take
+the folders as arguments; called again with the same folders, they resume
+from the checkpoint and process only new feed files.
 """
 
 from __future__ import annotations
