@@ -11,5 +11,3 @@ Every operator is a function from DataFrames to DataFrames; every job in
 one Parquet file or folder per table. Importing the package has no side
 effects.
 """
-
-__all__ = ["model"]
