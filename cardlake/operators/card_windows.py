@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.timecols import MICROS_PER_HOUR, epoch_micros, floor_div, seconds_between
 from cardlake.model import TOTAL
+from cardlake.session import shared_dir
 
 CARD = "id_cartao"
 TS = "data_movimento"
@@ -47,6 +48,13 @@ def card_rows(transactions: DataFrame) -> DataFrame:
     return rows.withColumn("_m", m).withColumn("_h", floor_div(F.col("_m"), MICROS_PER_HOUR))
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so its
+    size check and its later use do not both rescan the transactions."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def with_card_buckets(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     """Adds ``_b``, an order-preserving time bucket within each card: 0 for
     cards with at most ``target_rows`` rows; for hotter cards, buckets of equal
@@ -61,7 +69,7 @@ def with_card_buckets(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -
     stats = rows.groupBy(CARD).agg(n.alias("_n"), F.min("_m").alias("_m0"), F.max("_m").alias("_m1"))
     span = F.col("_m1") - F.col("_m0") + 1
     width = F.greatest(F.lit(1), F.floor(span.cast("double") * target_rows / F.col("_n")).cast("long"))
-    hot = stats.where(F.col("_n") > target_rows).select(CARD, "_m0", width.alias("_w"))
+    hot = _materialized(stats.where(F.col("_n") > target_rows).select(CARD, "_m0", width.alias("_w")))
     hot_cards = hot.count()
     lookup = F.broadcast(hot) if hot_cards <= BROADCAST_HOT_CARDS else hot
     j = rows.join(lookup, CARD, "left")
@@ -75,7 +83,7 @@ def split_hot_cards(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) ->
     """(rows of cards with at most ``target_rows`` rows, rows of hotter cards).
     The hot-card list is broadcast after a count shows it small."""
     stats = rows.groupBy(CARD).agg(F.count(F.lit(1)).alias("_n"))
-    hot = stats.where(F.col("_n") > target_rows).select(CARD, F.lit(True).alias("_hot"))
+    hot = _materialized(stats.where(F.col("_n") > target_rows).select(CARD, F.lit(True).alias("_hot")))
     lookup = F.broadcast(hot) if hot.count() <= BROADCAST_HOT_CARDS else hot
     j = rows.join(lookup, CARD, "left")
     return j.where(F.col("_hot").isNull()).drop("_hot"), j.where(F.col("_hot")).drop("_hot")
