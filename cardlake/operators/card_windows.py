@@ -5,14 +5,13 @@ fleet card carrying a third of all rows would then be sorted and scanned by a
 single task. These operators find the cards above a row target (a grouped
 count, combined map-side) and spread only those over many partitions:
 
-* Running values (position, running spend, session numbers) are computed
-  within each card bucket, and each bucket's offset is the running total of
-  the card's earlier buckets, taken over a table with one row per bucket.
-  A card is one bucket unless it holds more than ``target_rows`` rows; such
-  hot cards are cut into time buckets sized from their own volume, so every
-  bucket holds about ``target_rows`` rows at most.
-* Previous-row lookups take the last row of the card's previous non-empty
-  bucket for the first row of each bucket.
+* Running values (position, running spend, session numbers) and
+  previous-row lookups use plain per-card windows for cards up to
+  ``target_rows`` rows. Hotter cards are cut into time buckets sized from
+  their own volume (about ``target_rows`` rows each); values are computed
+  within each bucket, each bucket's offset is the running total of the
+  card's earlier buckets (a table with one row per bucket), and the first
+  row of a bucket takes its previous row from the card's previous bucket.
 * Range windows (seven-day spend, sixty-minute bursts) run as plain range
   windows per card for cards up to ``target_rows`` rows. Hotter cards are
   split at hour boundaries: whole hours come from per-card-hour totals, and
@@ -55,44 +54,33 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def with_card_buckets(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Adds ``_b``, an order-preserving time bucket within each card: 0 for
-    cards with at most ``target_rows`` rows; for hotter cards, buckets of equal
-    time width chosen so the card's rows spread about ``target_rows`` per
-    bucket. ``rows`` comes from card_rows.
+def split_hot_cards(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[DataFrame, DataFrame]:
+    """(rows of cards with at most ``target_rows`` rows, rows of hotter cards).
 
-    The hot-card table has at most (rows / target_rows) entries; it is
-    broadcast to the scan when a count shows it small, and joined by card
-    otherwise.
+    Hot rows carry ``_b``, an order-preserving time bucket within their card:
+    buckets of equal time width chosen so the card's rows spread about
+    ``target_rows`` per bucket. The hot-card list has at most
+    rows / ``target_rows`` entries; it is computed once, broadcast to the scan
+    when a count shows it small, and joined by card otherwise.
     """
-    n = F.count(F.lit(1))
-    stats = rows.groupBy(CARD).agg(n.alias("_n"), F.min("_m").alias("_m0"), F.max("_m").alias("_m1"))
+    stats = rows.groupBy(CARD).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"), F.max("_m").alias("_m1")
+    )
     span = F.col("_m1") - F.col("_m0") + 1
     width = F.greatest(F.lit(1), F.floor(span.cast("double") * target_rows / F.col("_n")).cast("long"))
     hot = _materialized(stats.where(F.col("_n") > target_rows).select(CARD, "_m0", width.alias("_w")))
-    hot_cards = hot.count()
-    lookup = F.broadcast(hot) if hot_cards <= BROADCAST_HOT_CARDS else hot
-    j = rows.join(lookup, CARD, "left")
-    bucket = F.when(F.col("_w").isNull(), F.lit(0).cast("long")).otherwise(
-        F.floor((F.col("_m") - F.col("_m0")).cast("double") / F.col("_w")).cast("long")
-    )
-    return j.withColumn("_b", bucket).drop("_m0", "_w")
-
-
-def split_hot_cards(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[DataFrame, DataFrame]:
-    """(rows of cards with at most ``target_rows`` rows, rows of hotter cards).
-    The hot-card list is broadcast after a count shows it small."""
-    stats = rows.groupBy(CARD).agg(F.count(F.lit(1)).alias("_n"))
-    hot = _materialized(stats.where(F.col("_n") > target_rows).select(CARD, F.lit(True).alias("_hot")))
     lookup = F.broadcast(hot) if hot.count() <= BROADCAST_HOT_CARDS else hot
     j = rows.join(lookup, CARD, "left")
-    return j.where(F.col("_hot").isNull()).drop("_hot"), j.where(F.col("_hot")).drop("_hot")
+    normal = j.where(F.col("_w").isNull()).drop("_m0", "_w")
+    bucket = F.floor((F.col("_m") - F.col("_m0")).cast("double") / F.col("_w")).cast("long")
+    hot_rows = j.where(F.col("_w").isNotNull()).withColumn("_b", bucket).drop("_m0", "_w")
+    return normal, hot_rows
 
 
 def running_sums(df: DataFrame, order: list[Column], values: dict[str, Column]) -> DataFrame:
     """Adds, per card in ``order``, the inclusive running sum of each value
     (nulls count as 0) under the given names. ``df`` carries ``_b`` from
-    with_card_buckets."""
+    split_hot_cards."""
     tmp = {k: f"_v_{k}" for k in values}
     d = df.withColumns({tmp[k]: c for k, c in values.items()})
     local_w = Window.partitionBy(CARD, "_b").orderBy(*order).rowsBetween(
@@ -134,7 +122,7 @@ def card_running_total(transactions: DataFrame, target_rows: int = DEFAULT_TARGE
     normal, hot = split_hot_cards(card_rows(transactions), target_rows)
     w = Window.partitionBy(CARD).orderBy(*_card_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     plain = normal.withColumns({k: F.sum(c).over(w) for k, c in values.items()})
-    split = running_sums(with_card_buckets(hot, target_rows), _card_order(), values)
+    split = running_sums(hot, _card_order(), values)
     return _running_total_columns(plain).unionByName(_running_total_columns(split))
 
 
@@ -145,7 +133,7 @@ def _previous_in_card(rows: DataFrame) -> DataFrame:
 
 def previous_rows(rows: DataFrame) -> DataFrame:
     """Adds ``prev_id`` and ``prev_ts``: the card's previous row in (time, id)
-    order. ``rows`` carries ``_b`` from with_card_buckets."""
+    order. ``rows`` carries ``_b`` from split_hot_cards."""
     w = Window.partitionBy(CARD, "_b").orderBy(*_card_order())
     local = rows.withColumn("_lid", F.lag("id").over(w)).withColumn("_lts", F.lag(TS).over(w))
     last = rows.groupBy(CARD, "_b").agg(F.max(F.struct(TS, "id")).alias("_last"))
@@ -168,7 +156,7 @@ def _gap_columns(df: DataFrame) -> DataFrame:
 def time_between_transactions(transactions: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
     normal, hot = split_hot_cards(card_rows(transactions), target_rows)
     plain = _previous_in_card(normal)
-    split = previous_rows(with_card_buckets(hot, target_rows))
+    split = previous_rows(hot)
     return _gap_columns(plain).unionByName(_gap_columns(split))
 
 
@@ -183,7 +171,7 @@ def card_sessions(
     normal, hot = split_hot_cards(card_rows(transactions), target_rows)
     w = Window.partitionBy(CARD).orderBy(*_card_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     plain = _previous_in_card(normal).withColumn("_start", starts).withColumn("session_no", F.sum("_start").over(w))
-    split = running_sums(previous_rows(with_card_buckets(hot, target_rows)), _card_order(), {"session_no": starts})
+    split = running_sums(previous_rows(hot), _card_order(), {"session_no": starts})
     cols = [CARD, TS, "vlr_transacao", "session_no"]
     numbered = plain.select(*cols).unionByName(split.select(*cols))
     v = F.col("vlr_transacao")
