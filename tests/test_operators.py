@@ -176,3 +176,15 @@ def test_scale_conf_sizes_partitions():
     big = scale_conf(100 * (1 << 40))
     assert big["spark.sql.shuffle.partitions"] == "100000"
     assert scale_conf(500 * (1 << 30))["spark.sql.shuffle.partitions"] == "2000"
+
+
+def test_rows_wider_than_declared_are_set_aside_for_loading(spark):
+    from cardlake.model import SPECS
+    from cardlake.sources.jdbc import within_widths
+
+    # Made-up members: one first name over the declared 100 characters.
+    rows = [(1, "Ana", "Lima", 30, None), (2, "x" * 101, "Lima", 30, None), (3, None, None, None, None)]
+    df = spark.createDataFrame(rows, SPECS["associado"].schema)
+    ok, bad = within_widths(df, SPECS["associado"])
+    assert sorted(r.id for r in ok.collect()) == [1, 3]
+    assert [r.id for r in bad.collect()] == [2]
