@@ -188,3 +188,28 @@ def test_rows_wider_than_declared_are_set_aside_for_loading(spark):
     ok, bad = within_widths(df, SPECS["associado"])
     assert sorted(r.id for r in ok.collect()) == [1, 3]
     assert [r.id for r in bad.collect()] == [2]
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark):
+    from cardlake.functions.timecols import MICROS_PER_HOUR, epoch_bucket, epoch_micros, seconds_between
+
+    # A spring-forward gap and an ambiguous fall-back hour in Europe/Berlin.
+    pairs = [
+        ("2024-03-31 01:30:00", "2024-03-31 03:30:00"),
+        ("2024-10-27 02:10:00", "2024-10-27 02:50:00"),
+        ("2024-10-27 02:50:00", "2024-10-27 03:10:00"),
+    ]
+    df = spark.createDataFrame(pairs, "a string, b string").select(
+        F.to_timestamp_ntz("a").alias("a"), F.to_timestamp_ntz("b").alias("b")
+    )
+    cols = [seconds_between(F.col("a"), F.col("b")), epoch_micros(F.col("a")), epoch_bucket(F.col("b"), MICROS_PER_HOUR)]
+    results = []
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "Europe/Berlin", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([tuple(r) for r in df.select(*cols).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results[0] == results[1] == results[2]
+    assert [r[0] for r in results[0]] == [7200.0, 2400.0, 1200.0]
