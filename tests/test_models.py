@@ -100,3 +100,29 @@ def test_anomaly_scores_rank_planted_outliers_first(spark):
     assert scores.count() == len(rows)
     top = {r.id for r in scores.orderBy(F.col("score").desc()).limit(len(planted)).collect()}
     assert top == planted
+
+
+def test_anomaly_model_trained_on_history_ranks_later_outliers(spark):
+    rnd = random.Random(4)
+    rows, tid = [], 1
+    for card in range(15):
+        for day in range(1, 29):
+            rows.append((tid, 40 + rnd.random() * 20, "Supermercado", dt.datetime(2026, 2, day, 10, rnd.randint(0, 59)), card))
+            tid += 1
+    planted = set()
+    for card in (1, 6, 11):
+        # Made-up unusual purchases after the training cutoff.
+        rows.append((tid, 1490.0, "Combustível", dt.datetime(2026, 3, 5, 4, 0), card))
+        planted.add(tid)
+        tid += 1
+    for card in range(15):
+        rows.append((tid, 50.0, "Supermercado", dt.datetime(2026, 3, 6, 10, 30), card))
+        tid += 1
+    t = spark.createDataFrame(
+        rows, "id long, vlr_transacao double, des_transacao string, data_movimento timestamp_ntz, id_cartao long"
+    ).withColumn("vlr_transacao", F.col("vlr_transacao").cast("decimal(10,2)"))
+    cards = spark.createDataFrame([(i, i) for i in range(15)], "id long, id_associado long")
+    scores = models.transaction_anomaly_scores(t, cards, train_until=dt.datetime(2026, 3, 1))
+    assert scores.count() == len(rows)
+    top = {r.id for r in scores.orderBy(F.col("score").desc()).limit(len(planted)).collect()}
+    assert top == planted
