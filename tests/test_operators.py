@@ -213,3 +213,12 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert results[0] == results[1] == results[2]
     assert [r[0] for r in results[0]] == [7200.0, 2400.0, 1200.0]
+
+
+def test_run_folders_live_in_the_shared_folder(spark):
+    from cardlake.session import run_dir, shared_dir
+
+    base = shared_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir()
+    a, b = run_dir(spark, "job"), run_dir(spark, "job")
+    assert a != b and a.startswith(base) and b.startswith(base)
