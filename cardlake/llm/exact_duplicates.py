@@ -50,7 +50,9 @@ def exact_duplicates(docs: DataFrame, first_digit: int = 64, growth: int = 64) -
 
         more = F.col("next").isNotNull() & (F.col("left") > width)
         path = join_path(folder, f"rows-{len(rounds)}")
-        rows.withColumn("digit", digit).join(spark.read.parquet(groups), ["part", "left", "digit"], "left").select(
+        # Merging shuffles every text once at any size, and lets Spark split a hot group.
+        found = spark.read.parquet(groups).hint("merge")
+        rows.withColumn("digit", digit).join(found, ["part", "left", "digit"], "left").select(
             "doc_id",
             "chars",
             "text_sha256",
