@@ -13,7 +13,7 @@ import html as markup
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.llm.texts import map_column
@@ -159,9 +159,12 @@ def deduce_templates(pages: DataFrame, share: float = 0.7) -> DataFrame:
             F.struct(*(F.sum(F.col("times") * F.col(f"noise{i}")) for i in range(2))).alias("vector"),
         )
     )
-    hosts = tokens.where("path = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
+    # The empty path stands for the whole page, so its row has the totals of the host.
+    host = Window.partitionBy("host")
+    whole = lambda name: F.max(F.when(F.col("path") == "", F.col(name))).over(host)
+    tokens = tokens.withColumns({"all_pages": whole("pages"), "all_chars": whole("chars")})
     depth = F.size(F.split("path", "/"))
-    valid = tokens.join(hosts, "host").where((F.col("times") == F.col("pages")) & (F.col("pages") * 2 >= F.col("all_pages")))
+    valid = tokens.where((F.col("times") == F.col("pages")) & (F.col("pages") * 2 >= F.col("all_pages")))
     classes = valid.where(F.col("chars") >= F.lit(share) * F.col("all_chars")).groupBy("host", "vector").agg(
         F.max(F.struct(depth.alias("depth"), "chars", "path")).alias("innermost")
     )
