@@ -2,15 +2,19 @@
 
 Some pairs of neighbouring bytes occur inside no token of the vocabulary. No merge
 can ever join them, so each such pair is a certain cut: the fragments between the
-cuts are encoded by themselves and their ids are put one after another. Fragments
-stay short even in very long words, and repeat, so their ids are remembered.
+cuts are encoded by themselves and their ids are put one after another. Texts are
+first cut before spaces, where a word always ends; the pieces repeat, so their ids
+are remembered.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Iterable
 from functools import lru_cache
 
+import numpy as np
 import regex
 import tiktoken
 from pyspark.sql import DataFrame
@@ -32,51 +36,50 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-class ByteBpe:
-    """A byte-level BPE tokenizer read from the JSON text of a tokenizer file."""
+# No word goes on from another character to a space.
+_BEFORE_SPACE = regex.compile(r"(?<=\S)(?= )")
+_WIDE_SPACE = re.compile(r"\s ")
 
-    def __init__(self, definition: str, remembered: int = 300_000):
+
+class ByteBpe(dict):
+    """A byte-level BPE tokenizer read from the JSON text of a tokenizer file.
+
+    As a dict it maps fragments to the ids that they have after a space, up to a bound."""
+
+    def __init__(self, definition: str, remembered: int = 200_000):
         spec = json.loads(definition)
         byte = _byte_characters()
         raw = lambda token: bytes(byte[c] for c in token)
-        self.token_ids = {raw(token): i for token, i in spec["model"]["vocab"].items() if all(c in byte for c in token)}
+        token_ids = {raw(token): i for token, i in spec["model"]["vocab"].items() if all(c in byte for c in token)}
         self.special = {x["content"]: x["id"] for x in spec.get("added_tokens", [])}
-        self.tokens = {i: token for token, i in self.token_ids.items()} | {
-            i: content.encode() for content, i in self.special.items()
-        }
+        self.tokens = {i: token for token, i in token_ids.items()} | {i: x.encode() for x, i in self.special.items()}
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        made = [self.token_ids[raw(a + b)] for a, b in merges]
+        made = [token_ids[raw(a + b)] for a, b in merges]
         if made != sorted(made):
             raise ValueError("the ids of the vocabulary do not follow the order of its merges")
-        ranks = {token: i for token, i in self.token_ids.items() if i not in self.special.values()}
+        ranks = {token: i for token, i in token_ids.items() if i not in self.special.values()}
         self.merger = tiktoken.Encoding("fragments", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-        joined = {pair for token in self.token_ids for pair in zip(token, token[1:])}
+        joined = {pair for token in token_ids for pair in zip(token, token[1:])}
         self.cuts = [[(a, b) not in joined for b in range(256)] for a in range(256)]
-        self.split_special = (
-            regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
-            if self.special
-            else None
-        )
+        names = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
+        self.split_special = re.compile(f"({names})").split if names else lambda text: [text]
         self.remembered = remembered
-        self.words: dict[str, tuple[int, ...]] = {}
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text; the names of special tokens in it become those tokens."""
-        ids: list[int] = []
-        parts = self.split_special.split(text) if self.split_special else [text]
-        for i, part in enumerate(parts):
+        found = []
+        for i, part in enumerate(self.split_special(text)):
             if i % 2:
-                ids.append(self.special[part])
-                continue
-            words = self.words
-            for word in WORDS.findall(part):
-                found = words.get(word)
-                if found is None:
-                    found = self._encode_word(word)
-                ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> str:
+                found.append(np.int32(self.special[part]).tobytes())
+            elif _WIDE_SPACE.search(part):
+                first, *others = _BEFORE_SPACE.split(part)
+                found += [self._encode(first), *(self[x[1:]] for x in others)]
+            else:
+                first, *others = part.split(" ")
+                found += [self._encode(first), *map(self.__getitem__, others)]
+        return np.frombuffer(b"".join(found), np.int32)
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of a list of ids; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
@@ -86,14 +89,19 @@ class ByteBpe:
         at = [0, *(i for i in range(1, len(word)) if cuts[word[i - 1]][word[i]]), len(word)]
         return [word[a:b] for a, b in zip(at, at[1:])]
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        ids = tuple(i for fragment in self.fragments(word.encode()) for i in self.merger._encode_single_piece(fragment))
-        if len(word) <= 100:
-            if len(self.words) >= self.remembered:
-                self.words.clear()
-            self.words[word] = ids
+    def __missing__(self, fragment: str) -> bytes:
+        ids = self._encode(" " + fragment)
+        if len(fragment) <= 100:
+            if len(self) >= self.remembered:
+                self.clear()
+            self[fragment] = ids
         return ids
 
+    def _encode(self, text: str) -> bytes:
+        merge = self.merger._encode_single_piece
+        ids = [i for word in WORDS.findall(text) for fragment in self.fragments(word.encode()) for i in merge(fragment)]
+        return np.array(ids, np.int32).tobytes()
+
 
 @lru_cache(maxsize=1)
 def tokenizer(definition: str) -> ByteBpe:
@@ -116,5 +124,5 @@ def encode(docs: DataFrame, definition: str) -> DataFrame:
 def decode(encoded: DataFrame, definition: str) -> DataFrame:
     """Adds the ``text`` of ``ids``, the last column of ``encoded``, special tokens included; null ids give an empty text."""
     return map_column(
-        encoded.withColumn("of", F.col("ids")), lambda: lambda ids: (tokenizer(definition).decode(ids or []),), "text string"
+        encoded.withColumn("of", F.col("ids")), lambda: lambda ids: (tokenizer(definition).decode(() if ids is None else ids.tolist()),), "text string"
     )

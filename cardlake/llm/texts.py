@@ -79,7 +79,7 @@ def _python(values: pa.Array) -> Iterable:
         return values.to_pylist()
     numbers, offsets = values.values.to_numpy(), values.offsets.to_pylist()
     known = values.is_valid().to_pylist()
-    return (numbers[a:b].tolist() if ok else None for a, b, ok in zip(offsets, offsets[1:], known))
+    return (numbers[a:b] if ok else None for a, b, ok in zip(offsets, offsets[1:], known))
 
 
 class WordHashes(dict):
