@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 from cardlake.llm.texts import map_column
 
 # How byte-level BPE vocabularies of this kind part a text into words before merging.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# The same here, where white space would otherwise include four control characters.
 WORDS = regex.compile(
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
-    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
+    PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 )
+SHORT = 100
 
 
 def _byte_characters() -> dict[str, int]:
@@ -58,7 +61,7 @@ class ByteBpe(dict):
         if made != sorted(made):
             raise ValueError("the ids of the vocabulary do not follow the order of its merges")
         ranks = {token: i for token, i in token_ids.items() if i not in self.special.values()}
-        self.merger = tiktoken.Encoding("fragments", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+        self.merger = tiktoken.Encoding("fragments", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         joined = {pair for token in token_ids for pair in zip(token, token[1:])}
         self.cuts = [[(a, b) not in joined for b in range(256)] for a in range(256)]
         names = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
@@ -91,16 +94,18 @@ class ByteBpe(dict):
 
     def __missing__(self, fragment: str) -> bytes:
         ids = self._encode(" " + fragment)
-        if len(fragment) <= 100:
+        if len(fragment) < SHORT:
             if len(self) >= self.remembered:
                 self.clear()
             self[fragment] = ids
         return ids
 
     def _encode(self, text: str) -> bytes:
+        if len(text) <= SHORT:
+            return array("i", self.merger.encode_ordinary(text)).tobytes()
         merge = self.merger._encode_single_piece
-        ids = [i for word in WORDS.findall(text) for fragment in self.fragments(word.encode()) for i in merge(fragment)]
-        return np.array(ids, np.int32).tobytes()
+        words = (word.encode() for word in WORDS.findall(text))
+        return array("i", (i for word in words for fragment in self.fragments(word) for i in merge(fragment))).tobytes()
 
 
 @lru_cache(maxsize=1)
