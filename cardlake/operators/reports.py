@@ -190,6 +190,14 @@ def category_share_per_member(
     )
 
 
+def _with_grand_total(levels: DataFrame, rows: DataFrame) -> DataFrame:
+    """Replaces the total row of grouped ``levels`` by one that is there even without any rows."""
+    total = rows.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("transactions"), as_total(F.sum("total")).alias("total"))
+    return levels.where("level != 'total'").unionByName(
+        total.withColumn("level", F.lit("total")), allowMissingColumns=True
+    )
+
+
 def spend_rollup(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
     card_accounts = cards.select(F.col("id").alias("id_cartao"), "id_conta").join(
         accounts.select(F.col("id").alias("id_conta"), account_type_key(F.col("tipo")).alias("tipo")),
@@ -205,7 +213,7 @@ def spend_rollup(transactions: DataFrame, cards: DataFrame, accounts: DataFrame)
         )
     )
     level = F.when(F.col("gid") == 0, "detail").when(F.col("gid") == 1, "tipo").otherwise("total")
-    return g.select(level.alias("level"), "tipo", "category", "transactions", "total")
+    return _with_grand_total(g.select(level.alias("level"), "tipo", "category", "transactions", "total"), rows)
 
 
 def spend_cube(transactions: DataFrame) -> DataFrame:
@@ -229,7 +237,7 @@ def spend_cube(transactions: DataFrame) -> DataFrame:
         .when(F.col("gid") == 2, "month")
         .otherwise("total")
     )
-    return g.select(level.alias("level"), "category", "month", "transactions", "total")
+    return _with_grand_total(g.select(level.alias("level"), "category", "month", "transactions", "total"), reduced)
 
 
 def holder_totals(transactions: DataFrame, cards: DataFrame, members: DataFrame) -> DataFrame:
@@ -258,25 +266,15 @@ def top_members_by_spend(
     )
 
 
-def top_transactions_per_card(transactions: DataFrame, k: int = 3, salts: int = 64) -> DataFrame:
+def top_transactions_per_card(transactions: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` largest transactions of every card.
 
-    Two rounds keep a hot card from landing in one task: each card's rows are
-    spread over ``salts`` sub-groups by a hash of the transaction id, each
-    sub-group keeps its best ``k``, and the final ranking sees at most
-    ``k * salts`` candidates per card.
+    Each task keeps only its best ``k`` rows of a card before the shuffle, so a
+    hot card sends no more than ``k`` rows from each.
     """
     rows = transactions.where(F.col("id_cartao").isNotNull() & F.col("vlr_transacao").isNotNull())
-    order = [F.col("vlr_transacao").desc(), F.col("id").asc()]
-    salt = F.pmod(F.xxhash64("id"), F.lit(salts))
-    first = rows.withColumn("_salt", salt).withColumn(
-        "_r", F.row_number().over(Window.partitionBy("id_cartao", "_salt").orderBy(*order))
-    )
-    candidates = first.where(F.col("_r") <= k)
-    final = candidates.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("id_cartao").orderBy(*order)).cast("int")
-    )
-    return final.where(F.col("rank") <= k).select(
+    best = Window.partitionBy("id_cartao").orderBy(F.col("vlr_transacao").desc(), F.col("id").asc())
+    return rows.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k).select(
         "id_cartao", "rank", "id", "vlr_transacao", "data_movimento"
     )
 
@@ -636,11 +634,10 @@ def unmatched_reversals(transactions: DataFrame) -> DataFrame:
 def card_activation_delay(transactions: DataFrame, cards: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per used card on a known account: its first purchase time, the account's
     opening time and the whole days between their dates (negative when the
-    first purchase predates the opening). Transactions are reduced to one
-    first-use time per card before the join."""
-    first = transactions.where(F.col("id_cartao").isNotNull()).groupBy("id_cartao").agg(
-        F.min("data_movimento").alias("first_used_at")
-    )
+    first purchase predates the opening). Reversals are no purchases. Transactions
+    are reduced to one first-use time per card before the join."""
+    purchases = transactions.where(F.col("id_cartao").isNotNull() & (F.col("vlr_transacao") > 0))
+    first = purchases.groupBy("id_cartao").agg(F.min("data_movimento").alias("first_used_at"))
     c = cards.select(F.col("id"), F.col("id_conta"))
     a = accounts.select(F.col("id").alias("id_conta"), "data_criacao")
     j = c.join(a, "id_conta").join(first, F.col("id") == F.col("id_cartao")).where(

@@ -98,7 +98,7 @@ def bronze_partitioned_by_month(spark: SparkSession, root: str, path: str | None
     path = path or join_path(run_dir(spark, "bronze_partitioned_by_month"), "movimento")
     t = stamp_ingestion(read_table(spark, root, "movimento")).withColumn("month", month_of(F.col("data_movimento")))
     files.parquet_snapshot(t, path, partition_by=["month"])
-    back = files.parquet_scan(spark, path)
+    back = files.parquet_scan(spark, path, t.schema)  # an empty table has no file to take a schema from
     return back.groupBy(F.col("month").cast("date").alias("month")).agg(F.count(F.lit(1)).alias("row_count"))
 
 

@@ -459,7 +459,7 @@ WHERE r.vlr_transacao < 0
 
 CARD_ACTIVATION_DELAY_SQL = """
 WITH f AS (SELECT id_cartao, min(data_movimento) AS first_used_at FROM movimento
-           WHERE id_cartao IS NOT NULL GROUP BY 1)
+           WHERE id_cartao IS NOT NULL AND vlr_transacao > 0 GROUP BY 1)
 SELECT c.id, c.id_conta, t.data_criacao, f.first_used_at,
        CAST(date_diff('day', CAST(t.data_criacao AS DATE), CAST(f.first_used_at AS DATE)) AS INTEGER)
          AS days_to_first_use
