@@ -120,7 +120,7 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Bo
     rows = sample(labels.where("label in (0, 1)").select("doc_id", "label"), max_documents)
     found = map_column(with_texts(rows, docs).select("doc_id", "label", "text"), lambda: lambda t: (statistics(t),), "x array<double>")
     data = sorted((r["doc_id"], r["label"], r["x"]) for r in found.collect())
-    x = np.array([r[2] for r in data], dtype=float).reshape(len(data), -1)
+    x = np.array([r[2] for r in data], dtype=float).reshape(len(data), len(statistics("")))
     return BoostedTrees().fit(x, np.array([r[1] for r in data], dtype=float))
 
 
