@@ -2,22 +2,18 @@
 
 A window partitioned by card puts every transaction of a card in one task; a
 fleet card carrying a third of all rows would then be sorted and scanned by a
-single task. These operators find the cards above a row target (a grouped
-count, combined map-side) and spread only those over many partitions:
-
-* Running values (position, running spend, session numbers) and
-  previous-row lookups use plain per-card windows for cards up to
-  ``target_rows`` rows. Hotter cards are cut into time buckets sized from
-  their own volume (about ``target_rows`` rows each); values are computed
-  within each bucket, each bucket's offset is the running total of the
-  card's earlier buckets (a table with one row per bucket), and the first
-  row of a bucket takes its previous row from the card's previous bucket.
+single task.
+
+* Running values, previous rows and sessions first cut all transactions into
+  ranges of about equal size in the order of card, time and id. A busy card
+  spans several ranges, even if its rows share one time; most cards lie in
+  one. Values are computed within each card's part of a range and carried
+  over from the parts before it, of which there is one row each.
 * Range windows (seven-day spend, sixty-minute bursts) run as plain range
-  windows per card for cards up to ``target_rows`` rows. Hotter cards are
-  split at hour boundaries: whole hours come from per-card-hour totals, and
-  the one partial hour at the window's far edge is brought into the current
-  hour as a time-shifted copy of its rows, so each row is shuffled at most
-  twice.
+  windows for cards up to ``target_rows`` rows. Hotter cards are split at hour
+  boundaries: whole hours come from per-card-hour totals, and the one partial
+  hour at the window's far edge is brought into the current hour as a
+  time-shifted copy of its rows, so each row is shuffled at most twice.
 
 Hours are fixed-width buckets of the zone-free timestamp; any card-hour holds
 at most the transactions of one card in one hour.
@@ -25,19 +21,17 @@ at most the transactions of one card in one hour.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardlake.functions.timecols import MICROS_PER_HOUR, epoch_micros, floor_div, seconds_between
 from cardlake.model import TOTAL
-from cardlake.session import shared_dir
+from cardlake.session import join_path, run_dir
 
 CARD = "id_cartao"
 TS = "data_movimento"
-# Rows per bucket above which a card is split into time buckets.
+# Rows of a card above which its range windows are computed by hours.
 DEFAULT_TARGET_ROWS = 1_000_000
-# Largest number of hot cards whose bucket widths are broadcast to the scan.
-BROADCAST_HOT_CARDS = 200_000
 
 
 def card_rows(transactions: DataFrame) -> DataFrame:
@@ -47,139 +41,107 @@ def card_rows(transactions: DataFrame) -> DataFrame:
     return rows.withColumn("_m", m).withColumn("_h", floor_div(F.col("_m"), MICROS_PER_HOUR))
 
 
-def _materialized(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so its
-    size check and its later use do not both rescan the transactions."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
-
-
 def split_hot_cards(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> tuple[DataFrame, DataFrame]:
     """(rows of cards with at most ``target_rows`` rows, rows of hotter cards).
 
-    Hot rows carry ``_b``, an order-preserving time bucket within their card:
-    buckets of equal time width chosen so the card's rows spread about
-    ``target_rows`` per bucket. The hot-card list has at most
-    rows / ``target_rows`` entries; it is computed once, broadcast to the scan
-    when a count shows it small, and joined by card otherwise.
+    The list of hotter cards is written first, so Spark knows its size and
+    sends it to every task or joins by card accordingly.
     """
-    stats = rows.groupBy(CARD).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"), F.max("_m").alias("_m1")
-    )
-    span = F.col("_m1") - F.col("_m0") + 1
-    width = F.greatest(F.lit(1), F.floor(span.cast("double") * target_rows / F.col("_n")).cast("long"))
-    hot = _materialized(stats.where(F.col("_n") > target_rows).select(CARD, "_m0", width.alias("_w")))
-    lookup = F.broadcast(hot) if hot.count() <= BROADCAST_HOT_CARDS else hot
-    j = rows.join(lookup, CARD, "left")
-    normal = j.where(F.col("_w").isNull()).drop("_m0", "_w")
-    bucket = F.floor((F.col("_m") - F.col("_m0")).cast("double") / F.col("_w")).cast("long")
-    hot_rows = j.where(F.col("_w").isNotNull()).withColumn("_b", bucket).drop("_m0", "_w")
-    return normal, hot_rows
-
-
-def running_sums(df: DataFrame, order: list[Column], values: dict[str, Column]) -> DataFrame:
-    """Adds, per card in ``order``, the inclusive running sum of each value
-    (nulls count as 0) under the given names. ``df`` carries ``_b`` from
-    split_hot_cards."""
-    tmp = {k: f"_v_{k}" for k in values}
-    d = df.withColumns({tmp[k]: c for k, c in values.items()})
-    local_w = Window.partitionBy(CARD, "_b").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    local = d.withColumns({f"_l_{k}": F.sum(F.coalesce(F.col(tmp[k]), F.lit(0))).over(local_w) for k in values})
-    totals = d.groupBy(CARD, "_b").agg(*[F.sum(F.coalesce(F.col(tmp[k]), F.lit(0))).alias(f"_t_{k}") for k in values])
-    before = Window.partitionBy(CARD).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        CARD, "_b", *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values]
-    )
-    out = local.join(offsets, [CARD, "_b"])
-    out = out.withColumns({k: F.col(f"_o_{k}") + F.col(f"_l_{k}") for k in values})
-    return out.drop(*tmp.values(), *[f"_l_{k}" for k in values], *[f"_o_{k}" for k in values])
+    spark = rows.sparkSession
+    path = join_path(run_dir(spark, "hot-cards"), "cards")
+    rows.groupBy(CARD).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > target_rows).select(CARD).write.parquet(path)
+    hot = spark.read.parquet(path)
+    return rows.join(hot, CARD, "left_anti"), rows.join(hot, CARD, "left_semi")
 
 
-def _card_order() -> list[Column]:
-    return [F.col(TS), F.col("id")]
+def in_ranges(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_part``, the range of similar size that each falls into in
+    the order of card, time and id. They are written, so every later use sees
+    the same ranges."""
+    path = join_path(run_dir(rows.sparkSession, "card-ranges"), "rows")
+    rows.repartitionByRange(CARD, TS, "id").withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
-def _running_total_columns(df: DataFrame) -> DataFrame:
-    return df.select(
+def _in_part() -> WindowSpec:
+    return Window.partitionBy(CARD, "_part").orderBy(TS, "id")
+
+
+def _parts_before() -> WindowSpec:
+    return Window.partitionBy(CARD).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+
+
+def card_running_total(transactions: DataFrame) -> DataFrame:
+    """Each transaction's position in its card's history and the running spend."""
+    rows = in_ranges(card_rows(transactions).select("id", CARD, TS, "vlr_transacao"))
+    v = F.col("vlr_transacao")
+    so_far = _in_part().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    parts = rows.groupBy(CARD, "_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(v).alias("_s"))
+    before = parts.select(
+        CARD, "_part", F.sum("_n").over(_parts_before()).alias("_n_before"), F.sum("_s").over(_parts_before()).alias("_s_before")
+    )
+    local = rows.withColumns({"_n": F.count(F.lit(1)).over(so_far), "_s": F.sum(v).over(so_far)})
+    total = F.coalesce(F.col("_s") + F.col("_s_before"), "_s", "_s_before")
+    return local.join(before, [CARD, "_part"]).select(
         "id",
         CARD,
         TS,
         "vlr_transacao",
-        F.col("txn_number").cast("long").alias("txn_number"),
-        F.when(F.col("_nn") > 0, F.col("_sum")).cast(TOTAL).alias("running_total"),
+        (F.col("_n") + F.coalesce("_n_before", F.lit(0))).alias("txn_number"),
+        total.cast(TOTAL).alias("running_total"),
     )
 
 
-def card_running_total(transactions: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    """Each transaction's position in its card's history and the running spend.
-
-    Ordinary cards use one running window per card; cards above
-    ``target_rows`` rows are numbered bucket by bucket and stitched."""
-    v = F.col("vlr_transacao")
-    values = {"txn_number": F.lit(1), "_sum": v, "_nn": F.when(v.isNotNull(), 1).otherwise(0)}
-    normal, hot = split_hot_cards(card_rows(transactions), target_rows)
-    w = Window.partitionBy(CARD).orderBy(*_card_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plain = normal.withColumns({k: F.sum(c).over(w) for k, c in values.items()})
-    split = running_sums(hot, _card_order(), values)
-    return _running_total_columns(plain).unionByName(_running_total_columns(split))
-
-
-def _previous_in_card(rows: DataFrame) -> DataFrame:
-    w = Window.partitionBy(CARD).orderBy(*_card_order())
-    return rows.withColumns({"prev_id": F.lag("id").over(w), "prev_ts": F.lag(TS).over(w)})
-
-
-def previous_rows(rows: DataFrame) -> DataFrame:
-    """Adds ``prev_id`` and ``prev_ts``: the card's previous row in (time, id)
-    order. ``rows`` carries ``_b`` from split_hot_cards."""
-    w = Window.partitionBy(CARD, "_b").orderBy(*_card_order())
-    local = rows.withColumn("_lid", F.lag("id").over(w)).withColumn("_lts", F.lag(TS).over(w))
-    last = rows.groupBy(CARD, "_b").agg(F.max(F.struct(TS, "id")).alias("_last"))
-    before = Window.partitionBy(CARD).orderBy("_b")
-    prev_bucket = last.select(CARD, "_b", F.lag("_last").over(before).alias("_prev"))
-    out = local.join(prev_bucket, [CARD, "_b"])
-    first_in_bucket = F.col("_lid").isNull()
-    return out.withColumns(
-        {
-            "prev_id": F.when(first_in_bucket, F.col("_prev.id")).otherwise(F.col("_lid")),
-            "prev_ts": F.when(first_in_bucket, F.col(f"_prev.{TS}")).otherwise(F.col("_lts")),
-        }
-    ).drop("_lid", "_lts", "_prev")
-
-
-def _gap_columns(df: DataFrame) -> DataFrame:
-    return df.select("id", CARD, "prev_id", seconds_between(F.col("prev_ts"), F.col(TS)).alias("gap_seconds"))
-
-
-def time_between_transactions(transactions: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
-    normal, hot = split_hot_cards(card_rows(transactions), target_rows)
-    plain = _previous_in_card(normal)
-    split = previous_rows(hot)
-    return _gap_columns(plain).unionByName(_gap_columns(split))
+def time_between_transactions(transactions: DataFrame) -> DataFrame:
+    """Each transaction with the same card's previous one and the seconds between them."""
+    rows = in_ranges(card_rows(transactions).select("id", CARD, TS))
+    last = rows.groupBy(CARD, "_part").agg(F.max(F.struct(TS, "id")).alias("_last"))
+    by_part = Window.partitionBy(CARD).orderBy("_part")
+    before = last.select(CARD, "_part", F.lag("_last").over(by_part).alias("_before"))
+    local = rows.withColumn("_previous", F.lag(F.struct(TS, "id")).over(_in_part()))
+    previous = F.coalesce("_previous", "_before")
+    return local.join(before, [CARD, "_part"]).select(
+        "id", CARD, previous["id"].alias("prev_id"), seconds_between(previous[TS], F.col(TS)).alias("gap_seconds")
+    )
 
 
-def card_sessions(
-    transactions: DataFrame, gap_seconds: int = 1800, target_rows: int = DEFAULT_TARGET_ROWS
-) -> DataFrame:
+def card_sessions(transactions: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions: a new one starts at a card's first purchase or after more than
-    ``gap_seconds`` without activity."""
-    starts = F.when(
-        F.col("prev_ts").isNull() | (seconds_between(F.col("prev_ts"), F.col(TS)) > gap_seconds), 1
-    ).otherwise(0)
-    normal, hot = split_hot_cards(card_rows(transactions), target_rows)
-    w = Window.partitionBy(CARD).orderBy(*_card_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plain = _previous_in_card(normal).withColumn("_start", starts).withColumn("session_no", F.sum("_start").over(w))
-    split = running_sums(previous_rows(hot), _card_order(), {"session_no": starts})
-    cols = [CARD, TS, "vlr_transacao", "session_no"]
-    numbered = plain.select(*cols).unionByName(split.select(*cols))
-    v = F.col("vlr_transacao")
-    return numbered.groupBy(CARD, F.col("session_no").cast("int").alias("session_no")).agg(
-        F.min(TS).alias("session_start"),
-        F.max(TS).alias("session_end"),
-        F.count(F.lit(1)).alias("transactions"),
-        F.sum(v).cast(TOTAL).alias("total"),
+    ``gap_seconds`` without activity.
+
+    Sessions are first built within each part; only these are joined with what
+    came before, and those that go on from one part to the next are merged."""
+    rows = in_ranges(card_rows(transactions).select("id", CARD, TS, "vlr_transacao"))
+    pause = lambda earlier, later: (seconds_between(earlier, later) > gap_seconds).cast("int")
+    starts = F.coalesce(pause(F.lag(TS).over(_in_part()), F.col(TS)), F.lit(0))
+    so_far = _in_part().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    pieces = (
+        rows.withColumn("_starts", starts)
+        .withColumn("_no", F.sum("_starts").over(so_far))
+        .groupBy(CARD, "_part", "_no")
+        .agg(
+            F.min(TS).alias("session_start"),
+            F.max(TS).alias("session_end"),
+            F.count(F.lit(1)).alias("transactions"),
+            F.sum("vlr_transacao").alias("total"),
+        )
+    )
+    parts = pieces.groupBy(CARD, "_part").agg(
+        F.min("session_start").alias("_first"), F.max("session_end").alias("_last"), F.max("_no").alias("_starts")
+    )
+    by_part = Window.partitionBy(CARD).orderBy("_part")
+    parts = parts.withColumn("_new", F.coalesce(pause(F.lag("_last").over(by_part), F.col("_first")), F.lit(1)))
+    before = F.coalesce(F.sum(F.col("_starts") + F.col("_new")).over(_parts_before()), F.lit(0))
+    offsets = parts.select(CARD, "_part", (before + F.col("_new")).alias("_offset"))
+    return (
+        pieces.join(offsets, [CARD, "_part"])
+        .groupBy(CARD, (F.col("_offset") + F.col("_no")).cast("int").alias("session_no"))
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("transactions").alias("transactions"),
+            F.sum("total").cast(TOTAL).alias("total"),
+        )
     )
 
 

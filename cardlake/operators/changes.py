@@ -34,7 +34,9 @@ def latest_events(events: DataFrame) -> DataFrame:
 
 
 def apply_feed(snapshot: DataFrame, events: DataFrame) -> DataFrame:
-    """The current transaction table: the snapshot with the feed's upserts and deletes."""
+    """The current transaction table: the snapshot with the feed's upserts and deletes.
+
+    ``events`` may hold redelivered copies; the highest seq per id is the same with them."""
     latest = latest_events(events)
     untouched = snapshot.join(latest.select("id"), "id", "left_anti")
     upserted = latest.where(F.col("op") != "D").select(*ROW_COLUMNS)
@@ -145,10 +147,11 @@ def append_inserts_with_new_ids(snapshot: DataFrame, events: DataFrame) -> DataF
 
 
 def orphan_changes(snapshot: DataFrame, events: DataFrame) -> DataFrame:
-    """Updates and deletes of ids that neither the snapshot nor an earlier
-    insert of the feed holds: the feed and the snapshot disagree on them."""
-    first_insert = events.where(F.col("op") == "I").groupBy("id").agg(F.min("seq").alias("_first_insert"))
-    changes_ = events.where(F.col("op").isin("U", "D")).join(snapshot.select("id"), "id", "left_anti")
-    j = changes_.join(first_insert, "id", "left")
-    orphan = F.col("_first_insert").isNull() | (F.col("_first_insert") > F.col("seq"))
-    return j.where(orphan).select("seq", "op", "id", "capturado_em")
+    """Updates and deletes of transactions that do not exist at that point: the
+    feed deleted them before, or neither it nor the snapshot ever held them."""
+    earlier = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    state = F.last(F.when(F.col("op").isin("I", "D"), F.col("op")), ignorenulls=True).over(earlier)
+    steps = events.select("seq", "op", "id", "capturado_em", state.alias("_state")).where(F.col("op").isin("U", "D"))
+    deleted = steps.where(F.col("_state") == "D")
+    unknown = steps.where(F.col("_state").isNull()).join(snapshot.select("id"), "id", "left_anti")
+    return deleted.unionByName(unknown).select("seq", "op", "id", "capturado_em")

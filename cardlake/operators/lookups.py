@@ -150,19 +150,20 @@ def classify_transactions(
 def join_loss_report(
     transactions: DataFrame, cards: DataFrame, accounts: DataFrame, members: DataFrame
 ) -> DataFrame:
-    """Transactions kept after each lookup of the Silver build, in one pass."""
-    c = classify_transactions(transactions, cards, accounts, members)
-    stage1 = F.count(F.lit(1))
+    """Transactions kept after each lookup of the Silver build, counted per card before the lookups."""
+    per_card = transactions.groupBy("id_cartao").agg(F.count(F.lit(1)).alias("n"))
+    c = classify_transactions(per_card, cards, accounts, members)
+    count = lambda kept: F.coalesce(F.sum(F.when(kept, F.col("n"))), F.lit(0))
     ok_card = F.col("reason").isNull() | ~F.col("reason").isin("null_card", "unknown_card")
     ok_account = ok_card & (
         F.col("reason").isNull() | F.col("reason").isin("null_holder", "unknown_holder")
     )
     ok_holder = F.col("reason").isNull()
     counts = c.agg(
-        stage1.alias("transactions"),
-        F.count(F.when(ok_card, 1)).alias("with_card"),
-        F.count(F.when(ok_account, 1)).alias("with_account"),
-        F.count(F.when(ok_holder, 1)).alias("with_holder"),
+        count(F.lit(True)).alias("transactions"),
+        count(ok_card).alias("with_card"),
+        count(ok_account).alias("with_account"),
+        count(ok_holder).alias("with_holder"),
     )
     stages = ["transactions", "with_card", "with_account", "with_holder"]
     rows = counts.select(

@@ -125,8 +125,8 @@ def limit_checks(spec: TableSpec) -> list[tuple[str, Column, Column, Column | No
         checks.append((col, n > width, F.lit("too_long"), n))
     fields = {f.name: f.dataType.simpleString() for f in spec.schema.fields}
     if "vlr_transacao" in fields:
-        v = F.col("vlr_transacao").cast("decimal(38,2)")
-        bad = (v < F.lit(f"-{AMOUNT_LIMIT}").cast("decimal(38,2)")) | (v > F.lit(AMOUNT_LIMIT).cast("decimal(38,2)"))
+        limit = F.lit(AMOUNT_LIMIT).cast("decimal(10,2)")
+        bad = F.abs("vlr_transacao") > limit
         checks.append(("vlr_transacao", bad, F.lit("out_of_range"), None))
     if "idade" in fields:
         v = F.col("idade").cast("bigint")
@@ -135,8 +135,10 @@ def limit_checks(spec: TableSpec) -> list[tuple[str, Column, Column, Column | No
 
 
 def conform_types(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Splits rows into those within every declared limit and one violation
-    row per (row, column) that breaks one. Nulls break no limit."""
+    """Splits rows into those within every declared limit, in the declared types,
+    and the others as they are, with the ``violations`` they have: an entry per
+    column that breaks its limit. Nulls break no limit. ``df`` may store wider
+    types than declared."""
     checks = limit_checks(spec)
     entries = F.filter(
         F.array(
@@ -154,17 +156,18 @@ def conform_types(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]
         ),
         lambda x: x.isNotNull(),
     )
-    flagged = df.withColumn("_violations", entries)
-    accepted = flagged.where(F.size("_violations") == 0).drop("_violations")
-    rejected = flagged.where(F.size("_violations") > 0).select(
-        F.lit(spec.name).alias("table_name"), F.col("id"), F.inline("_violations")
+    flagged = df.withColumn("violations", entries)
+    accepted = flagged.where(F.size("violations") == 0).select(
+        *(F.col(f.name).cast(f.dataType) for f in spec.schema.fields)
     )
-    return accepted, rejected
+    return accepted, flagged.where(F.size("violations") > 0)
 
 
-def all_type_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    names = ("associado", "conta", "cartao", "movimento")
-    return union_all([conform_types(tables[n], SPECS[n])[1] for n in names])
+def type_violations(rejected: dict[str, DataFrame]) -> DataFrame:
+    """One row per row and column of the given tables' ``rejected`` rows that breaks a limit."""
+    return union_all(
+        [df.select(F.lit(name).alias("table_name"), F.col("id"), F.inline("violations")) for name, df in rejected.items()]
+    )
 
 
 def _flag_rows(df: DataFrame, spec: TableSpec, tables: dict[str, DataFrame]) -> DataFrame:
@@ -221,14 +224,15 @@ def _slot(dtype: str) -> str:
 
 def all_column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, nulls, exact distinct values and range of every column of every
-    table, in one scan per table and one shared pair of aggregations.
+    table, in two scans per table and one shared pair of aggregations.
 
     Each row is stacked into one (table, column, value) entry per column, with
     the value in a slot of its own type so ranges keep the column's own order.
     Entries are counted per distinct value (combined map-side, so the shuffle
     carries distinct values, not rows), and each column's profile is read off
     those counts: rows are the sum, nulls the count of the null value,
-    distinct values the non-null keys.
+    distinct values the non-null keys. Ranges come from one ungrouped aggregate
+    per table, since grouping by column would sort all distinct texts.
     """
     slot_type: dict[str, str] = {}
     for df in tables.values():
@@ -255,23 +259,22 @@ def all_column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
         F.sum("n").alias("row_count"),
         F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).alias("null_count"),
         F.count(F.when(present, 1)).alias("distinct_count"),
-        F.coalesce(*[as_text(F.min(v)) for v in value_cols]).alias("min_value"),
-        F.coalesce(*[as_text(F.max(v)) for v in value_cols]).alias("max_value"),
     )
-    # every column appears, also for an empty table
-    spark = next(iter(tables.values())).sparkSession
-    names = spark.range(1).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"))
-                    for t, df in tables.items()
-                    for c in df.columns
-                ]
+
+    def ranges(df: DataFrame, table: str) -> DataFrame:
+        """A row for every column, also of an empty table."""
+        entries = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                as_text(F.min(c)).alias("min_value"),
+                as_text(F.max(c)).alias("max_value"),
             )
-        )
-    )
-    return names.join(prof, ["table_name", "column_name"], "left").select(
+            for c in df.columns
+        ]
+        return df.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+
+    return union_all([ranges(df, name) for name, df in tables.items()]).join(prof, ["table_name", "column_name"], "left").select(
         "table_name",
         "column_name",
         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),

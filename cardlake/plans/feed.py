@@ -17,28 +17,32 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
 
 def current_transactions(spark: SparkSession, root: str) -> DataFrame:
     """The snapshot with the whole feed applied (not written)."""
-    return changes.apply_feed(read_table(spark, root, "movimento"), _events(spark, root))
+    return changes.apply_feed(read_table(spark, root, "movimento"), read_table(spark, root, "movimento_log"))
 
 
-def movimento_cdc_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Applies the feed to the snapshot, writes the current table and reads it back."""
-    out = join_path(run_dir(spark, "movimento_cdc_merge"), "movimento")
+def movimento_cdc_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Applies the feed to the snapshot, replaces ``<target>/movimento`` with the result and reads it back."""
+    out = join_path(target or run_dir(spark, "movimento_cdc_merge"), "movimento")
     files.parquet_snapshot(current_transactions(spark, root), out)
     return files.parquet_scan(spark, out, MOVIMENTO.schema)
 
 
-def movimento_history(spark: SparkSession, root: str) -> DataFrame:
-    """Writes every version of each transaction with its validity interval."""
+def movimento_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Writes every version of each transaction with its validity interval to ``<target>/movimento_history``."""
     hist = changes.movimento_history(read_table(spark, root, "movimento"), _events(spark, root))
-    out = join_path(run_dir(spark, "movimento_history"), "movimento_history")
+    out = join_path(target or run_dir(spark, "movimento_history"), "movimento_history")
     files.parquet_snapshot(hist, out)
     return files.parquet_scan(spark, out)
 
 
-def silver_after_feed(spark: SparkSession, root: str) -> DataFrame:
-    """The Silver table over the current transactions."""
+def silver_after_feed(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Writes the current transactions to ``<target>/movimento`` and the Silver table over them to ``<target>/silver``."""
+    target = target or run_dir(spark, "silver_after_feed")
+    current = movimento_cdc_merge(spark, root, target)
     t = read_tables(spark, root, "cartao", "conta", "associado")
-    return lookups.silver_flat(current_transactions(spark, root), t["cartao"], t["conta"], t["associado"])
+    out = join_path(target, "silver")
+    files.parquet_snapshot(lookups.silver_flat(current, t["cartao"], t["conta"], t["associado"]), out)
+    return files.parquet_scan(spark, out)
 
 
 def feed_change_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +81,7 @@ def append_with_new_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_orphan_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Updates and deletes for transactions unknown to the snapshot and to earlier inserts."""
+    """Updates and deletes of transactions that were deleted before or never existed."""
     return changes.orphan_changes(read_table(spark, root, "movimento"), _events(spark, root))
 
 
@@ -159,9 +163,8 @@ FROM {_EVENTS} WHERE op = 'I'
 """
 
 FEED_ORPHAN_CHANGES_SQL = f"""
-WITH e AS {_EVENTS},
-ins AS (SELECT id, min(seq) AS first_insert FROM e WHERE op = 'I' GROUP BY id)
-SELECT e.seq, e.op, e.id, e.capturado_em FROM e LEFT JOIN ins USING (id)
-WHERE e.op IN ('U', 'D') AND e.id NOT IN (SELECT id FROM movimento)
-  AND (ins.first_insert IS NULL OR ins.first_insert > e.seq)
+SELECT seq, op, id, capturado_em FROM {_EVENTS} e
+WHERE op IN ('U', 'D') AND coalesce(
+  (SELECT max_by(p.op, p.seq) = 'D' FROM {_EVENTS} p WHERE p.id = e.id AND p.seq < e.seq AND p.op IN ('I', 'D')),
+  id NOT IN (SELECT id FROM movimento WHERE id IS NOT NULL))
 """

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.model import SPECS
 from cardlake.operators import lookups, quality
-from cardlake.sources.tables import read_table, read_tables
+from cardlake.session import join_path, run_dir
+from cardlake.sources import files
+from cardlake.sources.tables import read_table, read_tables, table_path
 
 SOURCES = ("associado", "conta", "cartao", "movimento")
 
@@ -21,9 +23,21 @@ def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
     return lookups.foreign_key_violations(read_tables(spark, root, *SOURCES))
 
 
-def conform_types(spark: SparkSession, root: str) -> DataFrame:
-    """Rows and columns that break a declared width or numeric range."""
-    return quality.all_type_violations(read_tables(spark, root, *SOURCES))
+def conform_types(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Rows and columns that break a declared width or numeric range.
+
+    Tables are read in their stored types, which may be wider than declared.
+    Accepted rows go to ``<target>/accepted`` in the declared types and the others
+    to ``<target>/quarantine``, whole and with their violations, one table each."""
+    target = target or run_dir(spark, "conform_types")
+    quarantine = {}
+    for name in SOURCES:
+        accepted, rejected = quality.conform_types(spark.read.parquet(table_path(root, name)), SPECS[name])
+        files.parquet_snapshot(accepted, join_path(target, "accepted", name))
+        path = join_path(target, "quarantine", name)
+        files.parquet_snapshot(rejected, path)
+        quarantine[name] = files.parquet_scan(spark, path)
+    return quality.type_violations(quarantine)
 
 
 def member_age_violations(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Silver jobs: the flat all-text transaction table, its variants and exports.
 
 Each job takes ``(spark, root)``, where ``root`` holds the source tables, and
-returns a DataFrame. Export jobs write into a fresh folder under the session's
-shared folder and return the rows read back from the written file.
+returns a DataFrame. Export jobs replace the folder ``target``, or write into a
+fresh one under the session's shared folder, and return the rows read back from
+the written file.
 """
 
 from __future__ import annotations
@@ -52,21 +53,21 @@ def export_silver(
     return files.read_csv_export(spark, path, SILVER_SCHEMA, lossless=lossless)
 
 
-def silver_csv_export(spark: SparkSession, root: str) -> DataFrame:
+def silver_csv_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Exports the Silver table in Spark's default CSV dialect and reads it back."""
-    out = join_path(run_dir(spark, "silver_csv_export"), "silver")
+    out = target or join_path(run_dir(spark, "silver_csv_export"), "silver")
     return export_silver(spark, silver_flat(spark, root), out)
 
 
-def silver_distinct_csv_export(spark: SparkSession, root: str) -> DataFrame:
+def silver_distinct_csv_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Exports the deduplicated Silver table as one CSV file and reads it back."""
-    out = join_path(run_dir(spark, "silver_distinct_csv_export"), "silver")
+    out = target or join_path(run_dir(spark, "silver_distinct_csv_export"), "silver")
     return export_silver(spark, silver_flat_distinct(spark, root), out)
 
 
-def silver_lossless_csv_export(spark: SparkSession, root: str) -> DataFrame:
+def silver_lossless_csv_export(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Exports the Silver table in the lossless dialect and reads it back."""
-    out = join_path(run_dir(spark, "silver_lossless_csv_export"), "silver")
+    out = target or join_path(run_dir(spark, "silver_lossless_csv_export"), "silver")
     return export_silver(spark, silver_flat(spark, root), out, lossless=True)
 
 

@@ -55,7 +55,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return r.parquet(_stream_path(path))
 
 
-def _run(
+def run_batches(
     spark: SparkSession,
     feed_path: str,
     checkpoint: str,
@@ -75,7 +75,7 @@ def _run(
     return q
 
 
-def _write_batch_partition(df: DataFrame, batch_id: int, path: str, *more: str) -> None:
+def write_batch(df: DataFrame, batch_id: int, path: str, *more: str) -> None:
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -85,7 +85,7 @@ def _write_batch_partition(df: DataFrame, batch_id: int, path: str, *more: str)
     )
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     if not files.path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, {BATCH} long")
     df = spark.read.schema(f"{schema}, {BATCH} long").parquet(path)
@@ -122,7 +122,7 @@ def first_deliveries(spark: SparkSession, batch: DataFrame, batch_id: int, regis
     """
     once = _with_block(batch.dropDuplicates(["seq"]))
     fresh = _unseen(spark, once, batch_id, registry, f"seq long, {SEQ_BLOCK} long, {BATCH} long")
-    _write_batch_partition(fresh.select("seq", SEQ_BLOCK), batch_id, registry, SEQ_BLOCK)
+    write_batch(fresh.select("seq", SEQ_BLOCK), batch_id, registry, SEQ_BLOCK)
     return fresh.drop(SEQ_BLOCK)
 
 
@@ -150,9 +150,9 @@ def ingest_feed_to_bronze(
         once = _with_block(batch.dropDuplicates(["seq"]))
         fresh = _unseen(spark, once, batch_id, bronze_path, _BRONZE_SCHEMA)
         out = fresh.withColumn(INGESTION_COLUMN, F.current_timestamp())
-        _write_batch_partition(out, batch_id, bronze_path, SEQ_BLOCK)
+        write_batch(out, batch_id, bronze_path, SEQ_BLOCK)
 
-    return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
+    return run_batches(spark, feed_path, checkpoint, handle, max_files_per_trigger)
 
 
 def read_bronze_changes(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -177,14 +177,14 @@ def upsert_changes(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(spark, batch, batch_id, join_path(store, "seqs"))
-        _write_batch_partition(changes.latest_events(fresh), batch_id, changes_path)
+        write_batch(changes.latest_events(fresh), batch_id, changes_path)
 
-    return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
+    return run_batches(spark, feed_path, checkpoint, handle, max_files_per_trigger)
 
 
 def current_transactions(spark: SparkSession, snapshot: DataFrame, store: str) -> DataFrame:
     """The snapshot with every stored change applied, highest seq per id winning."""
-    ch = _read_batches(spark, join_path(store, "changes"), _CHANGE_SCHEMA)
+    ch = read_batches(spark, join_path(store, "changes"), _CHANGE_SCHEMA)
     return changes.apply_feed(snapshot, ch.drop(BATCH))
 
 
@@ -210,13 +210,13 @@ def stream_daily_category_partials(
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(spark, batch, batch_id, join_path(store, "seqs"))
-        _write_batch_partition(daily_category_partials(fresh), batch_id, join_path(store, "partials"))
+        write_batch(daily_category_partials(fresh), batch_id, join_path(store, "partials"))
 
-    return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
+    return run_batches(spark, feed_path, checkpoint, handle, max_files_per_trigger)
 
 
 def daily_category_totals(spark: SparkSession, store: str) -> DataFrame:
-    p = _read_batches(
+    p = read_batches(
         spark, join_path(store, "partials"), "day date, category string, transactions long, total decimal(20,2)"
     )
     return p.groupBy("day", "category").agg(
@@ -240,13 +240,13 @@ def stream_velocity_partials(
 ) -> StreamingQuery:
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(spark, batch, batch_id, join_path(store, "seqs"))
-        _write_batch_partition(window_partials(fresh), batch_id, join_path(store, "partials"))
+        write_batch(window_partials(fresh), batch_id, join_path(store, "partials"))
 
-    return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
+    return run_batches(spark, feed_path, checkpoint, handle, max_files_per_trigger)
 
 
 def velocity_window_alerts(spark: SparkSession, store: str, threshold: int = 3) -> DataFrame:
-    p = _read_batches(
+    p = read_batches(
         spark,
         join_path(store, "partials"),
         "id_cartao long, window_start timestamp_ntz, window_end timestamp_ntz, transactions long",
@@ -325,21 +325,21 @@ def stream_card_spend(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(spark, batch, batch_id, join_path(store, "seqs"))
-        prior = _read_batches(spark, changes_path, _CHANGE_SCHEMA, before=batch_id).drop(BATCH)
+        prior = read_batches(spark, changes_path, _CHANGE_SCHEMA, before=batch_id).drop(BATCH)
         small = fresh.select("id").distinct().count() <= BROADCAST_IDS
         latest, per_card = spend_deltas(snapshot, prior, fresh, broadcast_ids=small)
         # The deltas read only earlier batches' changes, so writing this
         # batch's changes afterwards leaves them unchanged on re-evaluation.
-        _write_batch_partition(per_card, batch_id, deltas_path)
-        _write_batch_partition(latest, batch_id, changes_path)
+        write_batch(per_card, batch_id, deltas_path)
+        write_batch(latest, batch_id, changes_path)
 
-    return _run(spark, feed_path, checkpoint, handle, max_files_per_trigger)
+    return run_batches(spark, feed_path, checkpoint, handle, max_files_per_trigger)
 
 
 def card_spend_totals(spark: SparkSession, snapshot: DataFrame, store: str) -> DataFrame:
     """Snapshot contributions plus every batch's deltas, per card."""
     base = _contribution(snapshot.select("id_cartao", "vlr_transacao"), 1)
-    d = _read_batches(spark, join_path(store, "deltas"), _DELTA_SCHEMA).drop(BATCH)
+    d = read_batches(spark, join_path(store, "deltas"), _DELTA_SCHEMA).drop(BATCH)
     g = base.unionByName(d).groupBy("id_cartao").agg(
         F.sum("d_transactions").alias("transactions"),
         F.sum("d_amounts").alias("_amounts"),

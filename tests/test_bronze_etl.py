@@ -122,7 +122,7 @@ def test_generated_tables_pass_key_reference_and_type_checks(spark):
     tables = {"associado": members, "conta": accounts, "cartao": cards, "movimento": txns}
     assert quality.all_primary_key_violations(tables).count() == 0
     assert lookups.foreign_key_violations(tables).count() == 0
-    assert quality.all_type_violations(tables).count() == 0
+    assert all(quality.conform_types(df, SPECS[name])[1].isEmpty() for name, df in tables.items())
     assert quality.member_age_violations(members).count() == 0
     assert [f.name for f in members.schema.fields] == SPECS["associado"].columns
     assert lookups.silver_flat(txns, cards, accounts, members).count() == txns.count()
