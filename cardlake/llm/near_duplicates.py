@@ -127,7 +127,9 @@ def _candidates(members: DataFrame, percent: int, node_size: int, folder: str) -
     for level in range(LEVELS):
         rows = rows.withColumn("node", F.xxhash64("node", F.element_at("path", level + 1)))
         nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("first"))
-        rows.join(nodes.where("size > 1"), "node").write.parquet(
+        # The hash beside the key makes Spark shuffle for the join itself, so that it can split a large node.
+        spread = F.xxhash64("node").alias("spread")
+        rows.select("*", spread).join(nodes.where("size > 1").select("*", spread), ["node", "spread"]).drop("spread").write.parquet(
             path := join_path(folder, f"level-{level}")
         )
         rows = spark.read.parquet(path)
