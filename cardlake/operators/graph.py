@@ -28,7 +28,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     mins = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    above = sym.where(F.col("v") > F.col("u")).join(mins, "u")
+    # The hash beside the key makes Spark shuffle for the join itself, so that it can split a hub.
+    spread = F.xxhash64("u").alias("spread")
+    above = sym.where(F.col("v") > F.col("u")).select("*", spread).join(mins.select("*", spread), ["u", "spread"])
     return above.select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
