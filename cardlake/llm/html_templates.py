@@ -176,14 +176,14 @@ def _article(path: str | None, page: str | None) -> tuple[str]:
     if not path or path not in paths:
         path = ""  # a page outside the template of its host
     inside = [text for at, text in found if at == path or at.startswith(path + "/")]
-    return ("\n".join(inside),)
+    return ("\n\n".join(inside),)
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row of ``pages(page_id, url, html)``.
 
-    ``text`` holds the article's blocks in page order, one per line, and is empty for
-    null and empty pages and pages without an article. Pages that lack their host's
+    ``text`` holds the article's blocks in page order with an empty line between them,
+    and is empty for null and empty pages and pages without an article. Pages that lack their host's
     article slot give all text outside menus, adverts and other asides. Null urls
     share one host. Other columns are ignored, repeated rows stay, an empty table
     gives no rows.

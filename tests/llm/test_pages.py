@@ -47,5 +47,5 @@ def test_articles(spark):
     rows = [(i, f"http://host/{i}", page.replace("{i}", str(i))) for i in range(4)]
     rows += [(7, None, None), (8, "http://host/8", ""), (9, "bad url", "<p>alone <script>open"), (9, "bad url", "<p>alone <script>open")]
     found = sorted((r["page_id"], r["text"]) for r in html_templates.extract(_pages(spark, rows)).collect())
-    assert found == [(i, f"Head {i}\none & two\nthree 1 < 2") for i in range(4)] + [(7, ""), (8, ""), (9, "alone"), (9, "alone")]
+    assert found == [(i, f"Head {i}\n\none & two\n\nthree 1 < 2") for i in range(4)] + [(7, ""), (8, ""), (9, "alone"), (9, "alone")]
     assert html_templates.extract(_pages(spark, rows).limit(0)).collect() == []
