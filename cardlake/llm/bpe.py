@@ -1,10 +1,9 @@
 """Byte-level BPE encoding and decoding with a given vocabulary.
 
 Some pairs of neighbouring bytes occur inside no token of the vocabulary. No merge
-can ever join them, so each such pair is a certain cut: the fragments between the
-cuts are encoded by themselves and their ids are put one after another. Texts are
-first cut before spaces, where a word always ends; the pieces repeat, so their ids
-are remembered.
+can ever join them, so each such pair is a certain cut: a whole text is cut at all of
+them, the fragments are encoded by themselves and their ids are put one after another.
+Fragments repeat, so their ids are remembered.
 """
 
 from __future__ import annotations
@@ -24,11 +23,12 @@ from pyspark.sql import functions as F
 from cardlake.llm.texts import map_column
 
 # How byte-level BPE vocabularies of this kind part a text into words before merging.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# The same here, where white space would otherwise include four control characters.
 WORDS = regex.compile(
-    PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
+    r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+# White space of more than one byte.
+_WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 SHORT = 100
 
 
@@ -39,17 +39,12 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-# No word goes on from another character to a space.
-_BEFORE_SPACE = regex.compile(r"(?<=\S)(?= )")
-_WIDE_SPACE = re.compile(r"\s ")
-
-
 class ByteBpe(dict):
     """A byte-level BPE tokenizer read from the JSON text of a tokenizer file.
 
-    As a dict it maps fragments to the ids that they have after a space, up to a bound."""
+    As a dict it maps fragments to their ids, up to a bound."""
 
-    def __init__(self, definition: str, remembered: int = 200_000):
+    def __init__(self, definition: str, remembered: int = 400_000):
         spec = json.loads(definition)
         byte = _byte_characters()
         raw = lambda token: bytes(byte[c] for c in token)
@@ -61,9 +56,14 @@ class ByteBpe(dict):
         if made != sorted(made):
             raise ValueError("the ids of the vocabulary do not follow the order of its merges")
         ranks = {token: i for token, i in token_ids.items() if i not in self.special.values()}
-        self.merger = tiktoken.Encoding("fragments", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.merge = tiktoken.Encoding("fragments", pat_str=".+", mergeable_ranks=ranks, special_tokens={})._encode_single_piece
         joined = {pair for token in token_ids for pair in zip(token, token[1:])}
-        self.cuts = [[(a, b) not in joined for b in range(256)] for a in range(256)]
+        self.cuts = np.ones((256, 256), bool)
+        self.cuts[tuple(np.array(sorted(joined), int).reshape(-1, 2).T)] = False
+        # How words part depends on what follows white space and on what stands before an apostrophe,
+        # so these stay together, as do the bytes of one character.
+        self.cuts[list(b" \t\n\v\f\r")] = False
+        self.cuts[:, [ord("'"), *range(0x80, 0xC0)]] = False
         names = "|".join(map(re.escape, sorted(self.special, key=len, reverse=True)))
         self.split_special = re.compile(f"({names})").split if names else lambda text: [text]
         self.remembered = remembered
@@ -74,39 +74,38 @@ class ByteBpe(dict):
         for i, part in enumerate(self.split_special(text)):
             if i % 2:
                 found.append(np.int32(self.special[part]).tobytes())
-            elif _WIDE_SPACE.search(part):
-                first, *others = _BEFORE_SPACE.split(part)
-                found += [self._encode(first), *(self[x[1:]] for x in others)]
             else:
-                first, *others = part.split(" ")
-                found += [self._encode(first), *map(self.__getitem__, others)]
+                found += map(self.__getitem__, self.fragments(part))
         return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a list of ids; bytes that are no UTF-8 become replacement characters."""
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
-    def fragments(self, word: bytes) -> list[bytes]:
-        """Cuts between every two bytes that no token holds side by side."""
-        cuts = self.cuts
-        at = [0, *(i for i in range(1, len(word)) if cuts[word[i - 1]][word[i]]), len(word)]
-        return [word[a:b] for a, b in zip(at, at[1:])]
-
-    def __missing__(self, fragment: str) -> bytes:
-        ids = self._encode(" " + fragment)
+    def fragments(self, text: str) -> list[bytes]:
+        """Cuts a text between every two bytes that no token holds side by side."""
+        raw = text.encode()
+        codes = np.frombuffer(raw, np.uint8)
+        cut = self.cuts[codes[:-1], codes[1:]]
+        if len(raw) > len(text):
+            start = size = 0
+            for space in _WIDE_SPACE.finditer(text):
+                size += len(text[start : space.end()].encode())
+                start = space.end()
+                cut[size - 1 : size] = False
+        at = [0, *(np.flatnonzero(cut) + 1).tolist(), len(raw)]
+        return [raw[a:b] for a, b in zip(at, at[1:])]
+
+    def __missing__(self, fragment: bytes) -> bytes:
+        words = WORDS.findall(fragment.decode())
+        ids = self.merge(fragment) if len(words) == 1 else [i for word in words for i in self.merge(word.encode())]
+        ids = array("i", ids).tobytes()
         if len(fragment) < SHORT:
             if len(self) >= self.remembered:
                 self.clear()
             self[fragment] = ids
         return ids
 
-    def _encode(self, text: str) -> bytes:
-        if len(text) <= SHORT:
-            return array("i", self.merger.encode_ordinary(text)).tobytes()
-        merge = self.merger._encode_single_piece
-        words = (word.encode() for word in WORDS.findall(text))
-        return array("i", (i for word in words for fragment in self.fragments(word) for i in merge(fragment))).tobytes()
-
 
 @lru_cache(maxsize=1)
 def tokenizer(definition: str) -> ByteBpe:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import defaultdict
 
@@ -130,6 +131,17 @@ def test_encoding_equals_the_tokenizers_library(spark, docs):
         assert r["text"] == texts[r["doc_id"]]
 
 
+def test_cuts_change_no_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, ours = Tokenizer.from_file(path), bpe.ByteBpe(jobs.tokenizer_definition(path))
+    assert [x.decode() for x in ours.fragments("it's so, qzé\n\n#1")] == ["it's", " so", ",", " q", "z", "é", "\n\n#", "1"]
+    draw = random.Random(3)
+    parts = [*" \t\n\r'\"!?%#.,-=|019abqzxstrvmldSTÉ\x00\x1c\x85\xa0\u2003\u3000éàßΩж中日😀²½\u0301\u200d", "'re", "'ll", "\n\n", "  ", "word"]
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(1, 14)))
+        assert ours.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_personal_data_rules_and_field():
     text = TEXTS[11][1]
     assert [(k, text[a:b]) for k, a, b in personal_data.rule_spans(text)] == [
