@@ -18,25 +18,44 @@ from cardlake.session import join_path, run_dir
 def accept_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drops documents that the quality classifier, trained on the tables in ``root``, rejects."""
     scored = quality_trees.score(docs, jobs.quality_model(spark, root))
-    return docs.join(scored.where(F.col("score") < jobs.ACCEPTED).select("doc_id"), "doc_id", "left_anti")
+    return _without(docs, scored.select("doc_id", (F.col("score") >= jobs.ACCEPTED).alias("kept")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one of the documents that are equal up to white space."""
-    copies = exact_duplicates.exact_duplicates(docs).where("doc_id != keep_id")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    """Keeps one of the documents that are equal up to white space, and repeated rows of one document once."""
+    return _without(docs, exact_duplicates.exact_duplicates(docs).select("doc_id", "kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document of each group linked by at least 80% common five-word shingles."""
-    copies = near_duplicates.near_duplicates(docs).where("not kept")
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    return _without(docs, near_duplicates.near_duplicates(docs).select("doc_id", "kept"))
+
+
+def _without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Drops documents by ``verdicts(doc_id, kept)``, one per row of ``docs``.
+
+    If only some rows of an id are kept, it stays with each of its texts once. Rows
+    without an id cannot be told apart and stay.
+    """
+    counts = verdicts.groupBy("doc_id").agg(F.count_if("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    judged = _stored(counts.where("kept < rows and doc_id is not null"))
+    repeated = docs.join(judged.where("kept > 0").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(judged.select("doc_id"), "doc_id", "left_anti").unionByName(repeated)
+
+
+def _stored(ids: DataFrame) -> DataFrame:
+    """Writes decisions and reads them again: by their size Spark chooses whether it has to shuffle texts to join them."""
+    path = join_path(run_dir(ids.sparkSession, "decisions"), "ids")
+    ids.write.parquet(path)
+    return ids.sparkSession.read.parquet(path)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Takes documents by source weight, some twice and some not at all."""
-    copies = mixing.mix(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies.withColumnRenamed("copies", "copies of it"), "doc_id")
+    """Takes documents by source weight, some twice and some not at all.
+
+    Rows that share an id, or have none, are all taken as often as the most taken of them."""
+    taken = mixing.mix(docs).groupBy(F.col("doc_id").alias("id of it")).agg(F.max("copies").alias("copies of it"))
+    repeated = docs.join(_stored(taken.where("`copies of it` > 0")), F.expr("doc_id <=> `id of it`"))
     return repeated.withColumn("copies of it", F.explode(F.sequence(F.lit(1), "copies of it"))).select(
         *(F.col(f"`{name}`") for name in docs.columns)
     )
