@@ -55,7 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Rows that share an id, or have none, are all taken as often as the most taken of them."""
     taken = mixing.mix(docs).groupBy(F.col("doc_id").alias("id of it")).agg(F.max("copies").alias("copies of it"))
-    repeated = docs.join(_stored(taken.where("`copies of it` > 0")), F.expr("doc_id <=> `id of it`"))
+    repeated = docs.join(taken.where("`copies of it` > 0"), F.expr("doc_id <=> `id of it`"))
     return repeated.withColumn("copies of it", F.explode(F.sequence(F.lit(1), "copies of it"))).select(
         *(F.col(f"`{name}`") for name in docs.columns)
     )
