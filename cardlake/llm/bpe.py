@@ -44,7 +44,7 @@ class ByteBpe(dict):
 
     As a dict it maps fragments to their ids, up to a bound."""
 
-    def __init__(self, definition: str, remembered: int = 400_000):
+    def __init__(self, definition: str, remembered: int = 150_000):
         spec = json.loads(definition)
         byte = _byte_characters()
         raw = lambda token: bytes(byte[c] for c in token)
