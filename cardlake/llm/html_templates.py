@@ -3,8 +3,9 @@
 The containers of a page (its body, sections, lists and so on, each in the context
 of those around it) are the tokens of a template. Tokens that occur equally often on
 every page of a host form an equivalence class; classes whose tokens stand once on
-each of their pages nest into the host's template. The innermost class that still
-holds the running text is the slot of the article, and its blocks are extracted.
+each of their pages nest into the host's template. Its slots are the places directly
+inside its tokens. Slots with the same text on all pages belong to the template, and
+the blocks of all others are extracted.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ import html as markup
 import re
 from collections import Counter
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.texts import map_column
@@ -123,68 +126,64 @@ def blocks(page: str) -> tuple[list[tuple[str, str]], Counter[str]]:
     return found, paths
 
 
-def _tokens(page: str | None) -> tuple[list[dict]]:
-    """Each path of a page with its occurrences and the characters of text inside."""
+def _hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+
+
+def _slots(page: str | None) -> tuple[list[dict], int]:
+    """The paths of a page with their occurrences and the text directly inside, and the text of the whole page, as hashes."""
     found, paths = blocks(page or "")
-    inside: Counter[str] = Counter()
+    inside: dict[str, list[str]] = {path: [] for path in paths}
     for path, text in found:
-        while True:
-            inside[path] += len(text)
-            if not path:
-                break
-            path = path.rpartition("/")[0]
-    return ([{"path": p, "times": n, "chars": inside[p]} for p, n in paths.items()],)
+        inside[path].append(text)
+    slots = [{"path": _hash(path), "times": n, "text": _hash("\n".join(inside[path]))} for path, n in paths.items()]
+    return slots, _hash("\n".join(text for _, text in found))
 
 
-def deduce_templates(pages: DataFrame, share: float = 0.7) -> DataFrame:
-    """The article's path for every ``host`` of ``pages(host, page_id, html)``.
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """``host`` and ``fixed``, the hashes of the paths whose text belongs to the template, for ``pages(host, html)``.
 
-    Two tokens are in one class if their occurrences agree on every page, which two
-    sums of random numbers per page tell: they combine before the shuffle, however
-    many pages a host has. A class belongs to the template if its tokens stand once on
-    each page they are on, and those are at least half of the host's pages. Of the
-    classes with at least ``share`` of the host's text the innermost is chosen.
+    The tokens of a class are on the same pages, so each can be judged by itself: it
+    is in the template if it stands once on each page it is on, and those are at least
+    half of the host's pages. Its text is fixed if different pages have the same.
+    All this combines before the shuffle, however many pages a host has.
     """
     seen = map_column(
-        pages.select("host", "page_id", "html"), lambda: _tokens, "tokens array<struct<path: string, times: long, chars: long>>"
+        pages.select("host", "html"), lambda: _slots, "slots array<struct<path: long, times: long, text: long>>, page long"
     )
-    noise = [F.pmod(F.xxhash64(F.lit(i), "page_id"), F.lit(2**31)) for i in (1, 2)]
-    tokens = (
-        seen.select("host", *(n.alias(f"noise{i}") for i, n in enumerate(noise)), F.inline("tokens"))
+    slots = (
+        seen.select("host", "page", F.inline("slots"))
         .groupBy("host", "path")
         .agg(
             F.count(F.lit(1)).alias("pages"),
             F.sum("times").alias("times"),
-            F.sum("chars").alias("chars"),
-            F.struct(*(F.sum(F.col("times") * F.col(f"noise{i}")) for i in range(2))).alias("vector"),
+            ((F.min("page") != F.max("page")) & (F.min("text") == F.max("text"))).alias("same"),
         )
     )
-    # The empty path stands for the whole page, so its row has the totals of the host.
-    host = Window.partitionBy("host")
-    whole = lambda name: F.max(F.when(F.col("path") == "", F.col(name))).over(host)
-    tokens = tokens.withColumns({"all_pages": whole("pages"), "all_chars": whole("chars")})
-    depth = F.size(F.split("path", "/"))
-    valid = tokens.where((F.col("times") == F.col("pages")) & (F.col("pages") * 2 >= F.col("all_pages")))
-    classes = valid.where(F.col("chars") >= F.lit(share) * F.col("all_chars")).groupBy("host", "vector").agg(
-        F.max(F.struct(depth.alias("depth"), "chars", "path")).alias("innermost")
+    # The empty path stands for the whole page, so it is on all pages of the host.
+    return (
+        slots.groupBy("host")
+        .agg(F.max("pages").alias("all"), F.collect_list(F.when(F.expr("same and times = pages"), F.struct("path", "pages"))).alias("fixed"))
+        .select("host", F.expr("transform(filter(fixed, x -> x.pages * 2 >= all), x -> x.path)").alias("fixed"))
     )
-    return classes.groupBy("host").agg(F.max("innermost").alias("innermost")).select("host", F.col("innermost.path").alias("path"))
 
 
-def _article(path: str | None, page: str | None) -> tuple[str]:
-    found, paths = blocks(page or "")
-    if not path or path not in paths:
-        path = ""  # a page outside the template of its host
-    inside = [text for at, text in found if at == path or at.startswith(path + "/")]
-    return ("\n\n".join(inside),)
+def _article(fixed: np.ndarray | None, page: str | None) -> tuple[str]:
+    found, _ = blocks(page or "")
+    known = set() if fixed is None else set(fixed.tolist())
+    own = [text for path, text in found if _hash(path) not in known]
+    # Copies of one article have the same text too, so what is most of a page is never left out.
+    if 2 * sum(map(len, own)) < sum(len(text) for _, text in found):
+        own = [text for _, text in found]
+    return ("\n\n".join(own),)
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every row of ``pages(page_id, url, html)``.
 
     ``text`` holds the article's blocks in page order with an empty line between them,
-    and is empty for null and empty pages and pages without an article. Pages that lack their host's
-    article slot give all text outside menus, adverts and other asides. Null urls
+    and is empty for null and empty pages and pages without an article. Pages of a host
+    with no other pages to compare give all text outside menus, adverts and other asides. Null urls
     share one host. Other columns are ignored, repeated rows stay, an empty table
     gives no rows.
     """
@@ -194,4 +193,4 @@ def extract(pages: DataFrame) -> DataFrame:
     deduce_templates(pages).write.parquet(templates)
     # Spark sends the templates to every task or shuffles, by the size of the written table.
     placed = pages.join(pages.sparkSession.read.parquet(templates), "host", "left")
-    return map_column(placed.select("page_id", "url", "path", "html"), lambda: _article, "text string", inputs=2)
+    return map_column(placed.select("page_id", "url", "fixed", "html"), lambda: _article, "text string", inputs=2)

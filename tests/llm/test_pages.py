@@ -49,3 +49,18 @@ def test_articles(spark):
     found = sorted((r["page_id"], r["text"]) for r in html_templates.extract(_pages(spark, rows)).collect())
     assert found == [(i, f"Head {i}\n\none & two\n\nthree 1 < 2") for i in range(4)] + [(7, ""), (8, ""), (9, "alone"), (9, "alone")]
     assert html_templates.extract(_pages(spark, rows).limit(0)).collect() == []
+
+
+def test_headline_and_lead_outside_the_body_container(spark):
+    page = (
+        "<body><div class='top'>The Daily Page</div><article><h1>Head {i}</h1><p>Lead {i}</p><div class='body'><p>"
+        + "text {i} " * 40 + "</p></div></article><div class='end'>All rights reserved</div></body>"
+    )
+    rows = [(i, f"http://host/{i}", page.replace("{i}", str(i))) for i in range(4)]
+    # One page alone, mostly a list, and two copies of an article that differ in their date.
+    rows.append((4, "http://single/", "<article><h1>Head</h1><ul><li>" + "item " * 40 + "</ul><p>End</article>"))
+    rows += [(i, f"http://copies/{i}", f"<div>{i} May</div><article><p>" + "same " * 40 + "</article>") for i in (5, 6)]
+    found = {r["page_id"]: r["text"] for r in html_templates.extract(_pages(spark, rows)).collect()}
+    assert found == {i: f"Head {i}\n\nLead {i}\n\n" + " ".join([f"text {i}"] * 40) for i in range(4)} | {
+        4: "Head\n\n" + " ".join(["item"] * 40) + "\n\nEnd"
+    } | {i: f"{i} May\n\n" + " ".join(["same"] * 40) for i in (5, 6)}
