@@ -31,7 +31,7 @@ CONTAINERS = {
 }
 # Containers that are never part of an article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"}
-# Words in a container's class or id that say the same.
+# Words in a container's class or id that say the same, unless it holds most of a page's main text.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
@@ -43,6 +43,9 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
     "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+# Containers whose class or id says what is around or inside them, as in "with-sidebar".
+WHOLE = {"body", "main", "article"}
+_MAIN = re.compile(r"/(?:main|article)\.")
 _NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
 _QUOTED = re.compile(r"""[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>""")
 _LABELS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -91,14 +94,16 @@ def blocks(page: str) -> tuple[list[tuple[str, str]], Counter[str]]:
 
     Character references are decoded and white space becomes single spaces. Text in
     menus, forms, adverts and other asides is left out."""
-    found: list[tuple[str, str]] = []
+    found: list[tuple[str, str, tuple[int, ...]]] = []
     paths: Counter[str] = Counter({"": 1})
-    stack: list[tuple[str, str, bool]] = []
-    path, aside, line = "", False, []
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    # ``named`` numbers the containers around a place that are asides by their class or id.
+    path, aside, named, line = "", False, (), []
+    asides = 0
 
     def end_block() -> None:
         if line and (text := " ".join(markup.unescape("".join(line)).split())):
-            found.append((path, text))
+            found.append((path, text, named))
         line.clear()
 
     for text, tag in _tags(page):
@@ -112,18 +117,27 @@ def blocks(page: str) -> tuple[list[tuple[str, str]], Counter[str]]:
         if name not in CONTAINERS:
             continue
         if tag[0] == "/":
-            if any(name == x for x, _, _ in stack):
+            if any(name == x[0] for x in stack):
                 while stack.pop()[0] != name:
                     pass
-                path, aside = stack[-1][1:] if stack else ("", False)
+                path, aside, named = stack[-1][1:] if stack else ("", False, ())
             continue
         labels = " ".join(sorted("".join(x[1:]) for x in _LABELS.findall(tag)))
-        aside = aside or name in ASIDE or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels.lower()))
+        aside = aside or name in ASIDE
+        if name not in WHOLE and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels.lower())):
+            named += (asides,)
+            asides += 1
         path = f"{path}/{name}.{re.sub('[0-9]+', '0', labels)}"
-        stack.append((name, path, aside))
+        stack.append((name, path, aside, named))
         paths[path] += 1
     end_block()
-    return found, paths
+    main = [x for x in found if _MAIN.search(x[0])] or found
+    sizes: Counter[int] = Counter()
+    for _, text, named in main:
+        for i in named:
+            sizes[i] += len(text)
+    most = sum(len(text) for _, text, _ in main) / 2
+    return [(path, text) for path, text, named in found if all(sizes[i] > most for i in named)], paths
 
 
 def _hash(text: str) -> int:

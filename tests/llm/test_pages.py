@@ -64,3 +64,14 @@ def test_headline_and_lead_outside_the_body_container(spark):
     assert found == {i: f"Head {i}\n\nLead {i}\n\n" + " ".join([f"text {i}"] * 40) for i in range(4)} | {
         4: "Head\n\n" + " ".join(["item"] * 40) + "\n\nEnd"
     } | {i: f"{i} May\n\n" + " ".join(["same"] * 40) for i in (5, 6)}
+
+
+@pytest.mark.parametrize("around", ['<body class="no-sidebar">', '<main class="with-sidebar">', '<article class="post has-comments">', '<div id="search-page">'])
+def test_a_word_in_the_class_of_the_whole_discards_no_article(around):
+    page = around + "<h1>Head</h1><p>" + "text " * 20 + '</p><div class="sidebar">links</div>'
+    assert [text for _, text in html_templates.blocks(page)[0]] == ["Head", " ".join(["text"] * 20)]
+
+
+def test_a_long_advert_beside_a_short_article_is_left_out():
+    page = '<div class="ad">' + "buy " * 20 + "</div><article><p>short</article>"
+    assert [text for _, text in html_templates.blocks(page)[0]] == ["short"]
