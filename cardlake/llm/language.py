@@ -8,13 +8,15 @@ then four, down to single ones. The language with the highest sum wins.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.llm.samples import sample, with_texts
+from cardlake.llm.samples import sample_evenly, uniform, with_texts
 from cardlake.llm.texts import map_column, whole_text
+from cardlake.session import join_path, run_dir
 
 LONGEST = 5
 UNKNOWN = "und"
@@ -29,35 +31,35 @@ class LanguageModel:
         at = {language: i for i, language in enumerate(self.languages)}
         self.words: dict[str, int] = {}
         self.grams: dict[str, int] = {}
-        words, grams = [], []
+        words, grams = array("q"), array("q")
         for (language, word), n in counts.items():
-            words.append((self.words.setdefault(word, len(self.words)), at[language], n))
+            words.extend((self.words.setdefault(word, len(self.words)), at[language], n))
             for length in range(1, LONGEST + 1):
                 for gram in _grams(word, length):
-                    grams.append((self.grams.setdefault(gram, len(self.grams)), at[language], n))
-        self.word_scores = self._log_shares(words, np.zeros(len(self.words), int)).tolist()
-        self.gram_scores = self._log_shares(grams, np.fromiter(map(len, self.grams), int, len(self.grams))).tolist()
+                    grams.extend((self.grams.setdefault(gram, len(self.grams)), at[language], n))
+        self.word_scores = self._log_shares(words, np.zeros(len(self.words), int))
+        self.gram_scores = self._log_shares(grams, np.fromiter(map(len, self.grams), int, len(self.grams)))
 
-    def _log_shares(self, entries: list[tuple[int, int, int]], kind: np.ndarray, smoothing: float = 0.5) -> np.ndarray:
-        """Each row's log share of its language's counts within its kind."""
+    def _log_shares(self, entries: array, kind: np.ndarray, smoothing: float = 0.5) -> np.ndarray:
+        """Each row's log share of its language's counts within its kind. ``entries`` holds row, language and count in turn."""
         table = np.full((len(kind), len(self.languages)), smoothing)
         if entries:
-            row, column, n = np.array(entries).T
+            row, column, n = np.frombuffer(entries, np.int64).reshape(-1, 3).T
             np.add.at(table, (row, column), n)
         for k in np.unique(kind):
             table[kind == k] /= table[kind == k].sum(axis=0)
         return np.log(table)
 
-    def word(self, word: str) -> list[float]:
+    def word(self, word: str) -> np.ndarray:
         """Scores of one lower-case word by language."""
         known = self.words.get(word)
         if known is not None:
             return self.word_scores[known]
         for length in range(min(LONGEST, len(word) + 2), 0, -1):
-            found = [self.gram_scores[self.grams[g]] for g in _grams(word, length) if g in self.grams]
+            found = [self.grams[g] for g in _grams(word, length) if g in self.grams]
             if found:
-                return [sum(scores) / len(found) for scores in zip(*found)]
-        return [0.0] * len(self.languages)
+                return self.gram_scores[found].mean(axis=0)
+        return np.zeros(len(self.languages))
 
 
 def _grams(word: str, length: int) -> list[str]:
@@ -97,13 +99,21 @@ class Scorer(dict):
 
 def train(docs: DataFrame, max_documents: int = 20_000, max_words: int = 30_000) -> LanguageModel:
     """Learns from the whole texts of at most ``max_documents`` rows of ``docs(doc_id, text, lang)``
-    whose language is not null, keeping the ``max_words`` most frequent pairs of word and language."""
-    rows = sample(docs.where("lang is not null").select("doc_id", "lang"), max_documents)
+    whose language is not null, keeping about ``max_words`` most frequent words of each language.
+
+    Every language gets an equal part of the documents, or all it has, so frequent ones push out no rare one."""
+    rows = sample_evenly(docs.where("lang is not null").select("doc_id", "lang"), max_documents, "lang")
     words = with_texts(rows, docs).select(
         "lang", F.explode(F.split(F.lower(whole_text()), r"[^\p{L}]+")).alias("word")
     )
-    counts = words.where("word != ''").groupBy("lang", "word").count()
-    top = counts.orderBy(F.desc("count"), "lang", "word").limit(max_words)
+    path = join_path(run_dir(docs.sparkSession, "languages"), "words")
+    words.where("word != ''").groupBy("lang", "word").count().write.parquet(path)
+    counts = docs.sparkSession.read.parquet(path)
+    # Words of equal counts share a range of places, so no language has to be sorted as a whole.
+    above = Window.partitionBy("lang").orderBy(F.desc("count")).rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.groupBy("lang", "count").agg(F.count(F.lit(1)).alias("ties"))
+    places = places.withColumn("above", F.coalesce(F.sum("ties").over(above), F.lit(0)))
+    top = counts.join(F.broadcast(places), ["lang", "count"]).where(F.col("above") + uniform("word") * F.col("ties") < max_words)
     return LanguageModel({(r["lang"], r["word"]): r["count"] for r in top.collect()})
 
 

@@ -16,6 +16,20 @@ def sample(rows: DataFrame, bound: int, seed: int = 29) -> DataFrame:
     return rows.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(bound)
 
 
+def uniform(name: str, seed: int = 29) -> Column:
+    """A repeatable number from 0 to below 1 for each value of a column."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), name), 11) / F.lit(2.0**53)
+
+
+def sample_evenly(rows: DataFrame, bound: int, group: str) -> DataFrame:
+    """At most ``bound`` rows, about as many of each of a few groups; small groups come whole.
+
+    A row's number times the size of its group is its expected place within the group."""
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("group_size"))
+    placed = rows.join(F.broadcast(sizes), group)
+    return placed.orderBy(uniform("doc_id") * F.col("group_size"), "doc_id").limit(bound).select(*rows.columns)
+
+
 def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """Adds ``text`` to sampled rows. The sample is bounded, so each task gets all of it and no text is shuffled."""
     return docs.select("doc_id", "text").join(F.broadcast(rows), "doc_id")

@@ -152,6 +152,16 @@ def test_personal_data_rules_and_field():
     assert sum(field.spans(t) == spans for t, spans in unseen) >= 190
 
 
+def test_frequent_languages_push_out_no_rare_one(spark):
+    rows = [(i, " ".join(f"the{chr(97 + k % 26)}{chr(97 + i % 26)}" for k in range(60)), "en") for i in range(300)]
+    rows += [(1000 + i, "el perro come una manzana en la casa", "es") for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for limits in ({"max_words": 50}, {"max_documents": 10}):
+        model = language.train(docs, **limits)
+        assert model.languages == ["en", "es"]
+        assert language.Scorer(model)("la manzana en una casa")[0] == "es"
+
+
 def test_rule_counts():
     hashes = line_quality_rules.WordHashes()
     block = "a b c d e f g h"
