@@ -3,7 +3,8 @@
 A document is the set of its word shingles. Each of several independent trees
 starts with all distinct sets and branches them by a minwise shingle, so two sets
 follow the same branch with a probability equal to their similarity. Small nodes
-are compared exhaustively on minwise signatures; large ones branch again. Sets that
+are compared exhaustively on minwise signatures; large ones branch again, and their
+sets start in more trees, since each level can part a pair. Sets that
 look similar in some node form a candidate group, and only within these are whole
 sets compared: every link that decides a result is an exact one.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.texts import WordHashes, map_column, window_hashes
@@ -24,8 +25,20 @@ from cardlake.operators.graph import connected_components
 from cardlake.session import join_path, run_dir
 
 TREES, LEVELS = 8, 8
-# One odd multiplier per minwise hash function, from a fixed seed.
-_FACTORS = np.random.default_rng(11).integers(0, 2**63, TREES * LEVELS, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def _factors(count: int, seed: int) -> np.ndarray:
+    """One odd multiplier per minwise hash function."""
+    return np.random.default_rng(seed).integers(0, 2**63, count, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+_FACTORS = _factors(TREES * LEVELS, 11)
+
+
+def trees_needed(depth: int, share: float) -> int:
+    """Trees in which all but one of 3,000 pairs with a similarity of ``share`` stay together for ``depth`` levels at least once."""
+    apart = 1 - share**depth
+    return max(TREES, math.ceil(math.log(1 / 3000) / math.log(apart))) if apart > 0 else TREES
 
 
 def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
@@ -40,11 +53,11 @@ def shingles(text: str | None, width: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(window_hashes(hashes.of(words), width))
 
 
-def signature(shingle_set: np.ndarray) -> np.ndarray:
+def signature(shingle_set: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
     """The least value of each minwise hash function over a set."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint32).max, np.uint32)
+    least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     for start in range(0, len(shingle_set), 4096):
-        block = (shingle_set[None, start : start + 4096] * _FACTORS[:, None]) >> np.uint64(32)
+        block = (shingle_set[None, start : start + 4096] * factors[:, None]) >> np.uint64(32)
         np.minimum(least, block.min(axis=1).astype(np.uint32), out=least)
     return least
 
@@ -64,7 +77,8 @@ def near_duplicates(
     Equal sets are one member of the join, so copies cost nothing there. A pair just
     at the threshold is missed with a probability below one in a thousand, unless
     other links connect it. Nodes above ``node_size`` sets branch on, up to eight
-    levels; sets still together then go into one candidate group. Groups of more than
+    levels, and their sets get as many more trees as their depth takes; sets still
+    together after the last level go into one candidate group. Groups of more than
     ``part_size`` shingles are compared in parts, with the same result.
     """
     spark = docs.sparkSession
@@ -91,7 +105,7 @@ def near_duplicates(
     profiles.where("set_key is not null").groupBy("set_key").agg(least).select("set_key", "first.*").write.parquet(members)
     members = spark.read.parquet(members)
 
-    groups = connected_components(_candidates(members.select("doc_id", "minwise"), percent, node_size, folder))
+    groups = connected_components(_candidates(docs, members.select("doc_id", "minwise"), width, percent, node_size, folder))
     placed = groups.join(members.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     sizes = placed.groupBy("component_id").agg(F.ceil(F.sum("n_shingles") / part_size).alias("parts"))
     placed = placed.join(sizes, "component_id").select(
@@ -116,14 +130,12 @@ def near_duplicates(
     )
 
 
-def _candidates(members: DataFrame, percent: int, node_size: int, folder: str) -> DataFrame:
-    """Edges ``(a, b)`` that connect sets which look similar in some node of some tree."""
-    spark = members.sparkSession
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    rows = members.select("doc_id", "minwise", tree).select(
-        "doc_id", F.slice("minwise", F.col("tree") * LEVELS + 1, LEVELS).alias("path"), F.col("tree").cast("long").alias("node")
-    )
-    small, edges = [], []
+def _branch(rows: DataFrame, node_size: int, folder: str) -> tuple[DataFrame, list[DataFrame]]:
+    """Branches the sets in ``rows(doc_id, path, node)``, where ``node`` is the number of a tree.
+
+    Returns the members of small nodes, and for each level those of its large nodes with the first of them."""
+    spark = rows.sparkSession
+    leaves, large = None, []
     for level in range(LEVELS):
         rows = rows.withColumn("node", F.xxhash64("node", F.element_at("path", level + 1)))
         nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("first"))
@@ -133,16 +145,53 @@ def _candidates(members: DataFrame, percent: int, node_size: int, folder: str) -
             path := join_path(folder, f"level-{level}")
         )
         rows = spark.read.parquet(path)
-        small.append(rows.where(F.col("size") <= node_size).select("doc_id", "node"))
+        small = rows.where(F.col("size") <= node_size).select("doc_id", "node")
+        leaves = small if leaves is None else leaves.unionByName(small)
         rows = rows.where(F.col("size") > node_size)
         if rows.isEmpty():
             break
-        if level == LEVELS - 1:
-            edges.append(rows.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+        large.append(rows.select("doc_id", "first"))
         rows = rows.select("doc_id", "path", "node")
-    leaves = small[0]
-    for other in small[1:]:
-        leaves = leaves.unionByName(other)
+    return leaves, large
+
+
+def _paths(signatures: DataFrame, first: int, trees: Column) -> DataFrame:
+    """A row for each set in ``signatures(doc_id, minwise)`` and each tree from ``first`` to below ``trees``."""
+    tree = F.explode(F.sequence(F.lit(first), trees - 1)).alias("tree")
+    return signatures.select("doc_id", "minwise", tree).select(
+        "doc_id",
+        F.slice("minwise", (F.col("tree") - first) * LEVELS + 1, LEVELS).alias("path"),
+        F.col("tree").cast("long").alias("node"),
+    )
+
+
+def _candidates(docs: DataFrame, members: DataFrame, width: int, percent: int, node_size: int, folder: str) -> DataFrame:
+    """Edges ``(a, b)`` that connect sets which look similar in some node of some tree."""
+    leaves, large = _branch(_paths(members, 0, F.lit(TREES)), node_size, join_path(folder, "trees"))
+    last = large[LEVELS - 1 :]
+    # Sets in a large node of one level reach the next one at least.
+    needed = [trees_needed(min(level + 2, LEVELS), percent / 100) for level in range(len(large))]
+    deep = [rows.select("doc_id", F.lit(n).alias("trees")) for rows, n in zip(large, needed) if n > TREES]
+    if deep:
+        found = deep[0]
+        for other in deep[1:]:
+            found = found.unionByName(other)
+        factors = _factors((max(needed) - TREES) * LEVELS, 12)
+
+        def describe():
+            hashes = WordHashes()
+            return lambda trees, text: (
+                signature(shingles(text, width, hashes), factors[: (trees - TREES) * LEVELS]).view(np.int32), trees
+            )
+
+        texts = docs.join(found.groupBy("doc_id").agg(F.max("trees").alias("of")), "doc_id").select("doc_id", "of", "text")
+        more = join_path(folder, "more-signatures")
+        map_column(texts, describe, "minwise array<int>, trees int", inputs=2).write.parquet(more)
+        rows = _paths(docs.sparkSession.read.parquet(more), TREES, F.col("trees"))
+        others, large = _branch(rows, node_size, join_path(folder, "more-trees"))
+        leaves = leaves.unionByName(others)
+        last += large[LEVELS - 1 :]
+    edges = [rows.select(F.col("doc_id").alias("a"), F.col("first").alias("b")) for rows in last]
 
     share = percent / 100
     enough = TREES * LEVELS * share - 4.3 * math.sqrt(TREES * LEVELS * share * (1 - share))

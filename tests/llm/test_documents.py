@@ -99,6 +99,17 @@ def test_near_duplicates_match_all_pairs(spark, limits):
     assert {r["doc_id"]: r["component_id"] for r in rows} == _linked(texts, 3, 85)
 
 
+def test_near_duplicates_in_a_large_family_are_found(spark):
+    common = [f"common{i}" for i in range(80)]
+    rows = []
+    for pair in range(150):  # 89 of 111 words are the same within a pair, 80 of 120 in the whole family
+        both = common + [f"both{pair}x{i}" for i in range(9)]
+        rows += [(2 * pair + k, " ".join(both + [f"own{pair}x{k}x{i}" for i in range(11)])) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs, width=1, percent=80, node_size=10).collect()
+    assert [r["doc_id"] for r in found if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_mix_meets_every_target(docs):
     rows = mixing.mix(docs.where("doc_id is not null")).collect()
     again = mixing.mix(docs.where("doc_id is not null").repartition(5)).collect()
