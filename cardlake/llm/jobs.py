@@ -6,15 +6,28 @@ production parameters and returns one row per document or page.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import bpe, exact_duplicates, html_templates, language, line_quality_rules, mixing, near_duplicates, personal_data, quality_trees, warc
+from cardlake.llm import (
+    bpe,
+    exact_duplicates,
+    html_templates,
+    language,
+    line_quality_rules,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_trees,
+    vector_codes,
+    warc,
+)
 from cardlake.llm.samples import remainder
 from cardlake.llm.texts import read
-from cardlake.session import run_dir
+from cardlake.session import join_path, run_dir
 
 # Documents with at least this quality score are accepted.
 ACCEPTED = 0.3
@@ -101,6 +114,19 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     return html_templates.extract(read(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Codes every embedding by four codebooks of 256 entries, with its error, that of its label and a digest of the codebooks."""
+    coded, books = vector_codes.compress(read(spark, root, "embeddings"))
+    path = join_path(run_dir(spark, "vector-codes"), "codes")
+    coded.write.parquet(path)
+    coded = spark.read.parquet(path)
+    errors = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    numbers = ",".join(map(str, books.ravel().tolist()))
+    return coded.join(errors, F.expr("label <=> of")).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(numbers.encode()).hexdigest()).alias("codebooks_sha256")
+    )
+
+
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     """Finds personal data in every document: counts and a digest of what the fixed rules find, and the places of all spans."""
     found = personal_data.find(read(spark, root, "documents"))
