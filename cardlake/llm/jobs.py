@@ -22,6 +22,7 @@ from cardlake.llm import (
     near_duplicates,
     personal_data,
     quality_trees,
+    repeated_passages,
     vector_codes,
     warc,
 )
@@ -114,6 +115,12 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
     return html_templates.extract(read(spark, root, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
+def passages_kept_once(spark: SparkSession, root: str) -> DataFrame:
+    """Removes from every document what it shares with an earlier one over 13 words or more, and reports a digest of the rest."""
+    kept = repeated_passages.remove_repeated_passages(read(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Codes every embedding by four codebooks of 256 entries, with its error, that of its label and a digest of the codebooks."""
     coded, books = vector_codes.compress(read(spark, root, "embeddings"))

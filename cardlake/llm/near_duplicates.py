@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.texts import WordHashes, map_column, window_hashes
+from cardlake.llm.texts import WordHashes, groups, map_column, window_hashes
 from cardlake.operators.graph import connected_components
 from cardlake.session import join_path, run_dir
 
@@ -105,8 +105,8 @@ def near_duplicates(
     profiles.where("set_key is not null").groupBy("set_key").agg(least).select("set_key", "first.*").write.parquet(members)
     members = spark.read.parquet(members)
 
-    groups = connected_components(_candidates(docs, members.select("doc_id", "minwise"), width, percent, node_size, folder))
-    placed = groups.join(members.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+    similar = connected_components(_candidates(docs, members.select("doc_id", "minwise"), width, percent, node_size, folder))
+    placed = similar.join(members.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     sizes = placed.groupBy("component_id").agg(F.ceil(F.sum("n_shingles") / part_size).alias("parts"))
     placed = placed.join(sizes, "component_id").select(
         F.col("node").alias("doc_id"), F.col("component_id").alias("group"), "parts"
@@ -197,7 +197,7 @@ def _candidates(docs: DataFrame, members: DataFrame, width: int, percent: int, n
     enough = TREES * LEVELS * share - 4.3 * math.sqrt(TREES * LEVELS * share * (1 - share))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, signatures in _groups(batches, 1):
+        for _, ids, signatures in groups(batches, 1):
             signs = np.stack([np.asarray(s) for s in signatures.to_numpy(zero_copy_only=False)])
             pairs = _spanning(len(ids), lambda i, rest: (signs[rest] == signs[i]).sum(axis=1) >= enough)
             if pairs:
@@ -263,7 +263,7 @@ def _compare_parts(sets: DataFrame, percent: int) -> DataFrame:
     """Clusters the sets of each part, as ``doc_id`` and the smallest id of its cluster; only sets that ask are compared with others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, asks, ids, found in _groups(batches, 2):
+        for _, _, asks, ids, found in groups(batches, 2):
             ids, asks = ids.to_numpy(), asks.to_numpy(zero_copy_only=False)
             clusters = cluster([np.frombuffer(x, np.uint64) for x in found.to_pylist()], percent, asks)
             least = np.full(len(ids), np.iinfo(np.int64).max)
@@ -314,32 +314,3 @@ def _spanning(count: int, similar) -> list[tuple[int, int]]:
             reached += new
             rest = rest[~linked]
     return pairs
-
-
-def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.Array]]:
-    """The columns of each run of rows that agree in the first ``keys`` columns; rows must come sorted by them."""
-    waiting: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        columns = [batch.column(i).to_numpy() for i in range(keys)]
-        change = np.zeros(max(0, batch.num_rows - 1), bool)
-        for c in columns:
-            change |= c[1:] != c[:-1]
-        cuts = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
-        for start, stop in zip(cuts, cuts[1:]):
-            if start == stop:
-                continue
-            key = tuple(c[start] for c in columns)
-            if waiting and key != last:
-                yield _columns(waiting)
-                waiting = []
-            waiting.append(batch.slice(start, stop - start))
-            last = key
-    if waiting:
-        yield _columns(waiting)
-
-
-def _columns(parts: list[pa.RecordBatch]) -> list[pa.Array]:
-    if len(parts) == 1:
-        return parts[0].columns
-    return [pa.concat_arrays([p.column(i) for p in parts]) for i in range(parts[0].num_columns)]

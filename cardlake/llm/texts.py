@@ -48,7 +48,7 @@ def map_column(
         function = make()
         for batch in batches:
             values = batch.columns[len(kept) :]
-            for start, stop in _slices(values[-1]):
+            for start, stop in slices(values[-1]):
                 rows = list(map(function, *(_python(v.slice(start, stop - start)) for v in values)))
                 columns = list(zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays(
@@ -60,7 +60,7 @@ def map_column(
     return df.mapInArrow(run, out)
 
 
-def _slices(values: pa.Array, budget: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(values: pa.Array, budget: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Cuts an array into runs of at least one row and about ``budget`` bytes or numbers."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     start = size = 0
@@ -82,6 +82,35 @@ def _python(values: pa.Array) -> Iterable:
     return (numbers[a:b] if ok else None for a, b, ok in zip(offsets, offsets[1:], known))
 
 
+def groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[pa.Array]]:
+    """The columns of each run of rows that agree in the first ``keys`` columns; rows must come sorted by them."""
+    waiting: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        columns = [batch.column(i).to_numpy() for i in range(keys)]
+        change = np.zeros(max(0, batch.num_rows - 1), bool)
+        for c in columns:
+            change |= c[1:] != c[:-1]
+        cuts = [0, *(np.flatnonzero(change) + 1).tolist(), batch.num_rows]
+        for start, stop in zip(cuts, cuts[1:]):
+            if start == stop:
+                continue
+            key = tuple(c[start] for c in columns)
+            if waiting and key != last:
+                yield _columns(waiting)
+                waiting = []
+            waiting.append(batch.slice(start, stop - start))
+            last = key
+    if waiting:
+        yield _columns(waiting)
+
+
+def _columns(parts: list[pa.RecordBatch]) -> list[pa.Array]:
+    if len(parts) == 1:
+        return parts[0].columns
+    return [pa.concat_arrays([p.column(i) for p in parts]) for i in range(parts[0].num_columns)]
+
+
 class WordHashes(dict):
     """64-bit hashes of words (bytes), remembered up to a bound."""
 
