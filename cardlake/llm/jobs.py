@@ -23,6 +23,7 @@ from cardlake.llm import (
     personal_data,
     quality_trees,
     repeated_passages,
+    token_alignment,
     vector_codes,
     warc,
 )
@@ -121,6 +122,22 @@ def passages_kept_once(spark: SparkSession, root: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, root: str, tokenizer: str | None = None, pieces: str | None = None) -> DataFrame:
+    """Aligns the tokens of a byte-level BPE and a sentencepiece tokenizer over every document, with the counts of their links.
+
+    The files come by default from the folder that TOKENIZER_DIR names."""
+    definition = tokenizer_definition(tokenizer)
+    with open(pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    aligned = token_alignment.align(read(spark, root, "documents"), definition, model)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    path = join_path(run_dir(spark, "aligned-tokens"), "links")
+    aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links").write.parquet(path)
+    return token_alignment.rate_links(spark.read.parquet(path), definition, model).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Codes every embedding by four codebooks of 256 entries, with its error, that of its label and a digest of the codebooks."""
     coded, books = vector_codes.compress(read(spark, root, "embeddings"))
