@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.texts import WordHashes, groups, map_column, slices, whole_text, window_hashes
+from cardlake.llm.texts import WordHashes, groups, map_batches, map_column, slices, whole_text, window_hashes
 from cardlake.session import join_path, run_dir
 
 # Words in the sequences among which a minimiser is chosen.
@@ -93,7 +93,8 @@ def _common_minimisers(docs: DataFrame, width: int, limit: int | None, folder: s
             yield pa.RecordBatch.from_arrays([pa.array(counter, pa.int64()), pa.array(times, pa.int64())], ["counter", "times"])
 
     path = join_path(folder, "minimisers")
-    docs.select("text").mapInArrow(count, "counter long, times long").groupBy("counter").agg(F.sum("times").alias("times")).write.parquet(path)
+    counts = map_batches(docs.select("text"), count, "counter long, times long")
+    counts.groupBy("counter").agg(F.sum("times").alias("times")).write.parquet(path)
     counted = docs.sparkSession.read.parquet(path)
     total = {r["counter"]: r["times"] for r in counted.where("counter < 0").collect()}
     limit = limit or min(1_000_000, max(1000, total.get(-2, 0) // 50_000))
@@ -155,7 +156,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, bucket_words: int
             if len(open_):
                 yield _batch(_packed(part, keys[open_], open_, docs, marks, buckets, width), _PACKED_NAMES)
 
-    ordered = docs.mapInArrow(pack, _PACKED).repartition("bucket").sortWithinPartitions("bucket")
+    ordered = map_batches(docs, pack, _PACKED).repartition("bucket").sortWithinPartitions("bucket")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, docs, marks, starts, counts, sizes, words in groups(batches, 1):
@@ -171,7 +172,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, bucket_words: int
             )
 
     path = join_path(folder, "passages")
-    ordered.mapInArrow(compare, "id long, of long, first long, stop long").groupBy("id", "of").agg(
+    map_batches(ordered, compare, "id long, of long, first long, stop long").groupBy("id", "of").agg(
         F.collect_list("first").alias("first"), F.collect_list("stop").alias("stop")
     ).write.parquet(path)
     passages = docs.sparkSession.read.parquet(path)

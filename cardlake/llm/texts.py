@@ -57,7 +57,18 @@ def map_column(
                     schema=arrow,
                 )
 
-    return df.mapInArrow(run, out)
+    return map_batches(df, run, out)
+
+
+def map_batches(
+    df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` with batches of a few megabytes, whatever the length of the texts.
+
+    Each running task holds a batch in Spark and in its Python worker, at Spark's default of up
+    to 64 MB. The lower limit is a setting of the session and stays."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return df.mapInArrow(function, schema)
 
 
 def slices(values: pa.Array, budget: int = 4_000_000) -> Iterator[tuple[int, int]]:

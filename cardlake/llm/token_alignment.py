@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.bpe import WORDS, tokenizer
-from cardlake.llm.texts import map_column, slices
+from cardlake.llm.texts import map_batches, map_column, slices
 
 # Spaces with what follows them, up to a space after another character.
 FRAGMENT = re.compile(r" +[^ ]*(?:(?<=\s) +[^ ]*)*")
@@ -52,10 +52,10 @@ class Vocabularies:
         self.fragments = (lambda text: [text]) if any(SPACE in p.lstrip(SPACE) for p in pieces) else FRAGMENT.findall
 
         a_ids, b_ids = _ids_by_token(self.a_tokens.items()), _ids_by_token(enumerate(self.b_tokens))
-        found = {(i, j) for token, ids in a_ids.items() for k in range(len(token)) for j in b_ids.get(token[k:], ()) for i in ids}
-        found |= {(i, j) for token, ids in b_ids.items() for k in range(len(token)) for i in a_ids.get(token[k:], ()) for j in ids}
-        self.pairs = np.array(sorted(found)).reshape(-1, 2)
-        self.codes = self.pairs[:, 0] << 32 | self.pairs[:, 1]
+        ends = ((i, j) for token, ids in a_ids.items() for k in range(len(token)) for j in b_ids.get(token[k:], ()) for i in ids)
+        starts = ((i, j) for token, ids in b_ids.items() for k in range(len(token)) for i in a_ids.get(token[k:], ()) for j in ids)
+        self.codes = np.unique(np.fromiter((i << 32 | j for i, j in chain(ends, starts)), np.int64))
+        self.pairs = np.column_stack([self.codes >> 32, self.codes & 0xFFFFFFFF])
         self.a_length = np.zeros(max(self.a_tokens) + 1, np.int64)
         for i, token in self.a_tokens.items():
             self.a_length[i] = len(token)
@@ -110,7 +110,7 @@ def coalesce(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.nda
 class Aligner(dict):
     """Aligns texts; as a dict it numbers the fragments it remembers."""
 
-    def __init__(self, both: Vocabularies, remembered: int = 250_000, size: int = 10_000_000):
+    def __init__(self, both: Vocabularies, remembered: int = 300_000, size: int = 10_000_000):
         super().__init__()
         self.both, self.remembered, self.size = both, remembered, size
         self.forget()
@@ -196,7 +196,7 @@ def align(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(vocabularies(definition, model))
         for batch in batches:
-            for start, stop in slices(batch.column(1)):
+            for start, stop in slices(batch.column(1), 1_000_000):
                 part = batch.slice(start, stop - start)
                 counts, groups, links = aligner.align(part.column(1).to_pylist())
                 yield pa.RecordBatch.from_arrays(
@@ -204,8 +204,8 @@ def align(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
                     ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"],
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>"
+    return map_batches(
+        docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<int>"
     )
 
 
@@ -226,7 +226,8 @@ def rate_links(aligned: DataFrame, definition: str, model: bytes) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(found[pair])], ["pair", "times"])
 
     # At most one row for each pair that the vocabularies allow.
-    totals = aligned.select("links").mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times")).toArrow()
+    counted = map_batches(aligned.select("links"), count, "pair long, times long")
+    totals = counted.groupBy("pair").agg(F.sum("times").alias("times")).toArrow()
     counts = np.zeros(len(pairs), np.int64)
     counts[totals["pair"].to_numpy()] = totals["times"].to_numpy()
     most = np.zeros(pairs[:, 1].max() + 1, np.int64)

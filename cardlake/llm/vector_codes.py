@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardlake.llm.texts import map_batches
 from cardlake.session import join_path, run_dir
 
 SCALE = 1024
@@ -248,7 +249,7 @@ def compress(vectors: DataFrame, parts: int = 4, entries: int = 256, rounds: int
                 )
 
     path = join_path(run_dir(spark, "vector-codes"), "trees")
-    kept.mapInArrow(build, _BLOCK).write.parquet(path)
+    map_batches(kept, build, _BLOCK).write.parquet(path)
     blocks = spark.read.schema(_BLOCK).parquet(path)
 
     first = kept.orderBy(F.col("vec_id").asc_nulls_last(), "embedding").limit(entries).select("embedding")
@@ -268,7 +269,7 @@ def compress(vectors: DataFrame, parts: int = 4, entries: int = 256, rounds: int
                     ["vec_id", "label", "code", "error"],
                 )
 
-    return blocks.mapInArrow(encode, "vec_id bigint, label int, code string, error bigint"), books
+    return map_batches(blocks, encode, "vec_id bigint, label int, code string, error bigint"), books
 
 
 def _refined(blocks: DataFrame, books: np.ndarray) -> np.ndarray:
@@ -284,7 +285,7 @@ def _refined(blocks: DataFrame, books: np.ndarray) -> np.ndarray:
         place = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(found.ravel()[place])], ["place", "total"])
 
-    sums = blocks.select("trees").mapInArrow(add, "place bigint, total bigint").groupBy("place").agg(F.sum("total"))
+    sums = map_batches(blocks.select("trees"), add, "place bigint, total bigint").groupBy("place").agg(F.sum("total"))
     found = np.zeros((parts, entries, 1 + width), np.int64)
     for place, total in sums.collect():
         found.ravel()[place] = total
