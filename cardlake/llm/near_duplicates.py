@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.texts import WordHashes, groups, map_column, window_hashes
+from cardlake.llm.texts import WordHashes, groups, map_batches, map_column, window_hashes
 from cardlake.operators.graph import connected_components
 from cardlake.session import join_path, run_dir
 
@@ -91,21 +91,23 @@ def near_duplicates(
         def one(text: str | None) -> tuple:
             found = shingles(text, width, hashes)
             if len(found) == 0:
-                return 0, None, None
-            return len(found), xxhash.xxh3_128_digest(found.tobytes()), signature(found).view(np.int32)
+                return 0, None, None, None
+            least = signature(found)
+            # One byte of each value is enough to compare signatures; whole values make the paths.
+            return len(found), xxhash.xxh3_128_digest(found.tobytes()), least.view(np.int32), least.astype(np.uint8).tobytes()
 
         return one
 
     profiles = join_path(folder, "profiles")
-    map_column(docs, describe, "n_shingles long, set_key binary, minwise array<int>").write.parquet(profiles)
+    map_column(docs, describe, "n_shingles long, set_key binary, minwise array<int>, signs binary").write.parquet(profiles)
     profiles = spark.read.parquet(profiles)
 
     members = join_path(folder, "members")
-    least = F.min(F.struct("doc_id", "n_shingles", "minwise")).alias("first")
+    least = F.min(F.struct("doc_id", "n_shingles", "minwise", "signs")).alias("first")
     profiles.where("set_key is not null").groupBy("set_key").agg(least).select("set_key", "first.*").write.parquet(members)
     members = spark.read.parquet(members)
 
-    similar = connected_components(_candidates(docs, members.select("doc_id", "minwise"), width, percent, node_size, folder))
+    similar = connected_components(_candidates(docs, members.select("doc_id", "minwise", "signs"), width, percent, node_size, folder))
     placed = similar.join(members.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
     sizes = placed.groupBy("component_id").agg(F.ceil(F.sum("n_shingles") / part_size).alias("parts"))
     placed = placed.join(sizes, "component_id").select(
@@ -137,7 +139,7 @@ def _branch(rows: DataFrame, node_size: int, folder: str) -> tuple[DataFrame, li
     spark = rows.sparkSession
     leaves, large = None, []
     for level in range(LEVELS):
-        rows = rows.withColumn("node", F.xxhash64("node", F.element_at("path", level + 1)))
+        rows = rows.withColumn("node", F.xxhash64("node", F.element_at("path", 1)))
         nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("first"))
         # The hash beside the key makes Spark shuffle for the join itself, so that it can split a large node.
         spread = F.xxhash64("node").alias("spread")
@@ -151,7 +153,7 @@ def _branch(rows: DataFrame, node_size: int, folder: str) -> tuple[DataFrame, li
         if rows.isEmpty():
             break
         large.append(rows.select("doc_id", "first"))
-        rows = rows.select("doc_id", "path", "node")
+        rows = rows.select("doc_id", F.slice("path", 2, LEVELS).alias("path"), "node")
     return leaves, large
 
 
@@ -184,7 +186,8 @@ def _candidates(docs: DataFrame, members: DataFrame, width: int, percent: int, n
                 signature(shingles(text, width, hashes), factors[: (trees - TREES) * LEVELS]).view(np.int32), trees
             )
 
-        texts = docs.join(found.groupBy("doc_id").agg(F.max("trees").alias("of")), "doc_id").select("doc_id", "of", "text")
+        deepest = found.groupBy("doc_id").agg(F.max("trees").alias("of"))
+        texts = _likely(docs, deepest).join(deepest, "doc_id").select("doc_id", "of", "text")
         more = join_path(folder, "more-signatures")
         map_column(texts, describe, "minwise array<int>, trees int", inputs=2).write.parquet(more)
         rows = _paths(docs.sparkSession.read.parquet(more), TREES, F.col("trees"))
@@ -198,24 +201,33 @@ def _candidates(docs: DataFrame, members: DataFrame, width: int, percent: int, n
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, ids, signatures in groups(batches, 1):
-            signs = np.stack([np.asarray(s) for s in signatures.to_numpy(zero_copy_only=False)])
+            signs = np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(len(ids), -1)
             pairs = _spanning(len(ids), lambda i, rest: (signs[rest] == signs[i]).sum(axis=1) >= enough)
             if pairs:
                 a, b = np.array(pairs).T
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], ["a", "b"])
 
-    similar = (
-        leaves.join(members, "doc_id")
-        .select("node", "doc_id", "minwise")
-        .repartition("node")
-        .sortWithinPartitions("node")
-        .mapInArrow(compare, "a long, b long")
-    )
+    nodes = leaves.join(members, "doc_id").select("node", "doc_id", "signs").repartition("node").sortWithinPartitions("node")
+    similar = map_batches(nodes, compare, "a long, b long")
     for other in edges:
         similar = similar.unionByName(other)
     return similar
 
 
+def _likely(docs: DataFrame, chosen: DataFrame, bits: int = 1 << 25) -> DataFrame:
+    """Drops most documents that are not among ``chosen``, so that a join with these shuffles few other texts.
+
+    Ids are marked in a bitmap of a fixed size, 4 MB by default, which every task gets."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bits))
+    marked = chosen.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")
+    )
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    found = docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marked), "bucket")
+    return found.where(F.getbit(byte, at % 8) == 1).select(*docs.columns)
+
+
 def _exact_links(docs: DataFrame, placed: DataFrame, width: int, percent: int, folder: str) -> DataFrame:
     """``doc_id`` and ``component_id`` of the sets in ``placed(doc_id, group, parts)``, by comparing whole sets."""
     spark = docs.sparkSession
@@ -226,7 +238,7 @@ def _exact_links(docs: DataFrame, placed: DataFrame, width: int, percent: int, f
 
     sets = join_path(folder, "sets")
     part = F.pmod(F.xxhash64("doc_id"), "parts").alias("part")
-    texts = docs.join(placed, "doc_id").select("group", "parts", part, "doc_id", "text")
+    texts = _likely(docs, placed).join(placed, "doc_id").select("group", "parts", part, "doc_id", "text")
     map_column(texts, describe, "shingles binary").write.parquet(sets)
     sets = spark.read.parquet(sets)
     links = _compare_parts(sets.withColumn("asks", F.lit(True)), percent).checkpoint()
@@ -271,7 +283,7 @@ def _compare_parts(sets: DataFrame, percent: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(least[clusters])], ["doc_id", "component_id"])
 
     ordered = sets.select("group", "part", "asks", "doc_id", "shingles").repartition("group", "part")
-    return ordered.sortWithinPartitions("group", "part").mapInArrow(run, "doc_id long, component_id long")
+    return map_batches(ordered.sortWithinPartitions("group", "part"), run, "doc_id long, component_id long")
 
 
 def cluster(sets: list[np.ndarray], percent: int, asks: np.ndarray | None = None) -> np.ndarray:
