@@ -12,11 +12,14 @@ skew-join handling; the profile side stays one row per card.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.render import as_text
 from cardlake.model import SILVER_COLUMNS, SPECS
+from cardlake.session import stored
 
 
 def lookup_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -89,13 +92,52 @@ def silver_flat_distinct(
 ) -> DataFrame:
     """The Silver table with rows equal in all ten strings kept once.
 
-    The text rendering of each column is one-to-one (integers, decimals of a
-    fixed scale, timestamps and text), so rows are deduplicated on the ten
-    typed values, which hash faster than their text, and rendered after.
+    Seven of the ten columns belong to the card. One card stands for all cards that agree in
+    them, so rows are equal if that card, amount, category and time are: repeated rows go by
+    these narrow columns, and only what is left is joined with the card's columns. The text
+    rendering of each column is one-to-one, so typed values are compared and rendered after.
+
+    A repeated card id may have several profiles; their number beside the id tells them apart.
     """
-    flat = flat_transactions(transactions, cards, accounts, members)
-    typed = flat.select(*[F.col(src) for _, _, src in SILVER_COLUMNS]).dropDuplicates()
-    return silver_flat_from_flat(typed)
+    about = [src for _, table, src in SILVER_COLUMNS if table != "movimento"]
+    measures = [src for _, table, src in SILVER_COLUMNS if table == "movimento"]
+    of_id, alike = Window.partitionBy("id_cartao"), Window.partitionBy(*about)
+    profiles = (
+        card_profile(cards, accounts, members)
+        .select("id_cartao", F.row_number().over(of_id.orderBy(*about)).alias("nth"), F.count(F.lit(1)).over(of_id).alias("n"), *about)
+        .withColumn("first", F.min(F.struct("id_cartao", "nth")).over(alike))
+    )
+    stands_for_itself = F.col("first") == F.struct("id_cartao", "nth")
+    # Most cards stand for themselves, so this table is usually small.
+    others = stored(
+        profiles.where((F.col("n") > 1) | ~stands_for_itself).select("id_cartao", F.col("first.id_cartao").alias("card"), F.col("first.nth").alias("nth")),
+        "equal-cards",
+    )
+    rows = transactions.select("id_cartao", *measures).join(others, "id_cartao", "left").select(
+        F.coalesce("card", "id_cartao").alias("id_cartao"), F.coalesce("nth", F.lit(1)).alias("nth"), *measures
+    )
+    kept = rows.where(F.col("id_cartao").isNotNull()).distinct()
+    return silver_flat_from_flat(kept.join(profiles.where(stands_for_itself).select("id_cartao", "nth", *about), ["id_cartao", "nth"]))
+
+
+def silver_first_rows(
+    transactions: DataFrame, cards: DataFrame, accounts: DataFrame, members: DataFrame, n: int
+) -> DataFrame:
+    """The first ``n`` Silver rows in the order of all ten columns, nulls first.
+
+    That order starts with the holder's name, surname and age. The ``n`` smallest holders
+    by these, among cards with transactions, have at least ``n`` rows, so only transactions
+    of their cards are looked up and sorted."""
+    used = transactions.select("id_cartao").distinct()
+    profiles = card_profile(cards, accounts, members).join(used, "id_cartao", "left_semi")
+    holder = [as_text(F.col(src)).alias(dst) for dst, table, src in SILVER_COLUMNS if table == "associado"]
+    names = [dst for dst, table, _ in SILVER_COLUMNS if table == "associado"]
+    ranked = profiles.select("*", *holder)
+    smallest = ranked.select(*names).distinct().orderBy(*[F.col(c).asc_nulls_first() for c in names]).limit(n)
+    same = reduce(lambda a, b: a & b, [ranked[c].eqNullSafe(smallest[c]) for c in names])
+    few = stored(ranked.join(smallest, same, "left_semi").drop(*names), "first-cards")
+    rows = silver_flat_from_flat(join_card(transactions.select("id_cartao", "vlr_transacao", "des_transacao", "data_movimento"), few))
+    return rows.orderBy(*[F.col(dst).asc_nulls_first() for dst, _, _ in SILVER_COLUMNS]).limit(n)
 
 
 # Reasons a transaction does not reach Silver, in the order they are checked.
@@ -187,7 +229,7 @@ def join_loss_report(
 
 
 def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose non-null reference matches no parent id (left anti joins)."""
+    """Child rows whose non-null reference matches no parent id."""
     parts = []
     for name in ("conta", "cartao", "movimento"):
         spec = SPECS[name]
@@ -208,7 +250,17 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def missing_ids(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id") -> DataFrame:
+    """The distinct non-null values of ``fk``, as ``missing_id``, that match no ``parent.pk``; a stored table.
+
+    Rows are reduced to distinct references within each task before anything is shuffled."""
+    referred = child.where(F.col(fk).isNotNull()).select(F.col(fk).alias("missing_id")).distinct()
+    return stored(referred.join(parent, F.col("missing_id") == parent[pk], "left_anti"), "missing-ids")
+
+
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str = "id") -> DataFrame:
-    """Rows of ``child`` whose non-null ``fk`` matches no ``parent.pk``."""
-    keys = parent.select(F.col(pk).alias("_pk")).distinct()
-    return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_pk"), "left_anti")
+    """Rows of ``child`` whose non-null ``fk`` matches no ``parent.pk``.
+
+    The missing ids are found first. They are usually few, so the rows that hold one are
+    picked out of ``child`` without a shuffle."""
+    return child.join(missing_ids(child, fk, parent, pk), F.col(fk) == F.col("missing_id"), "left_semi")

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from cardlake.functions.render import as_text
 from cardlake.functions.text import has_blank_edges, may_change_under_nfc, nfc, trim_ws
 from cardlake.model import AMOUNT_LIMIT, INT_MAX, INT_MIN, MAX_AGE, MIN_AGE, SPECS, TableSpec
+from cardlake.operators.lookups import missing_ids
+from cardlake.session import stored
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
@@ -174,21 +176,22 @@ def _flag_rows(df: DataFrame, spec: TableSpec, tables: dict[str, DataFrame]) ->
     """Each row of ``df`` with key, reference and limit flags."""
     # Only repeated ids are joined back: usually a handful, so the table is
     # not reshuffled by id just to learn that its keys are unique.
-    repeated = (
+    repeated = stored(
         df.where(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("_kid"))
         .agg(F.count(F.lit(1)).alias("_copies"))
         .where(F.col("_copies") > 1)
-        .select("_kid", F.lit(True).alias("_repeated"))
+        .select("_kid", F.lit(True).alias("_repeated")),
+        "repeated-ids",
     )
     out = df.join(repeated, F.col("id") == F.col("_kid"), "left").drop("_kid")
     out = out.withColumn("_key_bad", F.col("id").isNull() | F.col("_repeated").isNotNull()).drop("_repeated")
     fk_flags = []
     for i, ref in enumerate(spec.references):
-        marker = f"_found{i}"
-        parent = tables[ref.parent].select(F.col("id").alias(f"_pid{i}")).distinct().withColumn(marker, F.lit(True))
-        out = out.join(parent, F.col(ref.column) == F.col(f"_pid{i}"), "left")
-        fk_flags.append(F.col(ref.column).isNotNull() & F.col(marker).isNull())
+        # Only the missing ids are joined, usually a handful as well.
+        missing = missing_ids(df, ref.column, tables[ref.parent]).withColumnRenamed("missing_id", f"_missing{i}")
+        out = out.join(missing, F.col(ref.column) == F.col(f"_missing{i}"), "left")
+        fk_flags.append(F.col(f"_missing{i}").isNotNull())
     out = out.withColumn("_fk_bad", reduce(lambda a, b: a | b, fk_flags, F.lit(False)))
     limits = [cond for _, cond, _, _ in limit_checks(spec)]
     out = out.withColumn("_limit_bad", F.coalesce(reduce(lambda a, b: a | b, limits, F.lit(False)), F.lit(False)))

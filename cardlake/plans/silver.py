@@ -37,8 +37,7 @@ def silver_flat_distinct(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` Silver rows ordered by all ten columns, nulls first."""
-    df = silver_flat(spark, root)
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in SILVER_NAMES]).limit(n)
+    return lookups.silver_first_rows(*_silver_inputs(spark, root), n)
 
 
 def export_silver(

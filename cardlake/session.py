@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are planned for: adaptive execution re-plans joins by their
 # measured sizes (broadcasting only sides proven small at run time), coalesces
@@ -94,6 +94,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return _join(base, "runs", job, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of ``job`` and read again.
+
+    Spark then knows its size before it plans a join with it, so a small table is sent to
+    the rows of a large one, which need no shuffle, and a large table is shuffled."""
+    path = _join(run_dir(df.sparkSession, job), "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _join(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
