@@ -110,19 +110,20 @@ def generate_transactions(
 ) -> DataFrame:
     """3 to 8 transactions per card: amounts 10.00 to 1500.00 drawn as whole
     cents, one of five categories, dated in the 365 days up to ``as_of``.
-    Ids run densely by card id, then draw order."""
+    Ids run densely by card id, then draw order. They follow from the number of draws
+    of the cards before, so only cards are shuffled and ordered, never transactions.
+    A card id that occurs on several rows gets as many copies of its transactions."""
     card = F.col("id_cartao")
-    k = draw_int(seed, "count", card, low=MIN_TXNS, high=MAX_TXNS)
-    draws = cards.select(F.col("id").alias("id_cartao")).select(
-        card, F.explode(F.sequence(F.lit(1).cast("long"), k)).alias("draw")
-    )
+    draws = draw_int(seed, "count", card, low=MIN_TXNS, high=MAX_TXNS)
+    per_card = cards.groupBy(F.col("id").alias("id_cartao")).agg(F.count(F.lit(1)).alias("copies")).withColumn("n", draws * F.col("copies"))
+    firsts = assign_identity(per_card, [card], [id_block(card)], start=first_id, name="first", size=F.col("n"))
+    places = firsts.select(card, "first", "copies", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("place"))
+    rows = places.select(card, (F.col("first") + F.col("place")).alias("id"), F.expr("place div copies + 1").alias("draw"))
     d = F.col("draw")
-    rows = draws.select(
-        card,
-        d,
+    return rows.select(
+        "id",
         (draw_int(seed, "cents", card, d, low=MIN_CENTS, high=MAX_CENTS) / 100).cast(AMOUNT).alias("vlr_transacao"),
         draw_choice(seed, "des_transacao", CATEGORIES, card, d).alias("des_transacao"),
         _before(as_of, seed, "data_movimento", TRANSACTION_SPAN_DAYS, card, d).alias("data_movimento"),
+        card,
     )
-    numbered = assign_identity(rows, [card, d], [id_block(card)], start=first_id, name="id")
-    return numbered.select("id", "vlr_transacao", "des_transacao", "data_movimento", "id_cartao")

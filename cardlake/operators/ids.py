@@ -5,8 +5,8 @@ A global ``row_number()`` sorts every row in one task, and
 Instead, rows are cut into buckets by an order-preserving function of the
 leading sort key; each bucket is numbered on its own (in parallel), and a
 bucket's offset is the running total of the counts of the buckets before it.
-Only the per-bucket counts, one row per bucket, are ordered as a whole, so the
-work that is not spread out is bounded by the number of buckets, not rows.
+These totals are taken in two steps, over sections of buckets and within each,
+so only one row per section, some 250 million dense ids, is ordered as a whole.
 The result is the same under any partitioning.
 """
 
@@ -26,22 +26,51 @@ def assign_identity(
     bucket: list[Column],
     start: int | Column = 1,
     name: str = "row_no",
+    size: Column | None = None,
 ) -> DataFrame:
     """Adds ``name``: start, start + 1, ... over all rows in ``order_by`` order.
 
-    ``bucket`` must be a non-decreasing function of ``order_by`` (compared as
-    a tuple), e.g. the minute of the leading timestamp or a block of ids.
+    ``bucket`` must be a non-decreasing function of ``order_by`` (compared as a tuple, nulls
+    first) made of whole numbers, e.g. the minute of the leading timestamp or a block of ids.
+    With ``size``, each row takes that many numbers and gets the first of them.
     """
     keys = [f"_b{i}" for i in range(len(bucket))]
-    d = df.withColumns({k: b for k, b in zip(keys, bucket)})
-    counts = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    numbered = d.withColumn("_rn", local).join(offsets, keys)
+    d = df.withColumns({k: F.coalesce(b.cast("long"), F.lit(_NULL)) for k, b in zip(keys, bucket)})
+    if size is not None:
+        d = d.withColumn("_size", size)
+    total = F.count(F.lit(1)) if size is None else F.sum("_size")
+    offsets = _totals_before(d.groupBy(*keys).agg(total.alias("_n")), keys)
+    local = Window.partitionBy(*keys).orderBy(*order_by)
+    before = local.rowsBetween(Window.unboundedPreceding, -1)
+    place = F.row_number().over(local) - 1 if size is None else F.coalesce(F.sum("_size").over(before), F.lit(0))
+    numbered = d.withColumn("_place", place).join(offsets, keys)
     first = start if isinstance(start, Column) else F.lit(start)
-    return numbered.withColumn(name, (first - 1 + F.col("_off") + F.col("_rn")).cast("long")).drop(
-        *keys, "_rn", "_off"
+    return numbered.withColumn(name, (first + F.col("_off") + F.col("_place")).cast("long")).drop(
+        *keys, "_place", "_off", "_size"
+    )
+
+
+# Stands for a null bucket, as nulls sort first: blocks and minutes never reach it.
+_NULL = -(2**52)
+# Buckets whose counts are added up before they are ordered as a whole.
+_SECTION = 4096
+
+
+def _totals_before(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys`` and ``_off``, the sum of ``_n`` over all buckets before each one.
+
+    Buckets are summed by sections, and only sections are ordered in one task: one row
+    for up to 4,096 buckets."""
+    section = [*keys[:-1], "_section"]
+    counts = counts.withColumn("_section", floor_div(F.col(keys[-1]), _SECTION))
+    sections = counts.groupBy(*section).agg(F.sum("_n").alias("_n"))
+    earlier = Window.orderBy(*section).rowsBetween(Window.unboundedPreceding, -1)
+    sections = sections.select(*section, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
+    inside = Window.partitionBy(*section).orderBy(keys[-1]).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        counts.withColumn("_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+        .join(sections, section)
+        .select(*keys, (F.col("_earlier") + F.col("_inside")).alias("_off"))
     )
 
 

@@ -53,20 +53,53 @@ def _next_id(df: DataFrame) -> int:
     return (top or 0) + 1
 
 
+# The source keeps a log of its generated batches: a row when one begins, with its
+# parameters and the first id that it takes in each table, and one when it is complete.
+BATCHES = "generated_batches"
+BATCH_SCHEMA = (
+    "number int, complete boolean, n int, seed int, as_of timestamp_ntz, "
+    + ", ".join(f"{name} bigint" for name in SOURCES)
+)
+
+
+def _batches(spark: SparkSession, source_root: str) -> DataFrame:
+    path = join_path(source_root, BATCHES)
+    if not files.path_exists(spark, path):
+        return spark.createDataFrame([], BATCH_SCHEMA)
+    return spark.read.schema(BATCH_SCHEMA).parquet(path)
+
+
 def append_generated_batch(
     spark: SparkSession, source_root: str, n: int, seed: int, as_of: dt.datetime
 ) -> None:
     """Appends n members with one account and card each and 3 to 8
-    transactions per card, parents before children."""
+    transactions per card, parents before children.
+
+    If an earlier run stopped between the four tables, its batch is finished instead of
+    adding another one: every batch is logged before its first write, and the tables that
+    already hold its ids are left as they are.
+    """
     if n <= 0:
         return
-    firsts = {name: _next_id(_source(spark, source_root, name)) for name in SOURCES}
-    members = generate.generate_members(spark, n, seed, first_id=firsts["associado"])
-    accounts = generate.generate_accounts(members, as_of, seed, first_id=firsts["conta"])
-    cards = generate.generate_cards(accounts, members, seed, first_id=firsts["cartao"])
-    txns = generate.generate_transactions(cards, as_of, seed, first_id=firsts["movimento"])
+    log = join_path(source_root, BATCHES)
+    last = _batches(spark, source_root).orderBy(F.desc("number"), F.desc("complete")).first()
+    if last is not None and not last["complete"]:
+        batch = last
+    else:
+        firsts = [_next_id(_source(spark, source_root, name)) for name in SOURCES]
+        begun = spark.createDataFrame([(last["number"] + 1 if last else 1, False, n, seed, as_of, *firsts)], BATCH_SCHEMA)
+        batch = begun.first()
+        begun.write.mode("append").parquet(log)
+    n, seed, as_of = batch["n"], batch["seed"], batch["as_of"]
+    members = generate.generate_members(spark, n, seed, first_id=batch["associado"])
+    accounts = generate.generate_accounts(members, as_of, seed, first_id=batch["conta"])
+    cards = generate.generate_cards(accounts, members, seed, first_id=batch["cartao"])
+    txns = generate.generate_transactions(cards, as_of, seed, first_id=batch["movimento"])
     for name, df in (("associado", members), ("conta", accounts), ("cartao", cards), ("movimento", txns)):
-        df.write.mode("append").parquet(_source_path(spark, source_root, name))
+        if _next_id(_source(spark, source_root, name)) == batch[name]:
+            df.write.mode("append").parquet(_source_path(spark, source_root, name))
+    done = batch.asDict() | {"complete": True}
+    spark.createDataFrame([tuple(done.values())], BATCH_SCHEMA).write.mode("append").parquet(log)
 
 
 def _counts(spark: SparkSession, source_root: str) -> dict[str, int]:
@@ -84,7 +117,8 @@ def run_pipeline(
     """Runs every stage in order and reports rows before and after per table.
 
     A failing stage stops the run with an error naming it; stages before it
-    keep their committed output and a rerun rebuilds Bronze and Silver.
+    keep their committed output. A rerun finishes a batch that was stopped half-way
+    instead of adding another one, and rebuilds Bronze and Silver.
     """
     from cardlake.plans.silver import export_silver
 

@@ -149,3 +149,53 @@ def test_full_run_names_the_failing_stage(spark, scratch):
     with pytest.raises(etl.StageFailed) as err:
         etl.run_pipeline(spark, source, os.path.join(scratch, "work"), n=5)
     assert "stage '" in str(err.value)
+
+
+@pytest.mark.parametrize("written", [0, 1, 2, 3, 4])
+def test_a_stopped_batch_is_finished_by_the_next_run(spark, scratch, monkeypatch, written):
+    source = os.path.join(scratch, "source")
+    etl.ensure_tables(spark, source)
+    etl.append_generated_batch(spark, source, 4, 1, etl.AS_OF)
+    before = etl._counts(spark, source)
+
+    find, asked = etl._source_path, []
+
+    def stop(session, root, name):  # each table is looked up twice while ids are chosen and checked, then once to write
+        asked.append(name)
+        if len(asked) > 4 + 2 * written:
+            raise OSError("made-up failure")
+        return find(session, root, name)
+
+    monkeypatch.setattr(etl, "_source_path", stop)
+    if written < 4:
+        with pytest.raises(OSError):
+            etl.append_generated_batch(spark, source, 7, 2, etl.AS_OF)
+    else:
+        monkeypatch.setattr(spark.__class__, "createDataFrame", _only_once(spark.__class__.createDataFrame))
+        with pytest.raises(OSError):
+            etl.append_generated_batch(spark, source, 7, 2, etl.AS_OF)
+    monkeypatch.undo()
+    assert sum(etl._counts(spark, source)[name] > before[name] for name in etl.SOURCES) == written
+
+    etl.append_generated_batch(spark, source, 7, 2, etl.AS_OF)
+    after = etl._counts(spark, source)
+    assert [after[name] - before[name] for name in ("associado", "conta", "cartao")] == [7, 7, 7]
+    assert 21 <= after["movimento"] - before["movimento"] <= 56
+    for name in etl.SOURCES:
+        ids = [r["id"] for r in etl._source(spark, source, name).collect()]
+        assert sorted(ids) == list(range(1, len(ids) + 1))
+    etl.append_generated_batch(spark, source, 1, 3, etl.AS_OF)
+    assert etl._counts(spark, source)["associado"] == after["associado"] + 1
+
+
+def _only_once(create):
+    """Lets the log entry at the start of a batch be made, but not the one at its end."""
+    made = []
+
+    def once(session, rows, *args, **options):
+        if rows and made:
+            raise OSError("made-up failure")
+        made.extend(rows)
+        return create(session, rows, *args, **options)
+
+    return once
