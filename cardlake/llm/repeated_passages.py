@@ -72,7 +72,7 @@ def _first_of_runs(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
 def _batches_of(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, _Slice]]:
     hashes = WordHashes()
     for batch in batches:
-        for start, stop in slices(batch.column(-1)):
+        for start, stop in slices(batch.column(-1), 4_000_000):
             part = batch.slice(start, stop - start)
             yield part, _Slice(part.column(-1).to_pylist(), width, hashes)
 

@@ -36,7 +36,7 @@ def map_column(
 
     The last column holds texts or arrays of numbers. ``make()`` runs once per task
     and returns the function that turns its values (None for null) into a tuple of
-    ``fields``. Rows stream through in slices of about four million characters or
+    ``fields``. Rows stream through in slices of about one million characters or
     numbers, so memory follows the longest value, not the number of rows.
     """
     kept = df.columns[:-inputs]
@@ -66,12 +66,18 @@ def map_batches(
     """``mapInArrow`` with batches of a few megabytes, whatever the length of the texts.
 
     Each running task holds a batch in Spark and in its Python worker, at Spark's default of up
-    to 64 MB. The lower limit is a setting of the session and stays."""
+    to 64 MB. The lower limit is a setting of the session and stays. Workers wait for later
+    tasks, so each one gives back the memory of its batches when a task ends."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
-    return df.mapInArrow(function, schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return df.mapInArrow(run, schema)
 
 
-def slices(values: pa.Array, budget: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(values: pa.Array, budget: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Cuts an array into runs of at least one row and about ``budget`` bytes or numbers."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     start = size = 0
@@ -125,7 +131,7 @@ def _columns(parts: list[pa.RecordBatch]) -> list[pa.Array]:
 class WordHashes(dict):
     """64-bit hashes of words (bytes), remembered up to a bound."""
 
-    def __init__(self, bound: int = 300_000):
+    def __init__(self, bound: int = 50_000):
         super().__init__()
         self.bound = bound
 
