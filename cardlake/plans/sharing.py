@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
+import hmac
 import secrets
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +60,16 @@ def star_schema_build(spark: SparkSession, root: str, target: str | None = None)
 
 
 def token(value: Column, key: bytes) -> Column:
-    """HMAC-SHA-256 of a value's text: equal for equal values, and out of reach without ``key`` (at most 64 bytes)."""
-    if len(key) > 64:
-        raise ValueError("the key has more than 64 bytes")
-    padded = key.ljust(64, b"\0")
-    inner, outer = (F.lit(bytes(b ^ pad for b in padded)) for pad in (0x36, 0x5C))
-    return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, value.cast("string").cast("binary")), 256))), 256)
+    """HMAC-SHA-256 of a value's text: equal for equal values, and out of reach without ``key``.
+
+    Constants of built-in functions show in query plans and in the logs that keep these, so the
+    key goes to the tasks inside a Python function. Use it on one row per person or card."""
+
+    @F.pandas_udf("string")
+    def keyed(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: hmac.new(key, v.encode(), hashlib.sha256).hexdigest(), na_action="ignore")
+
+    return keyed(value.cast("string"))
 
 
 def silver_pseudonymous_release(

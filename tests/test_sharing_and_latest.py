@@ -62,8 +62,14 @@ def test_tokens_are_keyed_hashes(spark):
     import hashlib
     import hmac
 
-    found = spark.range(1).select(sharing.token(F.lit("card 7"), b"made-up key")).first()[0]
-    assert found == hmac.new(b"made-up key", b"card 7", hashlib.sha256).hexdigest()
+    key = b"made-up key"
+    tokens = spark.range(1).select(sharing.token(F.lit("card 7"), key), sharing.token(F.lit(None), key))
+    assert tuple(tokens.first()) == (hmac.new(key, b"card 7", hashlib.sha256).hexdigest(), None)
+    plan = tokens._jdf.queryExecution().toString().lower()
+    for pad in (0, 0x36, 0x5C):  # as it is, and as the two constants of the hash
+        secret = bytes(b ^ pad for b in key)
+        for shown in (secret.decode("latin-1").lower(), secret.hex(), secret.hex(" "), ", ".join(map(str, secret))):
+            assert shown not in plan
 
 
 def test_churn_forecast_ranks_and_ignores_the_future(spark, sf001):
