@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.timecols import MICROS_PER_DAY, hours_between
-from cardlake.model import MOVIMENTO
+from cardlake.model import MOVIMENTO, TOTAL
 from cardlake.operators.ids import append_batch, id_block
 
 VALUE_COLUMNS = ["vlr_transacao", "des_transacao", "data_movimento", "id_cartao"]
@@ -155,3 +155,52 @@ def orphan_changes(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     deleted = steps.where(F.col("_state") == "D")
     unknown = steps.where(F.col("_state").isNull()).join(snapshot.select("id"), "id", "left_anti")
     return deleted.unionByName(unknown).select("seq", "op", "id", "capturado_em")
+
+
+def restated_monthly_spend(snapshot: DataFrame, log: DataFrame) -> DataFrame:
+    """How the feed changes each month's spend after the snapshot reported it.
+
+    Per month with transactions before or after: the reported and the current total, and
+    the amounts ``added`` to, ``removed`` from and ``corrected`` within the month, so that a
+    purchase moved to another month is removed from one and added to the other. Null amounts
+    count as 0; transactions without a date belong to no month. Only transactions that the
+    feed touches are compared one by one, the rest enter as monthly totals.
+    """
+    month = F.trunc(F.to_date("data_movimento"), "month").alias("month")
+    amount = F.coalesce("vlr_transacao", F.lit(0)).cast(TOTAL)
+    none = F.lit(0).cast(TOTAL)
+    latest = latest_events(log)
+    before = snapshot.join(latest.select("id"), "id", "left_semi").select("id", month, amount.alias("old"), none.alias("new"), F.lit(0).alias("now"))
+    after = latest.where("op != 'D'").select("id", month, none.alias("old"), amount.alias("new"), F.lit(1).alias("now"))
+    per_id = before.unionByName(after).groupBy("id", "month").agg(
+        F.sum("old").alias("old"), F.sum("new").alias("new"), F.min("now").alias("first"), F.max("now").alias("last")
+    )
+    part = lambda kept, value, name: F.when(kept, value).otherwise(none).cast(TOTAL).alias(name)
+    changed = per_id.select(
+        "month",
+        none.alias("reported_total"),
+        part(F.col("first") == 1, F.col("new"), "added"),
+        part(F.col("last") == 0, F.col("old"), "removed"),
+        part((F.col("first") == 0) & (F.col("last") == 1), F.col("new") - F.col("old"), "corrected"),
+    )
+    reported = snapshot.select(month, amount.alias("reported_total"), *(none.alias(c) for c in ("added", "removed", "corrected")))
+    sums = [F.sum(c).cast(TOTAL).alias(c) for c in ("reported_total", "added", "removed", "corrected")]
+    current = F.expr("reported_total + added - removed + corrected").cast(TOTAL).alias("current_total")
+    return reported.unionByName(changed).where("month is not null").groupBy("month").agg(*sums).select("*", current)
+
+
+def full_load_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changed between two full loads of the transaction table, one row per id that differs.
+
+    ``op`` is 'I', 'U' or 'D' and the values are those of the new load, null for 'D', so the
+    result can be applied to the old load like a feed. ``changed_columns`` names the columns
+    that differ in a 'U'. Values are compared exactly, nulls are equal. Each load has an id once.
+    """
+    columns = F.struct(*VALUE_COLUMNS)
+    both = old.select("id", columns.alias("old")).join(new.select("id", columns.alias("new")), "id", "full")
+    differs = lambda c: ~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    names = F.filter(F.array(*(F.when(differs(c), F.lit(c)) for c in VALUE_COLUMNS)), lambda c: c.isNotNull())
+    op = F.when(F.col("old").isNull(), "I").when(F.col("new").isNull(), "D").when(F.size(names) > 0, "U")
+    return both.withColumn("op", op).where("op is not null").select(
+        "id", "op", F.when(F.col("op") == "U", names).alias("changed_columns"), "new.*"
+    )

@@ -55,6 +55,11 @@ def late_capture_share(spark: SparkSession, root: str) -> DataFrame:
     return changes.late_capture_share(_events(spark, root))
 
 
+def restated_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
+    """How late purchases, corrections and deletions in the feed alter each month's reported spend."""
+    return changes.restated_monthly_spend(read_table(spark, root, "movimento"), read_table(spark, root, "movimento_log"))
+
+
 def duplicate_feed_events(spark: SparkSession, root: str) -> DataFrame:
     """Events delivered more than once, and whether the copies are identical."""
     return changes.duplicate_feed_events(read_table(spark, root, "movimento_log"))
@@ -168,3 +173,15 @@ WHERE op IN ('U', 'D') AND coalesce(
   (SELECT max_by(p.op, p.seq) = 'D' FROM {_EVENTS} p WHERE p.id = e.id AND p.seq < e.seq AND p.op IN ('I', 'D')),
   id NOT IN (SELECT id FROM movimento WHERE id IS NOT NULL))
 """
+
+_PER_MONTH = """SELECT id, CAST(date_trunc('month', data_movimento) AS DATE) AS month, sum(coalesce(vlr_transacao, 0)) AS total
+  FROM {} WHERE data_movimento IS NOT NULL GROUP BY ALL"""
+
+RESTATED_MONTHLY_SPEND_SQL = f"""
+WITH cur AS ({MOVIMENTO_CDC_MERGE_SQL}), r AS ({_PER_MONTH.format("movimento")}), c AS ({_PER_MONTH.format("cur")})
+SELECT coalesce(r.month, c.month) AS month, coalesce(sum(r.total), 0) AS reported_total,
+       coalesce(sum(c.total) FILTER (WHERE r.month IS NULL), 0) AS added,
+       coalesce(sum(r.total) FILTER (WHERE c.month IS NULL), 0) AS removed,
+       coalesce(sum(c.total - r.total), 0) AS corrected, coalesce(sum(c.total), 0) AS current_total
+FROM r FULL JOIN c ON r.id IS NOT DISTINCT FROM c.id AND r.month = c.month GROUP BY 1
+"""
