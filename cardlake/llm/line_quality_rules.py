@@ -1,9 +1,9 @@
 """Quality rules for documents, and a linear-chain conditional random field over their lines.
 
 Plain rules drop documents that are too short or repeat themselves. For the rest,
-the field labels every line as content or boilerplate from how the line looks and
-what its neighbours are (Viterbi decoding), and the share of words in content lines
-decides whether the document stays.
+the field labels every line as content or boilerplate from how the line looks, whether
+many documents hold it and what its neighbours are (Viterbi decoding), and the share of
+words in content lines decides whether the document stays.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardlake.llm.samples import sample, with_texts
 from cardlake.llm.texts import WordHashes, map_column, window_hashes
@@ -57,8 +59,30 @@ def lines_of(text: str) -> list[bytes]:
     return [x for x in text.encode().split(b"\n") if x.strip()]
 
 
-def describe(lines: list[bytes]) -> np.ndarray:
-    """One row of features per line: what it is made of, how long it is, and whether it stood before."""
+def line_hash(line: bytes) -> int:
+    return xxhash.xxh3_64_intdigest(line.strip()) >> 1
+
+
+def recurring_lines(docs: DataFrame, share: float = 0.001, least: int = 10) -> frozenset[int]:
+    """Hashes of the lines that recur in at least ``share`` of ``docs(text)``, and at least ``least`` times.
+
+    A line counts once for each pair of lines around it. So what a site puts on all its
+    pages recurs, but the lines of a text that was copied as a whole do not. There are at
+    most ``1 / share`` times as many such lines as a document has on average.
+    """
+
+    def places(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        lines = np.array([0, *map(line_hash, lines_of(text or "")), 0], np.int64)
+        return lines[1:-1], 3 * lines[:-2] + 5 * lines[2:]
+
+    seen = map_column(docs.select("text"), lambda: places, "line array<long>, around array<long>")
+    counts = seen.select(F.inline(F.arrays_zip("line", "around"))).distinct().groupBy("line").count()
+    often = counts.where(F.col("count") >= max(least, share * docs.count())).select("line")
+    return frozenset(often.toArrow().column(0).to_pylist())
+
+
+def describe(lines: list[bytes], recurring: frozenset[int] = frozenset()) -> np.ndarray:
+    """One row of features per line: what it is made of, how long it is, and whether it stood before or recurs elsewhere."""
     rows, seen = [], set()
     for line in lines:
         n = len(line)
@@ -79,6 +103,7 @@ def describe(lines: list[bytes]) -> np.ndarray:
                 1 - len(set(words)) / len(words),
                 float(line in seen),
                 float(words[-1][-1:] in b".?!:;"),
+                float(line_hash(line) in recurring),
             )
         )
         seen.add(line)
@@ -87,10 +112,14 @@ def describe(lines: list[bytes]) -> np.ndarray:
 
 @dataclass
 class LineField:
-    """Weights of the field: ``emit[feature, label]`` and ``move[label, next label]``."""
+    """Weights of the field, ``emit[feature, label]`` and ``move[label, next label]``, and the lines known to recur."""
 
     emit: np.ndarray
     move: np.ndarray
+    recurring: frozenset[int] = frozenset()
+
+    def labels(self, lines: list[bytes]) -> np.ndarray:
+        return self.decode(describe(lines, self.recurring))
 
     def decode(self, features: np.ndarray) -> np.ndarray:
         """The most likely label of every line of one document (Viterbi)."""
@@ -112,7 +141,7 @@ class LineField:
 def fit(sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 100, rate: float = 0.1, decay: float = 1e-3) -> LineField:
     """Maximises the likelihood of labelled line sequences ``(features, labels)`` with forward-backward sums."""
     if not sequences:
-        return LineField(np.zeros((1, 2)), np.zeros((2, 2)))
+        return LineField(np.zeros((describe([b"x"]).shape[1], 2)), np.zeros((2, 2)))
     longest, count = max(len(y) for _, y in sequences), len(sequences)
     x = np.zeros((count, longest, sequences[0][0].shape[1]))
     gold = np.zeros((count, longest, 2))
@@ -149,20 +178,26 @@ def fit(sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 100, rate:
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 600, max_lines: int = 60) -> LineField:
     """Learns from at most ``max_documents`` rows of ``labels(doc_id, label)`` and the lines of their texts.
 
-    All lines of a document take its label: those of bad documents (0) count as
-    boilerplate and those of good ones (1) as content; lines that both kinds have
-    in common so end up in between. Documents of more than ``max_lines`` lines are
-    left out of the training, not of the decoding.
+    Lines that recur in many of all ``docs`` are boilerplate, and so are all lines of bad
+    documents (0); the other lines of good documents (1) are content. A document of
+    more than ``max_lines`` lines takes part with that many consecutive ones, from a place
+    that depends on its text.
     """
+    recurring = recurring_lines(docs)
     rows = sample(labels.where("label in (0, 1)").select("doc_id", "label"), max_documents)
-    found = map_column(
-        with_texts(rows, docs).select("doc_id", "label", "text"),
-        lambda: lambda t: ((describe(x).ravel() if 0 < len(x := lines_of(t or "")) <= max_lines else []),),
-        "x array<double>",
-    ).where("size(x) > 0")
+
+    def features(text: str | None) -> tuple[np.ndarray]:
+        if not (lines := lines_of(text or "")):
+            return ([],)
+        start = line_hash(b"\n".join(lines)) % max(1, len(lines) - max_lines + 1)
+        return (describe(lines, recurring)[start : start + max_lines].ravel(),)
+
+    found = map_column(with_texts(rows, docs).select("doc_id", "label", "text"), lambda: features, "x array<double>")
     width = describe([b"x"]).shape[1]
-    data = sorted((r["doc_id"], r["label"], r["x"]) for r in found.collect())
-    return fit([(f := np.array(x).reshape(-1, width), np.full(len(f), label)) for _, label, x in data])
+    data = sorted((r["doc_id"], r["label"], r["x"]) for r in found.where("size(x) > 0").collect())
+    sequences = [(x := np.array(values).reshape(-1, width), np.where(x[:, -1] > 0, BOILERPLATE, label)) for _, label, values in data]
+    field = fit(sequences)
+    return LineField(field.emit, field.move, recurring)
 
 
 def judge(docs: DataFrame, field: LineField, least_content: float = 0.5) -> DataFrame:
@@ -185,7 +220,7 @@ def judge(docs: DataFrame, field: LineField, least_content: float = 0.5) -> Data
             found = rules(text, hashes)
             lines = lines_of(text)
             words = np.array([len(x.split()) for x in lines])
-            share = float(words[field.decode(describe(lines)) == CONTENT].sum() / words.sum()) if lines else 0.0
+            share = float(words[field.labels(lines) == CONTENT].sum() / words.sum()) if lines else 0.0
             return *found, share, not found[-1] and share >= least_content
 
         return one

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -22,6 +24,7 @@ from cardlake.llm import (
     personal_data,
     quality_trees,
 )
+from cardlake.llm.line_quality_rules import line_hash
 from cardlake.llm.samples import remainder
 
 SCHEMA = "doc_id long, text string, source string, lang string, size long, kept boolean, ids string, score double"
@@ -180,6 +183,44 @@ def test_rule_counts():
     assert found == (21, 21, 1, 1, 16, True)
 
 
+def test_lines_that_recur_between_different_lines_are_boilerplate(spark):
+    draw = random.Random(5)
+    # Made-up lines; the last two are on every page of a site, and one text is copied as a whole 60 times.
+    own = lambda: " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(12)) + "."
+    site = ["Read all our news every day in the app.", "All rights reserved by the daily paper."]
+    texts, planted = {}, {}
+    for i in range(120):
+        lines = [own() for _ in range(draw.randint(3, 90))]
+        for line in site:
+            lines.insert(draw.randint(0, len(lines)), line)
+        texts[i] = "\n".join(lines)
+        planted[i] = [line not in site for line in lines]
+    copied = "\n".join(own() for _ in range(5))
+    texts |= {1000 + i: copied for i in range(60)} | {2000 + i: "\n".join("$$$ " + own() for _ in range(4)) for i in range(40)}
+    docs = spark.createDataFrame([*texts.items(), (3000, None), (3001, "")], "doc_id long, text string")
+    assert line_quality_rules.recurring_lines(docs) == {line_hash(x.encode()) for x in site}
+    field = line_quality_rules.train(docs, docs.selectExpr("doc_id", "int(doc_id < 2000) label"))
+    labels = {i: field.labels(line_quality_rules.lines_of(t)).tolist() for i, t in texts.items()}
+    right = [got == want for i, wanted in planted.items() for got, want in zip(labels[i], wanted)]
+    assert sum(right) >= 0.98 * len(right)
+    assert not any(got for i, wanted in planted.items() for got, want in zip(labels[i], wanted) if not want)
+    assert all(labels[1000]) and not any(labels[2000])
+    found = {r["doc_id"]: r["content_share"] for r in line_quality_rules.judge(docs, field).collect()}
+    for i, text in texts.items():
+        words = [len(x.split()) for x in text.split("\n")]
+        assert found[i] == pytest.approx(sum(n for n, label in zip(words, labels[i]) if label) / sum(words))
+    assert found[3000] == found[3001] == 0
+
+
+def test_most_likely_labels_equal_trying_all():
+    draw = np.random.default_rng(4)
+    for n in (1, 2, 7):
+        field = line_quality_rules.LineField(draw.normal(size=(3, 2)), draw.normal(size=(2, 2)))
+        x = draw.normal(size=(n, 3))
+        score = lambda y: sum((x @ field.emit)[range(n), y]) + sum(field.move[a, b] for a, b in zip(y, y[1:]))
+        assert tuple(field.decode(x)) == max(itertools.product((0, 1), repeat=n), key=score)
+
+
 def test_models_on_held_out_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
