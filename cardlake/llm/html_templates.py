@@ -1,11 +1,16 @@
 """Main text of web pages by deducing the template of each host.
 
-The containers of a page (its body, sections, lists and so on, each in the context
-of those around it) are the tokens of a template. Tokens that occur equally often on
-every page of a host form an equivalence class; classes whose tokens stand once on
-each of their pages nest into the host's template. Its slots are the places directly
-inside its tokens. Slots with the same text on all pages belong to the template, and
-the blocks of all others are extracted.
+The tokens of a page are its containers (body, sections, lists and so on, each in the
+context of those around it) and the texts that stand directly in one container. Tokens
+that occur equally often on every page of a host have the same occurrence vector and form
+an equivalence class. A class is valid if its tokens stand once on each of their pages,
+those are at least half of the host's pages, and a container is among them. A token's
+context holds all containers around it, so valid classes nest into the host's template.
+The texts in it are the same wherever the template is used; the places of all other texts
+are its slots, and these are extracted.
+
+What differs between pages without being part of the article, such as adverts and reader
+comments, is told by the names of containers.
 """
 
 from __future__ import annotations
@@ -32,12 +37,16 @@ CONTAINERS = {
 # Containers that are never part of an article.
 ASIDE = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select"}
 # Words in a container's class or id that say the same, unless it holds most of a page's main text.
+# Inside an article, names count only if they have no other words than these and those of ``PARTS``.
 ASIDE_WORDS = {
     "ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "cookie", "cookies", "footer", "header", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
     "notice", "notices", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "widget",
 }
+PARTS = {"area", "block", "bar", "bottom", "box", "container", "form", "item", "left", "links", "list", "right", "section", "slot", "thread", "top", "wrapper"}
+# Containers that are part of an article by what they are, whatever their name.
+PROSE = {"blockquote", "figure", "table"}
 # Elements that stay within a line of text; all others end a block.
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark",
@@ -45,7 +54,6 @@ INLINE = {
 }
 # Containers whose class or id says what is around or inside them, as in "with-sidebar".
 WHOLE = {"body", "main", "article"}
-_MAIN = re.compile(r"/(?:main|article)\.")
 _NAME = re.compile(r"/?([a-zA-Z][^\s/>]*)")
 _QUOTED = re.compile(r"""[^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>""")
 _LABELS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -89,24 +97,39 @@ def _tags(page: str):
     yield "".join(text), ""
 
 
-def blocks(page: str) -> tuple[list[tuple[str, str]], Counter[str]]:
-    """Blocks of text with the path of containers around them, and how often each path occurs.
+def _is_aside(name: str, labels: str, inside: bool) -> bool:
+    """Whether the class, id or role of a container says that it is no part of the article."""
+    if name in WHOLE or (inside and name in PROSE):
+        return False
+    if not inside:
+        return not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels))
+    names = [set(re.findall("[a-z]+", x)) for x in labels.split()]
+    return any(x & ASIDE_WORDS and x <= ASIDE_WORDS | PARTS for x in names)
 
-    Character references are decoded and white space becomes single spaces. Text in
-    menus, forms, adverts and other asides is left out."""
-    found: list[tuple[str, str, tuple[int, ...]]] = []
-    paths: Counter[str] = Counter({"": 1})
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
-    # ``named`` numbers the containers around a place that are asides by their class or id.
-    path, aside, named, line = "", False, (), []
-    asides = 0
+
+def blocks(page: str) -> tuple[list[tuple[int, str]], list[int]]:
+    """Blocks of text with the number of the container they stand in, and the containers.
+
+    A container is given as a hash of its name, class, id and role and of the containers
+    around it; number 0 is the page itself. Character references are decoded and white
+    space becomes single spaces. Text in menus, forms, adverts and other asides is left out.
+    """
+    found: list[tuple[int, str, int, bool]] = []
+    containers = [0]
+    # Containers that are asides by their class or id, each with the one around it (0: none).
+    named = [0]
+    stack: list[tuple[str, int, bool, int, bool]] = [("", 0, False, 0, False)]
+    open_: Counter[str] = Counter()
+    line: list[str] = []
 
     def end_block() -> None:
         if line and (text := " ".join(markup.unescape("".join(line)).split())):
-            found.append((path, text, named))
+            _, place, _, around, inside = stack[-1]
+            found.append((place, text, around, inside))
         line.clear()
 
     for text, tag in _tags(page):
+        _, place, aside, around, inside = stack[-1]
         if not aside:
             line.append(text)
         name = _NAME.match(tag)
@@ -117,76 +140,98 @@ def blocks(page: str) -> tuple[list[tuple[str, str]], Counter[str]]:
         if name not in CONTAINERS:
             continue
         if tag[0] == "/":
-            if any(name == x[0] for x in stack):
-                while stack.pop()[0] != name:
-                    pass
-                path, aside, named = stack[-1][1:] if stack else ("", False, ())
+            while open_[name]:
+                closed = stack.pop()[0]
+                open_[closed] -= 1
+                if closed == name:
+                    break
             continue
         labels = " ".join(sorted("".join(x[1:]) for x in _LABELS.findall(tag)))
-        aside = aside or name in ASIDE
-        if name not in WHOLE and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", labels.lower())):
-            named += (asides,)
-            asides += 1
-        path = f"{path}/{name}.{re.sub('[0-9]+', '0', labels)}"
-        stack.append((name, path, aside, named))
-        paths[path] += 1
+        # A header inside an article holds its headline.
+        aside = aside or (name in ASIDE and not (inside and name == "header"))
+        if _is_aside(name, labels.lower(), inside):
+            named.append(around)
+            around = len(named) - 1
+        containers.append(_hash(f"{name}.{re.sub('[0-9]+', '0', labels)}", containers[place]))
+        stack.append((name, len(containers) - 1, aside, around, inside or name in ("main", "article")))
+        open_[name] += 1
     end_block()
-    main = [x for x in found if _MAIN.search(x[0])] or found
-    sizes: Counter[int] = Counter()
-    for _, text, named in main:
-        for i in named:
-            sizes[i] += len(text)
-    most = sum(len(text) for _, text, _ in main) / 2
-    return [(path, text) for path, text, named in found if all(sizes[i] > most for i in named)], paths
+    main = [x for x in found if x[3]] or found
+    sizes = [0] * len(named)
+    for _, text, around, _ in main:
+        sizes[around] += len(text)
+    for i in range(len(named) - 1, 0, -1):
+        sizes[named[i]] += sizes[i]
+    kept = [True] * len(named)
+    for i in range(1, len(named)):
+        kept[i] = kept[named[i]] and 2 * sizes[i] > sizes[0]
+    return [(place, text) for place, text, around, _ in found if kept[around]], containers
 
 
-def _hash(text: str) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode()) >> 1
+def _hash(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-def _slots(page: str | None) -> tuple[list[dict], int]:
-    """The paths of a page with their occurrences and the text directly inside, and the text of the whole page, as hashes."""
-    found, paths = blocks(page or "")
-    inside: dict[str, list[str]] = {path: [] for path in paths}
-    for path, text in found:
-        inside[path].append(text)
-    slots = [{"path": _hash(path), "times": n, "text": _hash("\n".join(inside[path]))} for path, n in paths.items()]
-    return slots, _hash("\n".join(text for _, text in found))
+def _texts(found: list[tuple[int, str]], containers: list[int]) -> dict[int, int]:
+    """For each container with text directly inside, the token of that text."""
+    inside: dict[int, list[str]] = {}
+    for place, text in found:
+        inside.setdefault(place, []).append(text)
+    return {place: _hash("\n".join(texts), containers[place] + 1) for place, texts in inside.items()}
+
+
+def _tokens(page: str | None) -> tuple[list[dict], int]:
+    """The tokens of a page with their occurrences, and its main text as a hash."""
+    found, containers = blocks(page or "")
+    tokens = [
+        {"token": token, "times": times, "text": text}
+        for text, seen in ((False, containers), (True, _texts(found, containers).values()))
+        for token, times in sorted(Counter(seen).items())
+    ]
+    return tokens, _hash("\n".join(text for _, text in found))
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and ``fixed``, the hashes of the paths whose text belongs to the template, for ``pages(host, html)``.
+    """``host`` and ``fixed``, the tokens of the texts in the host's template, for ``pages(host, html)``.
 
-    The tokens of a class are on the same pages, so each can be judged by itself: it
-    is in the template if it stands once on each page it is on, and those are at least
-    half of the host's pages. Its text is fixed if different pages have the same.
-    All this combines before the shuffle, however many pages a host has.
+    Pages with the same main text count as one, so an article with many copies is no
+    template. An occurrence vector is kept as two sums over hashes of a page and the
+    token's occurrences there, which combine before the shuffle, however many pages a host has.
     """
     seen = map_column(
-        pages.select("host", "html"), lambda: _slots, "slots array<struct<path: long, times: long, text: long>>, page long"
+        pages.select("host", "html"), lambda: _tokens, "tokens array<struct<token: long, times: long, text: boolean>>, page long"
     )
-    slots = (
-        seen.select("host", "page", F.inline("slots"))
-        .groupBy("host", "path")
+    texts = seen.groupBy("host", "page").agg(F.min("tokens").alias("tokens"))
+    # The page itself is a token of every page.
+    on_page = F.xxhash64("page", "times")
+    vectors = (
+        texts.select("host", "page", F.inline("tokens"))
+        .groupBy("host", "token", "text")
         .agg(
             F.count(F.lit(1)).alias("pages"),
             F.sum("times").alias("times"),
-            ((F.min("page") != F.max("page")) & (F.min("text") == F.max("text"))).alias("same"),
+            F.sum(F.shiftrightunsigned(on_page, 32)).alias("high"),
+            F.sum(on_page.bitwiseAND(0xFFFFFFFF)).alias("low"),
         )
+        .where("pages > 1")
+    )
+    classes = vectors.groupBy("host", "pages", "times", "high", "low").agg(
+        F.collect_list(F.when(F.col("text"), F.col("token"))).alias("texts"), F.bool_or(~F.col("text")).alias("container")
     )
-    # The empty path stands for the whole page, so it is on all pages of the host.
+    valid = F.when(F.expr("container and times = pages"), F.struct("pages", "texts"))
     return (
-        slots.groupBy("host")
-        .agg(F.max("pages").alias("all"), F.collect_list(F.when(F.expr("same and times = pages"), F.struct("path", "pages"))).alias("fixed"))
-        .select("host", F.expr("transform(filter(fixed, x -> x.pages * 2 >= all), x -> x.path)").alias("fixed"))
+        classes.groupBy("host")
+        .agg(F.max("pages").alias("all"), F.collect_list(valid).alias("valid"))
+        .select("host", F.expr("flatten(transform(filter(valid, x -> x.pages * 2 >= all), x -> x.texts))").alias("fixed"))
     )
 
 
 def _article(fixed: np.ndarray | None, page: str | None) -> tuple[str]:
-    found, _ = blocks(page or "")
+    found, containers = blocks(page or "")
     known = set() if fixed is None else set(fixed.tolist())
-    own = [text for path, text in found if _hash(path) not in known]
-    # Copies of one article have the same text too, so what is most of a page is never left out.
+    template = {place for place, token in _texts(found, containers).items() if token in known}
+    own = [text for place, text in found if place not in template]
+    # Near copies of one article share most of their text, so what is most of a page is never left out.
     if 2 * sum(map(len, own)) < sum(len(text) for _, text in found):
         own = [text for _, text in found]
     return ("\n\n".join(own),)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import random
+import tracemalloc
+from collections import defaultdict
 
 import pytest
 
@@ -75,3 +78,57 @@ def test_a_word_in_the_class_of_the_whole_discards_no_article(around):
 def test_a_long_advert_beside_a_short_article_is_left_out():
     page = '<div class="ad">' + "buy " * 20 + "</div><article><p>short</article>"
     assert [text for _, text in html_templates.blocks(page)[0]] == ["short"]
+
+
+def test_menus_and_notices_without_telling_names_are_template(spark):
+    page = (
+        "<body><div><a>Home</a> <a>Sport</a></div><div><ul><li>News<li>Money</ul></div><div><h1>Head {i}</h1><p>"
+        + "text {i} " * 20 + "</p></div><div>Buy our paper</div></body>"
+    )
+    rows = [(i, f"http://host/{i}", page.replace("{i}", str(i))) for i in range(4)]
+    found = {r["page_id"]: r["text"] for r in html_templates.extract(_pages(spark, rows)).collect()}
+    assert found == {i: f"Head {i}\n\n" + " ".join([f"text {i}"] * 20) for i in range(4)}
+
+
+def test_parts_of_an_article_with_names_like_asides_stay():
+    page = (
+        "<article><header><h1>Head</h1></header><p>" + "text " * 30 + '</p><div class="share-price-table">1.20</div>'
+        '<blockquote class="social">quote</blockquote><div class="comments-list">reader</div><div class="ad">buy</div></article>'
+    )
+    assert [text for _, text in html_templates.blocks(page)[0]] == ["Head", " ".join(["text"] * 30), "1.20", "quote"]
+
+
+def test_memory_follows_the_size_of_a_page_with_unclosed_containers():
+    tracemalloc.start()
+    found, containers = html_templates.blocks('<div class="ad x">a' * 10_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (len(found), len(containers)) == (5000, 10_001)
+    assert peak < 20_000_000
+
+
+def test_templates_equal_comparing_occurrences_page_by_page(spark):
+    draw = random.Random(11)
+    parts = ["<div>menu</div>", "<div class=a>note</div>", "<section>x<div>deep</div></section>", "<ul><li>one</ul>", "<div>{i}</div>", "<p>{i}</p>"]
+    rows = [(i, f"h{draw.randint(0, 12)}", "".join(draw.choices(parts, k=draw.randint(1, 6))).replace("{i}", str(i % 50))) for i in range(90)]
+    hosts = defaultdict(dict)
+    for _, host, page in rows:
+        tokens, text = html_templates._tokens(page)
+        counts = [(t["token"], t["text"], t["times"]) for t in tokens]
+        hosts[host][text] = min(counts, hosts[host].get(text, counts), key=lambda c: [(token, times, text) for token, text, times in c])
+    want = {}
+    for host, pages in hosts.items():
+        vectors, classes = defaultdict(dict), defaultdict(list)
+        for text, counts in pages.items():
+            for token, is_text, times in counts:
+                vectors[token, is_text][text] = times
+        for token, vector in vectors.items():
+            classes[frozenset(vector.items())].append(token)
+        want[host] = sorted(
+            token for vector, tokens in classes.items() for token, is_text in tokens
+            if is_text and not all(t for _, t in tokens) and {n for _, n in vector} == {1} and len(vector) > 1 and 2 * len(vector) >= len(pages)
+        )
+    docs = spark.createDataFrame([(h, p) for _, h, p in rows], "host string, html string")
+    found = {r["host"]: sorted(r["fixed"]) for r in html_templates.deduce_templates(docs).collect()}
+    assert found == {host: tokens for host, tokens in want.items() if len(hosts[host]) > 1}
+    assert any(found.values())
