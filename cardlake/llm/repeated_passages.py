@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.llm.texts import WordHashes, groups, map_batches, map_column, slices, whole_text, window_hashes
+from cardlake.llm.texts import WordHashes, groups, map_batches, map_column, slices, whole_text, window_hashes, write_and_release
 from cardlake.session import join_path, run_dir
 
 # Words in the sequences among which a minimiser is chosen.
@@ -172,10 +172,9 @@ def remove_repeated_passages(docs: DataFrame, width: int = 13, bucket_words: int
             )
 
     path = join_path(folder, "passages")
-    map_batches(ordered, compare, "id long, of long, first long, stop long").groupBy("id", "of").agg(
-        F.collect_list("first").alias("first"), F.collect_list("stop").alias("stop")
-    ).write.parquet(path)
-    passages = docs.sparkSession.read.parquet(path)
+    found = map_batches(ordered, compare, "id long, of long, first long, stop long")
+    by_text = found.groupBy("id", "of").agg(F.collect_list("first").alias("first"), F.collect_list("stop").alias("stop"))
+    passages = write_and_release(by_text, path)
 
     def remove(first: np.ndarray | None, stop: np.ndarray | None, text: str | None) -> tuple:
         words = (text or "").encode().split()

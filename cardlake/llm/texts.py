@@ -77,6 +77,22 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def write_and_release(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read again, with the files of its shuffles removed once it is written.
+
+    By default Spark keeps these until the driver collects garbage, so they would take up disk
+    beside those of the next steps."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    conf = df.sparkSession.conf
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(setting, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def slices(values: pa.Array, budget: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Cuts an array into runs of at least one row and about ``budget`` bytes or numbers."""
     length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
