@@ -10,6 +10,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardlake.model import SILVER_SCHEMA, SPECS
 from cardlake.operators import lookups, quality
@@ -147,3 +148,23 @@ def test_empty_export_has_header_only(spark):
     names = files.data_files(spark, out, ".csv")
     assert len(names) == 1
     assert open(os.path.join(out, names[0]), encoding="utf-8").read().strip().startswith("nome_associado,")
+
+
+@pytest.mark.parametrize("lossless", [True])
+@pytest.mark.parametrize("value", ["Ana", 'A "B", C', "two\n\nlines"])
+def test_csv_in_one_file_is_read_by_several_tasks(spark, monkeypatch, lossless, value):
+    out = os.path.join(tempfile.mkdtemp(prefix="cardlake-csv-"), "silver")
+    monkeypatch.setattr(files, "PIECE_BYTES", 1000)
+    # Made-up rows for the test.
+    values = [f"{value} {i}" for i in range(300)]
+    files.csv_export(_one_column(spark, values).repartition(3), out, lossless=lossless)
+    assert len(os.listdir(out)) == 2  # the data and the marker
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "4000")
+    try:
+        back = files.read_csv_export(spark, out, SILVER_SCHEMA, lossless=lossless)
+        assert back.select(F.spark_partition_id()).distinct().count() > 1
+        assert sorted(r[0] for r in back.collect()) == sorted(values)
+    finally:
+        spark.conf.set(name, before)
