@@ -150,7 +150,7 @@ def test_empty_export_has_header_only(spark):
     assert open(os.path.join(out, names[0]), encoding="utf-8").read().strip().startswith("nome_associado,")
 
 
-@pytest.mark.parametrize("lossless", [True])
+@pytest.mark.parametrize("lossless", [True, False])
 @pytest.mark.parametrize("value", ["Ana", 'A "B", C', "two\n\nlines"])
 def test_csv_in_one_file_is_read_by_several_tasks(spark, monkeypatch, lossless, value):
     out = os.path.join(tempfile.mkdtemp(prefix="cardlake-csv-"), "silver")
