@@ -32,6 +32,8 @@ CARD = "id_cartao"
 TS = "data_movimento"
 # Rows of a card above which its range windows are computed by hours.
 DEFAULT_TARGET_ROWS = 1_000_000
+# Rows for each task that sorts and groups purchases by card.
+ROWS_PER_TASK = 500_000
 
 
 def card_rows(transactions: DataFrame) -> DataFrame:
@@ -54,15 +56,27 @@ def split_hot_cards(rows: DataFrame, target_rows: int = DEFAULT_TARGET_ROWS) ->
     return rows.join(hot, CARD, "left_anti"), rows.join(hot, CARD, "left_semi")
 
 
+def _tasks(rows: DataFrame) -> list[int]:
+    """The number of tasks to deal ``rows`` out to, or nothing if Spark may choose it.
+
+    Spark merges small shuffle partitions until each core has one, so its tasks grow with the table."""
+    n = -(-rows.count() // ROWS_PER_TASK)
+    return [max(n, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))] if n > 1 else []
+
+
 def in_ranges(rows: DataFrame) -> DataFrame:
     """``rows`` with ``_part``, the range of similar size that each falls into in
     the order of card, time and id. They are written, so every later use sees
     the same ranges."""
     path = join_path(run_dir(rows.sparkSession, "card-ranges"), "rows")
-    rows.repartitionByRange(CARD, TS, "id").withColumn("_part", F.spark_partition_id()).write.parquet(path)
+    rows.repartitionByRange(*_tasks(rows), CARD, TS, "id").withColumn("_part", F.spark_partition_id()).write.parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
+def _by_part(rows: DataFrame) -> DataFrame:
+    return rows.repartition(*_tasks(rows), CARD, "_part")
+
+
 def _in_part() -> WindowSpec:
     return Window.partitionBy(CARD, "_part").orderBy(TS, "id")
 
@@ -80,7 +94,7 @@ def card_running_total(transactions: DataFrame) -> DataFrame:
     before = parts.select(
         CARD, "_part", F.sum("_n").over(_parts_before()).alias("_n_before"), F.sum("_s").over(_parts_before()).alias("_s_before")
     )
-    local = rows.withColumns({"_n": F.count(F.lit(1)).over(so_far), "_s": F.sum(v).over(so_far)})
+    local = _by_part(rows).withColumns({"_n": F.count(F.lit(1)).over(so_far), "_s": F.sum(v).over(so_far)})
     total = F.coalesce(F.col("_s") + F.col("_s_before"), "_s", "_s_before")
     return local.join(before, [CARD, "_part"]).select(
         "id",
@@ -98,7 +112,7 @@ def time_between_transactions(transactions: DataFrame) -> DataFrame:
     last = rows.groupBy(CARD, "_part").agg(F.max(F.struct(TS, "id")).alias("_last"))
     by_part = Window.partitionBy(CARD).orderBy("_part")
     before = last.select(CARD, "_part", F.lag("_last").over(by_part).alias("_before"))
-    local = rows.withColumn("_previous", F.lag(F.struct(TS, "id")).over(_in_part()))
+    local = _by_part(rows).withColumn("_previous", F.lag(F.struct(TS, "id")).over(_in_part()))
     previous = F.coalesce("_previous", "_before")
     return local.join(before, [CARD, "_part"]).select(
         "id", CARD, previous["id"].alias("prev_id"), seconds_between(previous[TS], F.col(TS)).alias("gap_seconds")
@@ -116,7 +130,7 @@ def card_sessions(transactions: DataFrame, gap_seconds: int = 1800) -> DataFrame
     starts = F.coalesce(pause(F.lag(TS).over(_in_part()), F.col(TS)), F.lit(0))
     so_far = _in_part().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pieces = (
-        rows.withColumn("_starts", starts)
+        _by_part(rows).withColumn("_starts", starts)
         .withColumn("_no", F.sum("_starts").over(so_far))
         .groupBy(CARD, "_part", "_no")
         .agg(
@@ -135,7 +149,9 @@ def card_sessions(transactions: DataFrame, gap_seconds: int = 1800) -> DataFrame
     offsets = parts.select(CARD, "_part", (before + F.col("_new")).alias("_offset"))
     return (
         pieces.join(offsets, [CARD, "_part"])
-        .groupBy(CARD, (F.col("_offset") + F.col("_no")).cast("int").alias("session_no"))
+        .withColumn("session_no", (F.col("_offset") + F.col("_no")).cast("int"))
+        .repartition(*_tasks(rows), CARD, "session_no")
+        .groupBy(CARD, "session_no")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),

@@ -67,3 +67,16 @@ def test_a_busy_card_whose_rows_share_one_time(spark, many_ranges):
     assert gaps == {1: (None, None), 401: (400, 1860.0), 402: (None, None)} | {i: (i - 1, 0.0) for i in range(2, 401)}
     sessions = {(r.id_cartao, r.session_no): (r.transactions, r.total) for r in card_windows.card_sessions(t).collect()}
     assert sessions == {(7, 1): (400, Decimal(600)), (7, 2): (1, None), (8, 1): (1, Decimal(-2))}
+
+
+def test_many_sessions_are_built_by_more_tasks(spark, monkeypatch):
+    # Made-up purchases for the test: 400 rows of 20 cards, 20 or 40 minutes apart.
+    at = dt.datetime(2026, 1, 1)
+    rows = [(i, Decimal("1.50"), "Online", at + dt.timedelta(minutes=20 * (i // 20 + i // 60)), i % 20) for i in range(400)]
+    t = spark.createDataFrame(rows, SPECS["movimento"].schema)
+    want = sorted(card_windows.card_sessions(t).collect())
+    monkeypatch.setattr(card_windows, "ROWS_PER_TASK", 20)
+    df = card_windows.card_sessions(t)
+    assert df.rdd.getNumPartitions() == 20
+    assert sorted(df.collect()) == want
+    assert len(want) == 20 * 7
