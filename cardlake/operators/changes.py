@@ -20,6 +20,8 @@ from cardlake.operators.ids import append_batch, id_block
 
 VALUE_COLUMNS = ["vlr_transacao", "des_transacao", "data_movimento", "id_cartao"]
 ROW_COLUMNS = MOVIMENTO.columns
+# Largest bitmap of ids that every task gets, in bits: 32 MB.
+BITMAP_BITS = 1 << 28
 
 
 def feed_events(log: DataFrame) -> DataFrame:
@@ -43,6 +45,27 @@ def apply_feed(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     return untouched.select(*ROW_COLUMNS).unionByName(upserted)
 
 
+def rows_without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is not in ``ids``, a table of that one column. Most rows are not shuffled.
+
+    Each id sets the bit at its hash in a bitmap that all tasks get. A row whose bit is not
+    set stays where it is; only the others are joined with the ids. The bitmap has a largest
+    size: with ever more ids more rows are joined, and the result is the same.
+    """
+    bits = min(BITMAP_BITS, max(1024, 1 << (32 * ids.count()).bit_length()))
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    block, word = F.shiftright(place, 10), F.shiftright(place, 6).bitwiseAND(15).cast("int")
+    bit = place.bitwiseAND(63).cast("int")
+    # A row holds 1024 bits in 16 words.
+    ones = ids.select(block.alias("block"), word.alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("one"))
+    words = [F.coalesce(F.bit_or(F.when(F.col("word") == i, F.col("one"))), F.lit(0)) for i in range(16)]
+    bitmap = ones.repartition("block").groupBy("block").agg(F.array(*words).alias("words"))
+    looked_up = rows.join(F.broadcast(bitmap), block == F.col("block"), "left")
+    perhaps = F.coalesce(F.getbit(F.col("words")[word], bit) == 1, F.lit(False))
+    absent = looked_up.where(~perhaps).select(*rows.columns)
+    return absent.unionByName(looked_up.where(perhaps).select(*rows.columns).join(ids, key, "left_anti"))
+
+
 def movimento_history(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """Every version of each transaction with its validity interval.
 

@@ -107,5 +107,5 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The current Silver table: one row per transaction left in it, with its id and the deciding event's seq."""
     changed = read_batches(spark, join_path(path, "changes"), _SILVER_SCHEMA).drop(BATCH)
     start = files.parquet_scan(spark, join_path(path, "start"))
-    untouched = start.join(changed.select("id_movimento").distinct(), "id_movimento", "left_anti")
+    untouched = changes.rows_without(start, changed.select("id_movimento"), "id_movimento")
     return untouched.unionByName(_last_change(changed, "id_movimento", "last_seq").where("present")).drop("present")

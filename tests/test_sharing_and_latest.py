@@ -14,6 +14,7 @@ from cardlake.operators import changes, models
 from cardlake.plans import feed, quality, sharing, streams
 from cardlake.sources.tables import read_table, read_tables
 from cardlake.streaming import latest
+from cardlake.streaming.feed import write_batch
 from tests.oracle import assert_same, rows_of_spark
 
 AT = dt.datetime(2026, 1, 1, 12)
@@ -110,6 +111,39 @@ def test_batches_of_any_size_and_order_give_the_same_silver(spark, sf0001, scrat
     assert before == {f: os.stat(os.path.join(silver, "start", f)).st_mtime_ns for f in before}
 
 
+def test_untouched_silver_rows_are_read_where_they_lie(spark, scratch):
+    quarter = F.floor(F.col("id_movimento") / 1000)
+    texts = [F.lit("x").alias(c) for c in SILVER_NAMES]
+    rows = spark.range(0, 4000, 1, 4).select(F.col("id").alias("id_movimento"), F.lit(None).cast("long").alias("last_seq"), F.lit(True).alias("present"), *texts)
+    rows.write.parquet(os.path.join(scratch, "start"))  # four files
+    write_batch(rows.where("id_movimento % 100 = 7").withColumn("last_seq", F.col("id_movimento")), 0, os.path.join(scratch, "changes"))
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")  # as with more changed ids than Spark sends to every task
+    try:
+        found = latest.read_silver(spark, scratch).select("last_seq", quarter.alias("quarter"), F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(name, before)
+    assert len(found) == 4000 and sum(r.last_seq is not None for r in found) == 40
+    quarters: dict[int, set[int]] = {}
+    for r in found:
+        quarters.setdefault(r.task, set()).add(r.quarter)
+    assert sum(len(quarters[r.task]) == 1 for r in found) > 3600
+
+
+@pytest.mark.parametrize("bits", [1024, 1 << 28])
+def test_rows_without_ids(spark, monkeypatch, bits):
+    monkeypatch.setattr(changes, "BITMAP_BITS", bits)
+    keys = [None, None, 10**15, -5, -5, *range(3000)]
+    gone = [None, -5, -5, 77, *range(1000, 2900)]
+    rows = spark.createDataFrame([(k, str(k)) for k in keys], "id long, text string")
+    found = changes.rows_without(rows, spark.createDataFrame([(k,) for k in gone], "id long"), "id").collect()
+    # A null id equals no other one.
+    assert sorted(r.text for r in found) == sorted(str(k) for k in keys if k is None or k not in gone)
+    assert all(str(r.id) == r.text for r in found)
+    assert changes.rows_without(rows, rows.select("id").limit(0), "id").count() == len(keys)
+
+
 def test_changes_of_missing_transactions(spark):
     rows = [(1, "D", 1), (2, "U", 1), (3, "I", 1), (4, "U", 1), (5, "U", 2), (6, "I", 2), (7, "D", 2), (8, "D", 2), (9, "U", 3)]
     log = spark.createDataFrame([(s, op, i, None, None, None, None, AT) for s, op, i in rows], SPECS["movimento_log"].schema)
