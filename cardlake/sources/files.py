@@ -229,6 +229,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return os.path.exists(local)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    found = _hadoop_fs(spark, path)
+    if found is not None:
+        fs, hpath = found
+        return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+    local = _local(path)
+    return local is not None and os.path.isfile(local)
+
+
 def data_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
     """Names of the visible data files in a folder (hidden and marker files skipped)."""
     found = _hadoop_fs(spark, path)

@@ -21,8 +21,6 @@ partial sums, combined map-side.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,10 +38,10 @@ SEQ_BLOCK = "seq_block"
 SEQS_PER_BLOCK = 1 << 20
 
 
-def _stream_path(path: str) -> str:
+def _stream_path(spark: SparkSession, path: str) -> str:
     """A folder streams all its files; a single file is streamed through a
     one-file glob (the file source lists folders or globs)."""
-    if "://" not in path and os.path.isfile(path):
+    if files.is_file(spark, path):
         return path[:-1] + "[" + path[-1] + "]"
     return path
 
@@ -52,7 +50,7 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     r = spark.readStream.schema(MOVIMENTO_LOG.schema)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.parquet(_stream_path(path))
+    return r.parquet(_stream_path(spark, path))
 
 
 def run_batches(

@@ -31,6 +31,11 @@ def test_matches_reference_sql(spark, sf001, odd, name):
         assert_same(job(spark, root), root, sql)
 
 
+def test_feed_in_one_file_is_read_by_its_address(spark, sf0001):
+    root = f"file://{os.path.abspath(sf0001)}"
+    assert_same(streams.feed_stream_to_bronze(spark, root), sf0001, streams.FEED_STREAM_TO_BRONZE_SQL)
+
+
 def _split_feed(spark, root: str, landing: str) -> list[str]:
     """Writes the feed as three files by seq range, plus (made up for the test)
     a redelivery of some first-piece events inside the last piece."""
